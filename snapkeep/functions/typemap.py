@@ -67,7 +67,7 @@ NULL_REPLACEMENTS: dict[str, str] = {
 
 def target_of(data_type: str | None, column_type: str | None = None) -> tuple[str, str]:
     """Return ``(warehouse type, conversion)`` for one declared column type."""
-    name = (data_type or "").strip().lower()
+    name = (data_type or "").lower()
     target, conversion = SOURCE_TYPES.get(name, FALLBACK_TYPE)
     if column_type and "unsigned" in column_type.lower() and name in UNSIGNED_WIDENING:
         target = UNSIGNED_WIDENING[name]
@@ -75,4 +75,4 @@ def target_of(data_type: str | None, column_type: str | None = None) -> tuple[st
 
 
 def is_mapped(data_type: str | None) -> bool:
-    return (data_type or "").strip().lower() in SOURCE_TYPES
+    return (data_type or "").lower() in SOURCE_TYPES

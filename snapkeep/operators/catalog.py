@@ -29,7 +29,7 @@ def _lookup(mapping: dict[str, str], key: Column) -> Column:
 
 def target_type_expr(data_type: Column, column_type: Column) -> Column:
     """Warehouse type for declared types, as an expression."""
-    name = F.lower(F.trim(data_type))
+    name = F.lower(data_type)
     base = F.coalesce(_lookup({k: v[0] for k, v in SOURCE_TYPES.items()}, name), F.lit(FALLBACK_TYPE[0]))
     unsigned = F.coalesce(F.lower(column_type).contains("unsigned"), F.lit(False))
     widened = _lookup(UNSIGNED_WIDENING, name)
@@ -37,7 +37,7 @@ def target_type_expr(data_type: Column, column_type: Column) -> Column:
 
 
 def conversion_expr(data_type: Column) -> Column:
-    name = F.lower(F.trim(data_type))
+    name = F.lower(data_type)
     return F.coalesce(_lookup({k: v[1] for k, v in SOURCE_TYPES.items()}, name), F.lit(FALLBACK_TYPE[1]))
 
 
@@ -70,7 +70,7 @@ def primary_keys(catalog: DataFrame) -> DataFrame:
 
 def type_census(catalog: DataFrame) -> DataFrame:
     """Catalog columns and tables per lower-cased declared type, and whether it is mapped."""
-    lowered = catalog.select(F.lower(F.trim("data_type")).alias("data_type"), *TABLE)
+    lowered = catalog.select(F.lower("data_type").alias("data_type"), *TABLE)
     mapped = F.array(*[F.lit(name) for name in SOURCE_TYPES])
     return lowered.groupBy("data_type").agg(
         F.count(F.lit(1)).alias("columns"),

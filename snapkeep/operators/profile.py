@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from snapkeep.functions.convert import convert, value_to_text
@@ -80,23 +81,37 @@ def _unpivot(row_df: DataFrame, entries: list[Column]) -> DataFrame:
     return row_df.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
 
 
-def column_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
+def _sketchable(c: Column, dtype: T.DataType) -> Column:
+    # The sketch takes integers, text and bytes, and skips empty text and
+    # bytes; one leading byte keeps values distinct and makes '' count.  Other
+    # types are counted by their exact text.
+    if isinstance(dtype, (T.IntegerType, T.LongType)):
+        return c
+    if isinstance(dtype, (T.ByteType, T.ShortType)):
+        return c.cast("int")
+    if isinstance(dtype, T.BinaryType):
+        return F.concat(F.lit(bytearray(b"\x01")), c)
+    return F.concat(F.lit("\u0001"), c.cast("string"))
+
+
+def column_profile(df: DataFrame, lg_k: int = 14) -> DataFrame:
     """Per column: all rows, NULL rows and an approximate distinct count.
 
-    One aggregate pass over all columns; distinct counts come from HyperLogLog++
-    sketches with relative standard deviation ``rsd``.
+    One aggregate pass over all columns.  Distinct counts come from mergeable
+    HyperLogLog sketches of ``2**lg_k`` buckets (about 0.8% relative error at
+    the default), combined per task before the shuffle.
     """
     aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, name in enumerate(df.columns):
-        c = F.col(f"`{name}`")
-        aggs += [F.count(c).alias(f"n{i}"), F.approx_count_distinct(c, rsd).alias(f"d{i}")]
+    for i, field in enumerate(df.schema.fields):
+        c = F.col(f"`{field.name}`")
+        aggs += [F.count(c).alias(f"n{i}"), F.hll_sketch_agg(_sketchable(c, field.dataType), lg_k).alias(f"d{i}")]
     totals = df.agg(*aggs)
     entries = [
         F.struct(
             F.lit(name).alias("column_name"),
             F.col("__rows").alias("rows"),
             (F.col("__rows") - F.col(f"n{i}")).alias("null_rows"),
-            F.col(f"d{i}").cast("long").alias("approx_distinct"),
+            F.hll_sketch_estimate(F.col(f"d{i}")).cast("long").alias("approx_distinct"),
         )
         for i, name in enumerate(df.columns)
     ]

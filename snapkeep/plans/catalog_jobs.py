@@ -43,3 +43,61 @@ def catalog_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     catalog = f.catalog()
     parts = [cat.schema_drift(catalog, f.table(data), source) for source, data in DATA_TABLES.items()]
     return functools.reduce(DataFrame.unionByName, parts)
+
+
+# Reference SQL (DuckDB dialect) for the catalog jobs.
+_TARGET_TYPE = """
+  CASE
+    WHEN lower(data_type) IN ('varchar','char','text','tinytext','mediumtext','longtext','enum','set') THEN 'string'
+    WHEN lower(data_type) IN ('tinyint','bool','boolean') THEN 'int'
+    WHEN lower(data_type) = 'int' AND lower(column_type) LIKE '%unsigned%' THEN 'bigint'
+    WHEN lower(data_type) IN ('smallint','mediumint','int') THEN 'int'
+    WHEN lower(data_type) = 'bigint' AND lower(column_type) LIKE '%unsigned%' THEN 'decimal(20,0)'
+    WHEN lower(data_type) = 'bigint' THEN 'bigint'
+    WHEN lower(data_type) IN ('float','double','decimal') THEN 'double'
+    WHEN lower(data_type) IN ('date','time') THEN 'bigint'
+    WHEN lower(data_type) IN ('datetime','timestamp') THEN 'timestamp'
+    WHEN lower(data_type) = 'year' THEN 'int'
+    WHEN lower(data_type) = 'bit' THEN 'boolean'
+    ELSE 'string' END"""
+
+COLUMN_TYPES_SQL = f"""
+SELECT table_schema, table_name, column_name, CAST(ordinal_position AS BIGINT) AS ordinal_position, data_type,
+  {_TARGET_TYPE} AS target_type,
+  CASE
+    WHEN lower(data_type) IN ('tinyint','bool','boolean') THEN 'boolean_to_int'
+    WHEN lower(data_type) = 'decimal' THEN 'decimal_to_double'
+    WHEN lower(data_type) = 'date' THEN 'date_to_epoch_days'
+    WHEN lower(data_type) = 'time' THEN 'datetime_to_epoch_millis'
+    WHEN lower(data_type) = 'year' THEN 'year_to_int'
+    WHEN lower(data_type) IN ('tinyblob','blob','mediumblob','longblob','binary','varbinary') THEN 'value_to_text'
+    WHEN lower(data_type) = 'bit' THEN 'bit_to_boolean'
+    ELSE 'none' END AS conversion
+FROM src_columns
+"""
+
+PRIMARY_KEYS_SQL = """
+SELECT table_schema, table_name,
+       coalesce(list(column_name ORDER BY ordinal_position) FILTER (WHERE column_key = 'PRI'), []) AS key_columns
+FROM src_columns
+GROUP BY table_schema, table_name
+"""
+
+TYPE_CENSUS_SQL = """
+SELECT lower(data_type) AS data_type, count(*) AS columns,
+       count(DISTINCT (table_schema, table_name)) AS tables,
+       lower(data_type) IN ('varchar','char','text','tinytext','mediumtext','longtext','enum','set','tinyint',
+         'bool','boolean','smallint','mediumint','int','bigint','float','double','decimal','date','datetime',
+         'timestamp','time','year','tinyblob','blob','mediumblob','longblob','binary','varbinary','bit') AS mapped
+FROM src_columns
+GROUP BY 1
+"""
+
+TARGET_DDL_SQL = f"""
+SELECT table_schema, table_name,
+       string_agg(lower(column_name) || ' ' || {_TARGET_TYPE} || CASE WHEN column_key = 'PRI' THEN ' not null' ELSE '' END,
+                  ', ' ORDER BY (column_key = 'PRI') DESC, ordinal_position) AS ddl,
+       CAST(count(*) FILTER (WHERE column_key = 'PRI') AS INTEGER) AS key_count
+FROM src_columns
+GROUP BY table_schema, table_name
+"""

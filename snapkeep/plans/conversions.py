@@ -103,3 +103,58 @@ def conversion_null_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per NULL-replacing conversion of shop.orders: NULLs filled and look-alike values."""
     f = SnapshotFolder(spark, folder)
     return profile.conversion_null_audit(f.table(ORDERS), table_columns(f.catalog(), ORDERS_SOURCE))
+
+
+# Reference SQL (DuckDB dialect) for the conversion jobs, over the snapshot
+# tables registered under their names.
+EPOCH_MILLIS_SQL = """
+SELECT orderId,
+       coalesce(CAST(floor(epoch_ms(createdAt) / 1000.0) AS BIGINT) * 1000, 0) AS created_ms,
+       coalesce(CAST(floor(epoch_ms(updatedAt) / 1000.0) AS BIGINT) * 1000, 0) AS updated_ms,
+       coalesce(CAST(floor(epoch_ms(pickupTime) / 1000.0) AS BIGINT) * 1000, 0) AS pickup_ms
+FROM shop_orders
+"""
+
+AMOUNTS_AS_DOUBLE_SQL = """
+SELECT orderId,
+       coalesce(CAST(totalAmount AS DOUBLE), 0.0) AS total_amount,
+       coalesce(CAST(discountRate AS DOUBLE), 0.0) AS discount_rate
+FROM shop_orders
+"""
+
+JAVA_DATE_TEXT_SQL = """
+SELECT orderId,
+       coalesce(strftime(timezone('UTC', createdAt), '%a %b %d %H:%M:%S UTC %Y'), '') AS created_text,
+       coalesce(strftime(timezone('UTC', updatedAt), '%a %b %d %H:%M:%S UTC %Y'), '') AS updated_text
+FROM shop_orders
+"""
+
+ORDER_EPOCH_DAYS_SQL = """
+SELECT orderId, coalesce(date_diff('day', DATE '1970-01-01', orderDate), 0)::BIGINT AS order_days
+FROM shop_orders
+"""
+
+MODEL_YEAR_SQL = """
+SELECT orderId, coalesce(year(modelYear), 1970)::INTEGER AS model_year
+FROM shop_orders
+"""
+
+AMOUNTS_AS_TEXT_SQL = """
+SELECT orderId,
+       coalesce(CAST(totalAmount AS VARCHAR), '') AS total_text,
+       coalesce(CAST(discountRate AS VARCHAR), '') AS discount_text
+FROM shop_orders
+"""
+
+TINYINTS_AS_INT_SQL = """
+SELECT orderId,
+       coalesce(CAST(isGift AS INTEGER), 0) AS is_gift,
+       coalesce(CAST(priority AS INTEGER), 0) AS priority
+FROM shop_orders
+"""
+
+FLAG_BITS_SQL = """
+SELECT orderId,
+       CASE WHEN flagBits = '\\x00'::BLOB THEN false WHEN flagBits = '\\x01'::BLOB THEN true END AS flag
+FROM shop_orders
+"""
