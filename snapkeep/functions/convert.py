@@ -53,14 +53,14 @@ def _as_instant(c: Column, dtype: T.DataType) -> Column:
 
 def _ntz_as_utc(c: Column) -> Column:
     return F.timestamp_micros(
-        F.timestampdiff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
+        F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
     )
 
 
 def _epoch_seconds(c: Column, dtype: T.DataType) -> Column:
     """Whole seconds since the epoch, rounded toward the earlier second."""
     if isinstance(dtype, T.TimestampNTZType):
-        micros = F.timestampdiff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
+        micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
         return _floor_div(micros, _MICROS_PER_SECOND).cast("long")
     return F.unix_seconds(_as_instant(c, dtype))
 

@@ -14,8 +14,10 @@ Source tables are named ``database.table``.  In a snapshot folder the rows of
 
 JDBC ranges are WHERE predicates, one partition each, as ``spark.read.jdbc``
 issues them.  In a snapshot the same predicates are pushed into the Parquet
-scan of each range task, so row groups whose statistics lie outside the range
-are skipped.  The first range also takes NULL keys and everything below the
+scan of each range, so row groups whose statistics lie outside the range are
+skipped: a snapshot stored in key order is read once in total.  An unordered
+snapshot is scanned once per range; for such files a serial (file-split
+parallel) read is the better choice.  The first range also takes NULL keys and everything below the
 lower bound, the last everything above the upper bound, so a range-split read
 returns exactly the rows of a serial read even if the bounds are stale.
 """
@@ -49,6 +51,8 @@ def range_predicates(column: str, lo: int, hi: int, n: int) -> list[tuple[int |
 
 
 def _range_filter(c: Column, lower: int | None, upper: int | None) -> Column:
+    if lower is None and upper is None:
+        return F.lit(True)
     cond = None
     if lower is not None:
         cond = c >= F.lit(lower)
@@ -111,7 +115,10 @@ class SnapshotSource:
     def split_read(self, table: str, column: str, lo: int, hi: int, n: int) -> DataFrame:
         base = self.read(table)
         c = F.col(f"`{column}`")
-        parts = [base.where(_range_filter(c, lower, upper)).coalesce(1) for lower, upper in range_predicates(column, lo, hi, n)]
+        # One scan per range with its predicate pushed into Parquet; a union of
+        # single-partition children would collapse into one task, so each range
+        # keeps the scan's own file splits.
+        parts = [base.where(_range_filter(c, lower, upper)) for lower, upper in range_predicates(column, lo, hi, n)]
         return functools.reduce(DataFrame.union, parts)
 
 
