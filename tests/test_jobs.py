@@ -1,5 +1,6 @@
 """Jobs over the sf0.01 snapshot folder, checked against DuckDB SQL and brute force."""
 
+import bisect
 import os
 
 import pyarrow.parquet as pq
@@ -93,3 +94,53 @@ def test_profile_is_close(spark, sf001, con):
 def test_object_ids_are_hex(spark, sf001):
     ids = [r["_id"] for r in column_jobs.object_id_to_text(spark, sf001).collect()]
     assert ids and all(len(i) == 24 and all(c in "0123456789abcdefABCDEF" for c in i) for i in ids)
+
+
+def test_batch_reports_match_replay(spark, sf001):
+    snapshot, extracts, keys, order = load_jobs._history_inputs(spark, sf001)
+    cols = load_jobs.ORDER_COLUMNS
+    table = {r["orderid"]: tuple(r[c] for c in cols) for r in snapshot.select(*cols).collect()}
+    raw = extracts.select("batch_id", *cols).collect()
+    summary, late = {}, set()
+    for batch in sorted({r["batch_id"] for r in raw}):
+        rows = [r for r in raw if r["batch_id"] == batch]
+        winners = {}
+        for r in rows:
+            if r["orderid"] is None:
+                continue
+            rank = tuple((r[c] is not None, r[c]) for c in ["updatedat"] + [c for c in cols if c not in ("orderid", "updatedat")])
+            if r["orderid"] not in winners or rank > winners[r["orderid"]][0]:
+                winners[r["orderid"]] = (rank, tuple(r[c] for c in cols))
+        new = changed = same = 0
+        for key, (_, row) in winners.items():
+            old = table.get(key)
+            if old is None:
+                new += 1
+            elif old == row:
+                same += 1
+            else:
+                changed += 1
+            updated, stored = row[cols.index("updatedat")], (old or (None,) * len(cols))[cols.index("updatedat")]
+            if updated is not None and stored is not None and updated < stored:
+                late.add((batch, key, updated, stored))
+        for key, (_, row) in winners.items():
+            table[key] = row
+        nulls = sum(r["orderid"] is None for r in rows)
+        summary[batch] = (len(rows), nulls, len(winners), new, changed, same)
+    got = {r[0]: tuple(r[1:]) for r in load_jobs.update_change_summary(spark, sf001).collect()}
+    assert got == summary
+    assert {tuple(r) for r in load_jobs.late_update_report(spark, sf001).collect()} == late
+
+
+def test_balanced_bounds_within_one_percent(spark, sf001):
+    column = pq.read_table(os.path.join(sf001, "shop_orders.parquet"), columns=["orderId"]).column("orderId").to_pylist()
+    ids = sorted(x for x in column if x is not None)
+    n = len(ids)
+    cuts = sorted((r["cut_no"], r["cut_value"]) for r in scan_jobs.balanced_range_bounds(spark, sf001).collect())
+    assert [c for c, _ in cuts] == list(range(1, 16))
+    previous = None
+    for cut_no, value in cuts:
+        below = bisect.bisect_left(ids, value)
+        assert abs(below - cut_no * n / 16) <= 0.01 * n
+        assert previous is None or value >= previous
+        previous = value
