@@ -90,12 +90,6 @@ def extract_rows(spec: LoadSpec, source, catalog: DataFrame) -> DataFrame:
     return relational_rows(spec, source, catalog, split=False)
 
 
-def _batch_winners(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per key of one batch, extract columns dropped."""
-    data = rows.drop(*[c for c in EXTRACT_COLUMNS if c in rows.columns])
-    return latest_per_key(require_keys(data, keys), keys, order)
-
-
 def merge_extract_batches(
     spark: SparkSession,
     spec: LoadSpec,
@@ -124,11 +118,11 @@ def merge_extract_batches(
     for batch_id in batch_ids:
         if batch_id in done:
             continue
-        winners = _batch_winners(good.where(F.col(BATCH) == F.lit(batch_id)), keys, order)
+        rows_of_batch = good.where(F.col(BATCH) == F.lit(batch_id)).drop(*EXTRACT_COLUMNS)
         if info is None:
-            info = keyed.publish(spark, winners, spec.target, keys, buckets)
+            info = keyed.publish(spark, keyed.prepare_keyed(rows_of_batch, keys, order), spec.target, keys, buckets)
         else:
-            info = keyed.upsert(spark, winners, spec.target, order)
+            info = keyed.upsert(spark, rows_of_batch, spec.target, order)
         if on_batch is not None:
             on_batch(batch_id)
     return info if info is not None else keyed.table_info(spark, spec.target)
@@ -154,7 +148,7 @@ def merge_extracts_once(
     winners = fold_extracts(require_keys(good, keys), keys, order)
     if keyed.table_info(spark, spec.target) is None:
         return keyed.publish(spark, winners, spec.target, keys, buckets)
-    return keyed.upsert(spark, winners, spec.target, order)
+    return keyed.upsert(spark, winners, spec.target, deduplicate=False)
 
 
 def replace_from_extracts(

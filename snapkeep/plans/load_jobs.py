@@ -13,7 +13,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapkeep.operators.dedup import latest_per_key, split_null_keys
+from snapkeep.operators.dedup import split_null_keys
 from snapkeep.plans import jobs, reports, runner
 from snapkeep.plans.specs import LoadSpec, resolve_specs
 from snapkeep.sinks import keyed
@@ -99,8 +99,7 @@ def keyed_upsert(spark: SparkSession, folder: str) -> DataFrame:
     good, bad = split_null_keys(rows, keys)
     jobs.save_quarantine(spark, bad, spec.target)
     order = [c.lower() for c in spec.order_columns]
-    winners = latest_per_key(good.drop(*jobs.EXTRACT_COLUMNS), keys, order)
-    return spark.table(keyed.upsert(spark, winners, spec.target, order).name)
+    return spark.table(keyed.upsert(spark, good.drop(*jobs.EXTRACT_COLUMNS), spec.target, order).name)
 
 
 def snapshot_merge(spark: SparkSession, folder: str) -> DataFrame:

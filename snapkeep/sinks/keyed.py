@@ -159,15 +159,31 @@ def create_keyed_table(
     return publish(spark, df, name, list(keys), buckets)
 
 
-def upsert(spark: SparkSession, batch: DataFrame, name: str, order_columns: Sequence[str] = ()) -> KeyedTable:
+def upsert(
+    spark: SparkSession, batch: DataFrame, name: str, order_columns: Sequence[str] = (), deduplicate: bool = True
+) -> KeyedTable:
     """Insert new keys and overwrite known keys of keyed table ``name``; keep other rows.
 
-    The batch's names are lower-cased, it is reduced to one row per key, and
-    a NULL key fails the upsert before anything is published.
+    The batch's names are lower-cased and, unless the caller already holds one
+    row per key (``deduplicate=False``), it is reduced to one row per key.  A
+    NULL key fails the upsert before anything is published.
     """
     info = table_info(spark, name)
     if info is None:
         raise ValueError(f"no keyed table {name} to upsert into")
+    return publish(spark, upsert_rows(spark, batch, info, order_columns, deduplicate), name, list(info.keys), info.buckets)
+
+
+def upsert_rows(
+    spark: SparkSession, batch: DataFrame, info: KeyedTable, order_columns: Sequence[str] = (), deduplicate: bool = True
+) -> DataFrame:
+    """The rows of keyed table ``info`` after upserting ``batch``, not yet written.
+
+    One full outer join on the keys: the stored side is read bucket by bucket
+    and only the batch is shuffled, into the table's bucket layout, so each
+    output task writes the rows of one bucket.
+    """
+    name = info.name
     target = spark.table(info.physical)
     keys = list(info.keys)
     batch = lowercase_columns(batch)
@@ -181,21 +197,19 @@ def upsert(spark: SparkSession, batch: DataFrame, name: str, order_columns: Sequ
     missing_keys = [k for k in keys if k not in batch.columns]
     if missing_keys:
         raise ValueError(f"batch lacks key columns {missing_keys} of {name}")
-    winners = prepare_keyed(batch, keys, order_columns)
-    if len(batch.columns) == len(target.columns):
-        kept = target.join(winners.select(*keys), keys, "left_anti")
-        merged = kept.unionByName(winners.select(*target.columns))
+    if deduplicate:
+        winners = prepare_keyed(batch, keys, order_columns)
     else:
-        supplied = winners.withColumn(MARKER, F.lit(True))
-        joined = target.alias("t").join(supplied.alias("b"), keys, "full")
-        from_batch = F.coalesce(F.col(f"b.{MARKER}"), F.lit(False))
-        cols = []
-        for c in target.columns:
-            if c in keys:
-                cols.append(F.col(f"`{c}`"))
-            elif c in batch.columns:
-                cols.append(F.when(from_batch, F.col(f"b.`{c}`")).otherwise(F.col(f"t.`{c}`")).alias(c))
-            else:
-                cols.append(F.col(f"t.`{c}`").alias(c))
-        merged = joined.select(*cols)
-    return publish(spark, merged, name, keys, info.buckets)
+        winners = require_keys(batch, keys)
+    supplied = winners.withColumn(MARKER, F.lit(True))
+    joined = target.alias("t").join(supplied.alias("b"), keys, "full")
+    from_batch = F.coalesce(F.col(f"b.{MARKER}"), F.lit(False))
+    cols = []
+    for c in target.columns:
+        if c in keys:
+            cols.append(F.col(f"`{c}`"))
+        elif c in batch.columns:
+            cols.append(F.when(from_batch, F.col(f"b.`{c}`")).otherwise(F.col(f"t.`{c}`")).alias(c))
+        else:
+            cols.append(F.col(f"t.`{c}`").alias(c))
+    return joined.select(*cols)

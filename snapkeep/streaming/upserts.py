@@ -65,7 +65,7 @@ def _upsert_or_create(spark: SparkSession, winners: DataFrame, target: str, keys
     if keyed.table_info(spark, target) is None:
         keyed.publish(spark, keyed.prepare_keyed(winners, keys, order), target, list(keys), buckets)
     else:
-        keyed.upsert(spark, winners, target, order)
+        keyed.upsert(spark, winners, target, deduplicate=False)
 
 
 def start_extract_upserts(

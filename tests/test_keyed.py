@@ -96,12 +96,15 @@ def test_old_version_dropped_after_publish(spark, table):
 
 def test_upsert_does_not_shuffle_stored_side(spark, table):
     info = keyed.table_info(spark, table)
-    stored = spark.table(info.physical)
     batch = spark.createDataFrame([(2, "B", 21)], SCHEMA)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        plan = stored.join(batch.select("id"), ["id"], "left_anti")._jdf.queryExecution().executedPlan().toString()
+        merged = keyed.upsert_rows(spark, batch, info, deduplicate=False)
+        plan = merged._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    stored_side = plan.split("FileScan")[1]
-    assert "Bucketed: true" in plan or "SelectedBucketsCount" in stored_side or plan.count("Exchange") == 1
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert "FullOuter" in plan
+    assert plan.count("Exchange") == 1
+    assert "hashpartitioning(id#" in plan and ", 15)" in plan
