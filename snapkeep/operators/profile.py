@@ -31,10 +31,16 @@ def collect_bounds(df: DataFrame, column: str) -> tuple[int | None, int | None]:
 
 
 def range_number(c: Column, lo: int, hi: int, n: int) -> Column:
-    """floor(n * (c - lo) / (hi - lo + 1)) in exact integer arithmetic."""
-    width = hi - lo + 1
-    offset = (c.cast("decimal(38,0)") - F.lit(lo).cast("decimal(38,0)")) * F.lit(n).cast("decimal(38,0)")
-    return F.floor(offset / F.lit(width).cast("decimal(38,0)")).cast("int")
+    """floor(n * (c - lo) / (hi - lo + 1)), exactly.
+
+    Range i starts at the cut lo + ceil(i * width / n), computed in Python
+    integers, so the number is a chain of comparisons with no division that
+    could round across a range boundary.
+    """
+    number = F.lit(0)
+    for i, cut in enumerate(range_cuts(lo, hi, n), start=1):
+        number = F.when(c >= F.lit(cut), F.lit(i)).otherwise(number)
+    return F.when(c.isNotNull(), number)
 
 
 def range_cuts(lo: int, hi: int, n: int) -> list[int]:

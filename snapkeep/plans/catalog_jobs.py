@@ -101,3 +101,20 @@ SELECT table_schema, table_name,
 FROM src_columns
 GROUP BY table_schema, table_name
 """
+
+SCHEMA_DRIFT_SQL = """
+WITH pairs(source_table, data_table, sch, tbl) AS (
+  VALUES ('shop.orders', 'shop_orders', 'shop', 'orders'),
+         ('shop.order_lines', 'shop_order_lines', 'shop', 'order_lines'),
+         ('shop.event_log', 'shop_event_log', 'shop', 'event_log')),
+declared AS (SELECT p.source_table, c.column_name, c.ordinal_position
+             FROM pairs p JOIN src_columns c ON c.table_schema = p.sch AND c.table_name = p.tbl),
+present AS (SELECT p.source_table, i.column_name
+            FROM pairs p JOIN information_schema.columns i ON i.table_name = p.data_table)
+SELECT coalesce(d.source_table, x.source_table) AS source_table,
+       coalesce(d.column_name, x.column_name) AS column_name,
+       CAST(d.ordinal_position AS BIGINT) AS ordinal_position,
+       CASE WHEN d.column_name IS NOT NULL AND x.column_name IS NOT NULL THEN 'ok'
+            WHEN x.column_name IS NULL THEN 'missing_in_data' ELSE 'extra_in_data' END AS status
+FROM declared d FULL JOIN present x ON d.source_table = x.source_table AND lower(d.column_name) = lower(x.column_name)
+"""

@@ -90,3 +90,21 @@ def set_nullability(spark: SparkSession, folder: str) -> DataFrame:
 def require_keys(spark: SparkSession, folder: str) -> DataFrame:
     """shop.orders with its key orderId validated and marked non-nullable."""
     return require_keys_op(SnapshotFolder(spark, folder).table("shop_orders"), ["orderId"])
+
+
+# Reference SQL (DuckDB dialect) for the column jobs.
+EVENT_LOG_LOWER_SQL = """
+SELECT LOG_TIME AS log_time, LEVEL AS level, HOST AS host, MESSAGE AS message, PAYLOAD AS payload, ORDER_REF AS order_ref
+FROM shop_event_log
+"""
+
+ORDERS_REDACTED_REMARK_SQL = "SELECT * REPLACE ('redacted' AS remark) FROM shop_orders"
+
+ORDER_LINES_WITH_DEFAULTS_SQL = """
+SELECT *, CAST(7 AS BIGINT) AS etl_version, CAST(NULL AS TIMESTAMPTZ) AS loaded_at, 'crm-export' AS source
+FROM shop_order_lines
+"""
+
+ORDER_LINES_SQL = "SELECT * FROM shop_order_lines"
+
+ORDERS_SQL = "SELECT * FROM shop_orders"

@@ -31,3 +31,26 @@ def null_key_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def keyless_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of the keyless shop.event_log occurring more than once, with their count."""
     return repeated_rows(SnapshotFolder(spark, folder).table("shop_event_log"))
+
+
+# Reference SQL (DuckDB dialect) for the extract checks.
+NULL_KEY_ROWS_SQL = "SELECT * FROM shop_order_updates WHERE orderId IS NULL"
+
+REPEATED_EVENT_ROWS_SQL = "SELECT *, count(*) AS copies FROM shop_event_log GROUP BY ALL HAVING count(*) > 1"
+
+REPEATED_BATCH_KEYS_SQL = """
+SELECT batch_id, orderId, count(*) AS copies, count(DISTINCT u) AS versions
+FROM shop_order_updates u WHERE orderId IS NOT NULL
+GROUP BY batch_id, orderId HAVING count(*) > 1
+"""
+
+BATCH_WINNERS_SQL = """
+SELECT * FROM shop_order_updates WHERE orderId IS NOT NULL
+QUALIFY row_number() OVER (
+  PARTITION BY batch_id, orderId
+  ORDER BY updatedAt DESC NULLS LAST, extracted_at DESC NULLS LAST, shopId DESC NULLS LAST,
+           customerId DESC NULLS LAST, orderStatus DESC NULLS LAST, isGift DESC NULLS LAST, priority DESC NULLS LAST,
+           totalAmount DESC NULLS LAST, discountRate DESC NULLS LAST, currency DESC NULLS LAST, orderDate DESC NULLS LAST,
+           createdAt DESC NULLS LAST, pickupTime DESC NULLS LAST, modelYear DESC NULLS LAST, flagBits DESC NULLS LAST,
+           receiptBlob DESC NULLS LAST, remark DESC NULLS LAST, extJson DESC NULLS LAST, pointsUnsigned DESC NULLS LAST) = 1
+"""

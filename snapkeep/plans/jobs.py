@@ -90,6 +90,23 @@ def extract_rows(spec: LoadSpec, source, catalog: DataFrame) -> DataFrame:
     return relational_rows(spec, source, catalog, split=False)
 
 
+def staging_name(target: str) -> str:
+    return f"{target}_staged_batches"
+
+
+def stage_batches(spark: SparkSession, rows: DataFrame, target: str) -> DataFrame:
+    """Write converted extract rows once, partitioned by batch, and read them back.
+
+    Each batch is then read from its own partition instead of converting the
+    whole extract again, and the written table cuts the lineage of the
+    per-batch upserts.
+    """
+    name = staging_name(target)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name.rpartition('.')[0]}`")
+    rows.write.mode("overwrite").format("parquet").partitionBy(BATCH).saveAsTable(name)
+    return spark.table(name)
+
+
 def merge_extract_batches(
     spark: SparkSession,
     spec: LoadSpec,
@@ -112,13 +129,14 @@ def merge_extract_batches(
     rows = extract_rows(spec, source, catalog)
     good, bad = split_null_keys(rows, keys)
     save_quarantine(spark, bad, spec.target)
-    batch_ids = sorted(r[0] for r in good.select(BATCH).distinct().collect())
+    staged = stage_batches(spark, good, spec.target)
+    batch_ids = sorted(r[0] for r in staged.select(BATCH).distinct().collect())
     done = set(applied)
     info = keyed.table_info(spark, spec.target)
     for batch_id in batch_ids:
         if batch_id in done:
             continue
-        rows_of_batch = good.where(F.col(BATCH) == F.lit(batch_id)).drop(*EXTRACT_COLUMNS)
+        rows_of_batch = staged.where(F.col(BATCH) == F.lit(batch_id)).drop(*EXTRACT_COLUMNS)
         if info is None:
             info = keyed.publish(spark, keyed.prepare_keyed(rows_of_batch, keys, order), spec.target, keys, buckets)
         else:

@@ -191,3 +191,25 @@ def resume_load_specs(spark: SparkSession, folder: str) -> DataFrame:
     f = SnapshotFolder(spark, folder)
     source_for, lines_for = _factories(f)
     return runner.resume_load_specs(spark, f.specs(), f.catalog(), source_for, lines_for, log_table=RUN_LOG)
+
+
+# Reference SQL (DuckDB dialect) for validating the load specs.
+RESOLVED_SPECS_SQL = """
+WITH keys AS (
+  SELECT table_schema || '.' || table_name AS source_table,
+         coalesce(list(column_name ORDER BY ordinal_position) FILTER (WHERE column_key = 'PRI'), []) AS catalog_keys,
+         list(column_name) AS catalog_columns
+  FROM src_columns GROUP BY 1),
+resolved AS (
+  SELECT s.spec_id, coalesce(s.target_table, s.source_table) AS target_table, s.data_table, s.source_kind,
+         CASE WHEN len(coalesce(s.key_columns, [])) > 0 THEN s.key_columns ELSE coalesce(k.catalog_keys, []) END AS key_columns,
+         CASE WHEN len(coalesce(s.key_columns, [])) > 0 THEN 'spec' ELSE 'catalog' END AS key_source,
+         coalesce(k.catalog_columns, []) AS catalog_columns
+  FROM load_specs s LEFT JOIN keys k ON k.source_table = s.source_table)
+SELECT CAST(spec_id AS BIGINT) AS spec_id, target_table, key_columns, key_source,
+       CASE WHEN data_table IS NULL THEN 'no_data'
+            WHEN len(key_columns) = 0 THEN 'no_key'
+            WHEN source_kind <> 'document' AND len(list_filter(key_columns, lambda x: NOT list_contains(catalog_columns, x))) > 0 THEN 'unknown_key'
+            ELSE 'ok' END AS status
+FROM resolved
+"""

@@ -79,25 +79,24 @@ def late_updates(snapshot: DataFrame, extracts: DataFrame, keys: Sequence[str],
 
 
 def reconcile(source_rows: DataFrame, keys: Sequence[str], target: DataFrame, target_name: str) -> DataFrame:
-    """One row: source rows, NULL-key rows, distinct non-NULL keys, target rows, and whether they match."""
+    """One row: source rows, NULL-key rows, distinct non-NULL keys, target rows, and whether they match.
+
+    Both sides go through one aggregate over their union, so the row is
+    computed lazily in a single job.
+    """
     keys = list(keys)
-    key_cols = [F.col(f"`{k}`") for k in keys]
-    src = source_rows.agg(
-        F.count(F.lit(1)).alias("source_rows"),
-        F.sum(any_null(keys).cast("long")).alias("null_key_rows"),
-        F.count_distinct(*key_cols).alias("distinct_keys"),
-    )
-    tgt = target.agg(F.count(F.lit(1)).alias("target_rows"))
-    row = src.first(), tgt.first()
-    spark = target.sparkSession
-    values = (
-        target_name,
-        int(row[0]["source_rows"]),
-        int(row[0]["null_key_rows"] or 0),
-        int(row[0]["distinct_keys"]),
-        int(row[1]["target_rows"]),
-    )
-    return spark.createDataFrame(
-        [(*values, values[4] == values[3])],
-        "target_table string, source_rows bigint, null_key_rows bigint, distinct_keys bigint, target_rows bigint, matched boolean",
+    key = F.struct(*[F.col(f"`{k}`").alias(f"k{i}") for i, k in enumerate(keys)])
+    source_side = source_rows.select(key.alias("key"), any_null(keys).alias("null_key"), F.lit(True).alias("from_source"))
+    target_side = target.select(key.alias("key"), F.lit(False).alias("null_key"), F.lit(False).alias("from_source"))
+    src = F.col("from_source")
+    counts = source_side.unionByName(target_side).agg(
+        F.sum(src.cast("long")).alias("source_rows"),
+        F.sum((src & F.col("null_key")).cast("long")).alias("null_key_rows"),
+        F.count_distinct(F.when(src & ~F.col("null_key"), F.col("key"))).alias("distinct_keys"),
+        F.sum((~src).cast("long")).alias("target_rows"),
     )
+    zero = F.lit(0).cast("long")
+    return counts.select(
+        F.lit(target_name).alias("target_table"),
+        *[F.coalesce(c, zero).alias(c) for c in ("source_rows", "null_key_rows", "distinct_keys", "target_rows")],
+    ).withColumn("matched", F.col("target_rows") == F.col("distinct_keys"))

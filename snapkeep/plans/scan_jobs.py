@@ -100,3 +100,54 @@ def document_parse_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def document_duplicate_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Member ids exported more than once: copies, distinct versions, latest update."""
     return docsrc.duplicate_ids(SnapshotFolder(spark, folder).table("crm_member_docs"))
+
+
+# Reference SQL (DuckDB dialect) for the read and profile jobs.
+PAID_ORDERS_2024_REFERENCE_SQL = """
+SELECT orderId, shopId, totalAmount, createdAt FROM shop_orders
+WHERE orderStatus = 'PAID'
+  AND createdAt >= TIMESTAMPTZ '2024-01-01 00:00:00+00' AND createdAt < TIMESTAMPTZ '2025-01-01 00:00:00+00'
+"""
+
+ORDER_LINES_SQL = "SELECT * FROM shop_order_lines"
+
+ORDERS_SQL = "SELECT * FROM shop_orders"
+
+EVENT_LOG_SQL = "SELECT * FROM shop_event_log"
+
+ORDER_KEY_BOUNDS_SQL = "SELECT min(orderId) AS min_key, max(orderId) AS max_key FROM shop_orders"
+
+ORDER_RANGE_SKEW_SQL = """
+WITH b AS (SELECT min(orderId) AS lo, max(orderId) AS hi FROM shop_orders),
+     o AS (SELECT orderId, CAST((16 * CAST(orderId - lo AS HUGEINT)) // (hi - lo + 1) AS INTEGER) AS range_no
+           FROM shop_orders, b WHERE orderId IS NOT NULL),
+     r AS (SELECT CAST(unnest(range(16)) AS INTEGER) AS range_no)
+SELECT r.range_no, count(o.orderId) AS rows, min(o.orderId) AS min_id, max(o.orderId) AS max_id
+FROM r LEFT JOIN o ON o.range_no = r.range_no
+GROUP BY r.range_no
+"""
+
+SHOP_SKEW_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, shopId) AS INTEGER) AS rank, shopId, count(*) AS rows,
+       count(*) / (SELECT count(*) FROM shop_orders) AS share
+FROM shop_orders GROUP BY shopId ORDER BY rows DESC, shopId LIMIT 20
+"""
+
+_MEMBER_LINES = """
+SELECT doc,
+       CASE WHEN regexp_matches(doc, '^\\s*$') THEN 'empty'
+            WHEN NOT json_valid(doc) OR NOT regexp_matches(doc, '^\\s*\\{') THEN 'not_json'
+            WHEN coalesce(json_type(json_extract(doc, '$._id')), 'NULL') = 'NULL' THEN 'no_id'
+       END AS reason,
+       CASE WHEN json_valid(doc) THEN coalesce(json_extract_string(doc, '$._id."$oid"'), json_extract_string(doc, '$._id')) END AS id
+FROM crm_member_docs
+"""
+
+MEMBER_COUNT_SQL = f"""
+SELECT count(*) FILTER (WHERE reason IS NULL) AS documents,
+       count(DISTINCT id) FILTER (WHERE reason IS NULL) AS distinct_ids,
+       count(*) FILTER (WHERE reason IS NOT NULL) AS bad_lines
+FROM ({_MEMBER_LINES})
+"""
+
+MEMBER_BAD_LINES_SQL = f"SELECT doc AS line, reason FROM ({_MEMBER_LINES}) WHERE reason IS NOT NULL"

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import compare
-from snapkeep.plans import catalog_jobs, column_jobs, conversions, load_jobs, scan_jobs
+from snapkeep.plans import catalog_jobs, column_jobs, conversions, extract_jobs, load_jobs, scan_jobs
 from snapkeep.streaming import jobs as stream_jobs
 
 REFERENCE = [
@@ -23,6 +23,27 @@ REFERENCE = [
     (catalog_jobs.catalog_primary_keys, catalog_jobs.PRIMARY_KEYS_SQL),
     (catalog_jobs.catalog_type_census, catalog_jobs.TYPE_CENSUS_SQL),
     (catalog_jobs.catalog_target_ddl, catalog_jobs.TARGET_DDL_SQL),
+    (catalog_jobs.catalog_schema_drift, catalog_jobs.SCHEMA_DRIFT_SQL),
+    (scan_jobs.source_query_scan, scan_jobs.PAID_ORDERS_2024_REFERENCE_SQL),
+    (scan_jobs.source_table_scan, scan_jobs.ORDER_LINES_SQL),
+    (scan_jobs.range_partitioned_scan, scan_jobs.ORDERS_SQL),
+    (scan_jobs.key_range_scan, scan_jobs.ORDER_LINES_SQL),
+    (scan_jobs.keyless_table_scan, scan_jobs.EVENT_LOG_SQL),
+    (scan_jobs.key_bounds, scan_jobs.ORDER_KEY_BOUNDS_SQL),
+    (scan_jobs.range_partition_skew, scan_jobs.ORDER_RANGE_SKEW_SQL),
+    (scan_jobs.shop_key_skew, scan_jobs.SHOP_SKEW_SQL),
+    (scan_jobs.collection_count, scan_jobs.MEMBER_COUNT_SQL),
+    (scan_jobs.document_parse_quarantine, scan_jobs.MEMBER_BAD_LINES_SQL),
+    (extract_jobs.null_key_quarantine, extract_jobs.NULL_KEY_ROWS_SQL),
+    (extract_jobs.keyless_duplicate_rows, extract_jobs.REPEATED_EVENT_ROWS_SQL),
+    (extract_jobs.duplicate_key_report, extract_jobs.REPEATED_BATCH_KEYS_SQL),
+    (extract_jobs.batch_key_dedup, extract_jobs.BATCH_WINNERS_SQL),
+    (column_jobs.lowercase_columns, column_jobs.EVENT_LOG_LOWER_SQL),
+    (column_jobs.add_default_column, column_jobs.ORDERS_REDACTED_REMARK_SQL),
+    (column_jobs.add_default_columns, column_jobs.ORDER_LINES_WITH_DEFAULTS_SQL),
+    (column_jobs.set_nullability, column_jobs.ORDER_LINES_SQL),
+    (column_jobs.require_keys, column_jobs.ORDERS_SQL),
+    (load_jobs.resolve_load_specs, load_jobs.RESOLVED_SPECS_SQL),
 ]
 
 
@@ -39,6 +60,14 @@ def test_matches_reference_sql(spark, sf001, con, job, sql):
     assert compare.diff(compare.rows_of_spark(df), expected) is None
 
 
+@pytest.mark.parametrize("job,sql", REFERENCE, ids=[j.__name__ for j, _ in REFERENCE])
+def test_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
+    df = job(spark, odd_dir)
+    columns, expected = compare.rows_of_duck(compare.duck(odd_dir), sql)
+    assert df.columns == columns
+    assert compare.diff(compare.rows_of_spark(df), expected) is None
+
+
 def test_utf8_audit_matches_python(spark, sf001):
     table = pq.read_table(os.path.join(sf001, "shop_orders.parquet"), columns=["orderId", "receiptBlob"]).to_pylist()
     expected = {}

@@ -87,3 +87,16 @@ def test_ranges_cover_bounds_without_overlap(lo, span, n):
         assert upper == lower
     cuts = [p[0] for p in preds[1:]]
     assert cuts == sorted(cuts)
+
+
+def test_range_numbers_at_boundaries(spark):
+    from pyspark.sql import functions as F
+
+    from snapkeep.operators.profile import range_number
+
+    lo, hi, n = 17, 3_000_019_054, 16
+    width = hi - lo + 1
+    values = [lo, hi, hi - 1, lo + 1] + [lo + -((-i * width) // n) + d for i in range(1, n) for d in (-1, 0)]
+    df = spark.createDataFrame([(v,) for v in values], "v bigint")
+    got = {r["v"]: r["r"] for r in df.select("v", range_number(F.col("v"), lo, hi, n).alias("r")).collect()}
+    assert got == {v: (n * (v - lo)) // width for v in values}
