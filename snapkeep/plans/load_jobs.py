@@ -71,6 +71,11 @@ def load_members_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(jobs.load_document_collection(spark, spec, f.lines(spec)).name)
 
 
+def keyed_table_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and files per bucket of dw.orders after the snapshot load, to spot skewed buckets."""
+    return keyed.table_layout(spark, build_orders(spark, folder).name)
+
+
 def keyed_table_create(spark: SparkSession, folder: str) -> DataFrame:
     """dw.order_lines_copy created from shop.order_lines unless it exists."""
     lines = SnapshotFolder(spark, folder).table("shop_order_lines")

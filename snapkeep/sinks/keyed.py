@@ -33,6 +33,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from snapkeep.operators.columns import lowercase_columns, require_keys
 from snapkeep.operators.dedup import latest_per_key
@@ -213,3 +214,34 @@ def upsert_rows(
         else:
             cols.append(F.col(f"t.`{c}`").alias(c))
     return joined.select(*cols)
+
+
+def table_layout(spark: SparkSession, name: str) -> DataFrame:
+    """Rows and files per bucket of a keyed table, with each bucket's share of all rows.
+
+    The bucket of a row is ``pmod(hash(keys), buckets)``, the Murmur3 hash the
+    bucketed write uses; a bucket far above ``1 / buckets`` of the rows marks
+    a hot key range that one task will carry in every merge.
+    """
+    info = table_info(spark, name)
+    if info is None:
+        raise ValueError(f"no keyed table {name}")
+    stored = spark.table(info.physical)
+    bucket = F.pmod(F.hash(*[F.col(f"`{k}`") for k in info.keys]), F.lit(info.buckets)).cast("int")
+    per_bucket = stored.select(bucket.alias("bucket"), F.input_file_name().alias("file")).groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("file").alias("files")
+    )
+    buckets = spark.range(info.buckets).select(F.col("id").cast("int").alias("bucket"))
+    total = F.sum("rows").over(Window.partitionBy())
+    return (
+        buckets.join(F.broadcast(per_bucket), "bucket", "left")
+        .select(
+            F.lit(name).alias("table_name"),
+            F.lit(info.physical).alias("physical_table"),
+            F.lit(",".join(info.keys)).alias("key_columns"),
+            "bucket",
+            F.coalesce("rows", F.lit(0).cast("long")).alias("rows"),
+            F.coalesce("files", F.lit(0).cast("long")).alias("files"),
+        )
+        .withColumn("share", F.col("rows") / total)
+    )

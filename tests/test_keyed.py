@@ -1,8 +1,10 @@
 """Keyed tables: create, upsert and replace semantics, publishing, and layout."""
 
+import re
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from snapkeep.sinks import keyed
 
@@ -108,3 +110,17 @@ def test_upsert_does_not_shuffle_stored_side(spark, table):
     assert "FullOuter" in plan
     assert plan.count("Exchange") == 1
     assert "hashpartitioning(id#" in plan and ", 15)" in plan
+
+
+def test_layout_matches_written_buckets(spark, table):
+    keyed.upsert(spark, spark.createDataFrame([(i, f"n{i}", i) for i in range(3, 200)], SCHEMA), table)
+    layout = keyed.table_layout(spark, table).collect()
+    assert [r["bucket"] for r in layout] == list(range(15))
+    assert sum(r["rows"] for r in layout) == spark.table(table).count()
+    info = keyed.table_info(spark, table)
+    files = spark.table(info.physical).select("id", F.input_file_name().alias("f")).collect()
+    by_file = {}
+    for r in files:
+        by_file.setdefault(int(re.search(r"_(\d{5})\.", r["f"]).group(1)), set()).add(r["id"])
+    counted = {r["bucket"]: r["rows"] for r in layout if r["rows"]}
+    assert {b: len(ids) for b, ids in by_file.items()} == counted
