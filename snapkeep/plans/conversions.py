@@ -158,3 +158,28 @@ SELECT orderId,
        CASE WHEN flagBits = '\\x00'::BLOB THEN false WHEN flagBits = '\\x01'::BLOB THEN true END AS flag
 FROM shop_orders
 """
+
+NULL_REPLACEMENT_AUDIT_SQL = """
+SELECT 'isGift' AS column_name, '0' AS replacement, count(*) FILTER (WHERE isGift IS NULL) AS null_rows,
+       count(*) FILTER (WHERE CAST(isGift AS INTEGER) = 0) AS lookalike_rows FROM shop_orders
+UNION ALL
+SELECT 'priority', '0', count(*) FILTER (WHERE priority IS NULL), count(*) FILTER (WHERE priority = 0) FROM shop_orders
+UNION ALL
+SELECT 'totalAmount', '0.0', count(*) FILTER (WHERE totalAmount IS NULL),
+       count(*) FILTER (WHERE CAST(totalAmount AS DOUBLE) = 0.0) FROM shop_orders
+UNION ALL
+SELECT 'discountRate', '0.0', count(*) FILTER (WHERE discountRate IS NULL),
+       count(*) FILTER (WHERE CAST(discountRate AS DOUBLE) = 0.0) FROM shop_orders
+UNION ALL
+SELECT 'orderDate', '0', count(*) FILTER (WHERE orderDate IS NULL),
+       count(*) FILTER (WHERE date_diff('day', DATE '1970-01-01', orderDate) = 0) FROM shop_orders
+UNION ALL
+SELECT 'pickupTime', '0', count(*) FILTER (WHERE pickupTime IS NULL),
+       count(*) FILTER (WHERE floor(epoch_ms(pickupTime) / 1000.0) = 0) FROM shop_orders
+UNION ALL
+SELECT 'modelYear', '1970', count(*) FILTER (WHERE modelYear IS NULL),
+       count(*) FILTER (WHERE year(modelYear) = 1970) FROM shop_orders
+UNION ALL
+SELECT 'receiptBlob', '', count(*) FILTER (WHERE receiptBlob IS NULL),
+       count(*) FILTER (WHERE octet_length(receiptBlob) = 0) FROM shop_orders
+"""

@@ -125,7 +125,8 @@ def changed_keys_current_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Stored dw.orders rows of every key that appears in the extracts."""
     table = build_orders(spark, folder)
     updates = SnapshotFolder(spark, folder).table("shop_order_updates")
-    keys = updates.where(F.col("orderId").isNotNull()).select(F.col("orderId").alias("orderid"))
+    # Distinct first: repeats of one key are combined in each task before the join.
+    keys = updates.where(F.col("orderId").isNotNull()).select(F.col("orderId").alias("orderid")).distinct()
     return keyed.read_keyed_table(spark, table.name).join(keys, "orderid", "left_semi")
 
 

@@ -19,6 +19,7 @@ REFERENCE = [
     (conversions.decimal_to_text, conversions.AMOUNTS_AS_TEXT_SQL),
     (conversions.boolean_to_int, conversions.TINYINTS_AS_INT_SQL),
     (conversions.bit_to_boolean, conversions.FLAG_BITS_SQL),
+    (conversions.conversion_null_audit, conversions.NULL_REPLACEMENT_AUDIT_SQL),
     (catalog_jobs.catalog_column_types, catalog_jobs.COLUMN_TYPES_SQL),
     (catalog_jobs.catalog_primary_keys, catalog_jobs.PRIMARY_KEYS_SQL),
     (catalog_jobs.catalog_type_census, catalog_jobs.TYPE_CENSUS_SQL),
