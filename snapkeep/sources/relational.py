@@ -197,3 +197,21 @@ def range_scan(source, table: str, column: str | None, n: int) -> DataFrame:
 def key_range_scan(source, table: str, keys: list[str], n: int) -> DataFrame:
     """:func:`range_scan` on the first column of the table's primary key."""
     return range_scan(source, table, keys[0] if keys else None, n)
+
+
+CATALOG_COLUMNS_SQL = """
+SELECT TABLE_CATALOG AS table_catalog, TABLE_SCHEMA AS table_schema, TABLE_NAME AS table_name,
+       COLUMN_NAME AS column_name, ORDINAL_POSITION AS ordinal_position, COLUMN_DEFAULT AS column_default,
+       IS_NULLABLE AS is_nullable, DATA_TYPE AS data_type, COLUMN_TYPE AS column_type, COLUMN_KEY AS column_key,
+       EXTRA AS extra, COLUMN_COMMENT AS column_comment
+FROM information_schema.COLUMNS
+WHERE TABLE_SCHEMA IN ({databases})
+"""
+
+
+def read_catalog(source: JdbcSource, databases: list[str]) -> DataFrame:
+    """The column catalog of a live MySQL source for the given databases, read by the source."""
+    quoted = ", ".join("'" + db.replace("'", "''") + "'" for db in databases)
+    text = CATALOG_COLUMNS_SQL.replace("{databases}", quoted)
+    df = source.spark.read.format("jdbc").option("url", source.url).option("query", text).options(**source.properties).load()
+    return df.withColumn("ordinal_position", F.col("ordinal_position").cast("long"))

@@ -100,3 +100,27 @@ def test_range_numbers_at_boundaries(spark):
     df = spark.createDataFrame([(v,) for v in values], "v bigint")
     got = {r["v"]: r["r"] for r in df.select("v", range_number(F.col("v"), lo, hi, n).alias("r")).collect()}
     assert got == {v: (n * (v - lo)) // width for v in values}
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.integers(-60, 40), st.integers(0, 120), st.integers(1, 9))
+def test_jdbc_predicates_cover_every_row_once(spark, lo, span, n):
+    from snapkeep.sources.relational import _sql_range
+
+    hi = lo + span
+    rows = [(i,) for i in range(lo - 5, hi + 6)] + [(None,)]
+    df = spark.createDataFrame(rows, "id bigint")
+    parts = [df.where(_sql_range("id", a, b)) for a, b in range_predicates("id", lo, hi, min(n, span + 1))]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionAll(p)
+    assert sorted(union.collect(), key=repr) == sorted(df.collect(), key=repr)
+
+
+def test_jdbc_identifiers_are_quoted(spark):
+    from snapkeep.sources.relational import JdbcSource
+
+    mysql = JdbcSource(spark, "jdbc:mysql://db.invalid:3306/shop")
+    assert mysql.ident("shop.order`s") == "`shop`.`order``s`"
+    other = JdbcSource(spark, "jdbc:postgresql://db.invalid/shop")
+    assert other.ident("shop.orders") == '"shop"."orders"'
