@@ -174,3 +174,19 @@ def test_balanced_bounds_within_one_percent(spark, sf001):
         assert abs(below - cut_no * n / 16) <= 0.01 * n
         assert previous is None or value >= previous
         previous = value
+
+
+def test_null_key_fails_load_and_keeps_table(spark, data_root, tmp_path):
+    source = os.path.join(data_root, "sf0.001")
+    load_jobs.build_orders(spark, source)
+    before = sorted(map(tuple, spark.table("dw.orders").collect()), key=repr)
+    staged = tmp_path / "snapshot"
+    for name in ("src_columns", "load_specs"):
+        spark.read.parquet(os.path.join(source, f"{name}.parquet")).write.parquet(str(staged / f"{name}.parquet"))
+    orders = spark.read.parquet(os.path.join(source, "shop_orders.parquet"))
+    # A made-up order row without a key, which no keyed table accepts.
+    broken = orders.limit(1).withColumn("orderId", orders["orderId"] * None)
+    orders.unionByName(broken).write.parquet(str(staged / "shop_orders.parquet"))
+    with pytest.raises(Exception):
+        load_jobs.build_orders(spark, str(staged))
+    assert sorted(map(tuple, spark.table("dw.orders").collect()), key=repr) == before

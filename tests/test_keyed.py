@@ -124,3 +124,24 @@ def test_layout_matches_written_buckets(spark, table):
         by_file.setdefault(int(re.search(r"_(\d{5})\.", r["f"]).group(1)), set()).add(r["id"])
     counted = {r["bucket"]: r["rows"] for r in layout if r["rows"]}
     assert {b: len(ids) for b, ids in by_file.items()} == counted
+
+
+from hypothesis import given, settings  # noqa: E402
+from hypothesis import strategies as st  # noqa: E402
+
+BATCH_ROW = st.tuples(st.integers(1, 6), st.one_of(st.none(), st.sampled_from(["a", "b", "c"])), st.one_of(st.none(), st.integers(0, 3)))
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(BATCH_ROW, max_size=12), st.integers(1, 4))
+def test_upsert_properties(spark, batch_rows, parts):
+    name = f"kt.p{uuid.uuid4().hex[:8]}"
+    keyed.create_keyed_table(spark, spark.createDataFrame(START, SCHEMA), name, ["id"])
+    batch = spark.createDataFrame(batch_rows, SCHEMA).repartition(parts)
+    keyed.upsert(spark, batch, name, order_columns=["qty"])
+    once = rows(spark, name)
+    keyed.upsert(spark, spark.createDataFrame(list(reversed(batch_rows)), SCHEMA).coalesce(1), name, order_columns=["qty"])
+    assert rows(spark, name) == once
+    ids = [r[0] for r in once]
+    assert len(ids) == len(set(ids))
+    assert set(ids) == {1, 2} | {r[0] for r in batch_rows}
