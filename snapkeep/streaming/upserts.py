@@ -29,7 +29,7 @@ from snapkeep.operators.catalog import CatalogColumn
 from snapkeep.operators.columns import DefaultColumn, add_default_columns, lowercase_columns, require_keys
 from snapkeep.operators.dedup import split_null_keys
 from snapkeep.operators.normalize import normalize_relational
-from snapkeep.plans.jobs import flatten_members
+from snapkeep.plans.jobs import flatten_members, quarantine_name
 from snapkeep.sinks import keyed
 from snapkeep.sources import documents as docsrc
 
@@ -92,7 +92,7 @@ def start_extract_upserts(
     good, bad = split_null_keys(rows, keys)
     trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
     quarantine = (
-        bad.writeStream.foreachBatch(lambda df, epoch: write_epoch(df, keyed_quarantine(target), epoch))
+        bad.writeStream.foreachBatch(lambda df, epoch: write_epoch(df, quarantine_name(target), epoch))
         .option("checkpointLocation", f"{checkpoint}/quarantine")
         .trigger(**trigger)
         .start()
@@ -117,10 +117,6 @@ def start_extract_upserts(
     return [upserts, quarantine]
 
 
-def keyed_quarantine(target: str) -> str:
-    return f"{target}_quarantine"
-
-
 # Declared shape of a member document, as the export writes it.  Fields not
 # listed are ignored by the stream.
 MEMBER_DOCUMENT = T.StructType(
@@ -189,7 +185,7 @@ def start_document_upserts(
     trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
     bad = classified.where(F.col(docsrc.REASON).isNotNull()).select(docsrc.LINE, docsrc.REASON)
     quarantine = (
-        bad.writeStream.foreachBatch(lambda df, epoch: write_epoch(df, keyed_quarantine(target), epoch))
+        bad.writeStream.foreachBatch(lambda df, epoch: write_epoch(df, quarantine_name(target), epoch))
         .option("checkpointLocation", f"{checkpoint}/quarantine")
         .trigger(**trigger)
         .start()
