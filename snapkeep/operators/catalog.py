@@ -14,8 +14,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from snapkeep.functions.typemap import FALLBACK_TYPE, SOURCE_TYPES, UNSIGNED_WIDENING
+from snapkeep.functions.typemap import FALLBACK_TYPE, SOURCE_TYPES, UNSIGNED_WIDENING, target_of
 
 TABLE = ["table_schema", "table_name"]
 
@@ -164,3 +165,10 @@ def schema_drift(catalog: DataFrame, data: DataFrame, source_table: str) -> Data
         .otherwise(F.lit("extra_in_data"))
         .alias("status"),
     )
+
+
+def target_schema(columns: list[CatalogColumn]) -> T.StructType:
+    """The warehouse schema of one table: each column's target type, in ordinal order, all nullable."""
+    return T.StructType(
+        [T.StructField(c.name, T.DataType.fromDDL(target_of(c.data_type, c.column_type)[0])) for c in sorted(columns, key=lambda c: c.position)]
+    )

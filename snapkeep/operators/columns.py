@@ -139,3 +139,20 @@ def add_default_columns(df: DataFrame, columns: Iterable[DefaultColumn]) -> Data
     for column in columns:
         df = add_default_column(df, column)
     return df
+
+
+def lowercase_schema(schema: T.StructType) -> T.StructType:
+    """The schema with lower-cased top-level names, keeping types, nullability and metadata."""
+    lowered = [f.name.lower() for f in schema.fields]
+    if len(set(lowered)) != len(lowered):
+        raise ValueError(f"field names collide when lower-cased: {[f.name for f in schema.fields]}")
+    return T.StructType([T.StructField(n, f.dataType, f.nullable, f.metadata) for n, f in zip(lowered, schema.fields)])
+
+
+def keyed_schema(schema: T.StructType, keys: Sequence[str]) -> T.StructType:
+    """The schema with every key field non-nullable; an unknown key raises ``ValueError``."""
+    names = schema.fieldNames()
+    unknown = [k for k in keys if k not in names]
+    if unknown:
+        raise ValueError(f"no fields named {unknown} (names match exactly): {names}")
+    return T.StructType([T.StructField(f.name, f.dataType, f.nullable and f.name not in keys, f.metadata) for f in schema.fields])

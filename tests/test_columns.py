@@ -89,3 +89,24 @@ def test_unknown_key(people):
 def test_loosen(people):
     out = set_nullability(require_keys(people, ["ID"]), "ID", True)
     assert out.schema["ID"].nullable is True
+
+
+def test_schema_helpers(people):
+    from snapkeep.operators.columns import keyed_schema, lowercase_schema
+
+    lowered = lowercase_schema(people.schema)
+    assert lowered.fieldNames() == ["id", "name"]
+    keyed = keyed_schema(lowered, ["id"])
+    assert [f.nullable for f in keyed.fields] == [False, True]
+    with pytest.raises(ValueError):
+        keyed_schema(lowered, ["ID"])
+
+
+def test_target_schema_from_catalog(spark, sf001):
+    from snapkeep.operators.catalog import table_columns, target_schema
+
+    schema = target_schema(table_columns(spark.read.parquet(f"{sf001}/src_columns.parquet"), "shop.orders"))
+    assert schema["pointsUnsigned"].dataType == T.LongType()
+    assert schema["orderDate"].dataType == T.LongType()
+    assert schema["flagBits"].dataType == T.BooleanType()
+    assert schema.fieldNames()[0] == "orderId"
