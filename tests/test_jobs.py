@@ -190,3 +190,106 @@ def test_null_key_fails_load_and_keeps_table(spark, data_root, tmp_path):
     with pytest.raises(Exception):
         load_jobs.build_orders(spark, str(staged))
     assert sorted(map(tuple, spark.table("dw.orders").collect()), key=repr) == before
+
+
+def _documents(sf001):
+    import json
+
+    out = []
+    for line in pq.read_table(os.path.join(sf001, "crm_member_docs.parquet")).column("doc").to_pylist():
+        try:
+            doc = json.loads(line)
+        except (ValueError, TypeError):
+            continue
+        if isinstance(doc, dict) and doc.get("_id") is not None:
+            out.append((line, doc))
+    return out
+
+
+def _kind(value):
+    wrappers = {"$oid": "oid", "$numberLong": "long", "$numberDecimal": "decimal", "$date": "date", "$binary": "binary"}
+    if isinstance(value, dict):
+        return wrappers.get(next(iter(value)), "object") if len(value) == 1 else "object"
+    if isinstance(value, list):
+        return "array"
+    if isinstance(value, bool):
+        return "boolean"
+    if isinstance(value, str):
+        return "string"
+    return "number"
+
+
+def test_document_reports_match_python(spark, sf001):
+    import datetime
+
+    docs = _documents(sf001)
+    census = {}
+    for _, doc in docs:
+        for field, value in doc.items():
+            entry = census.setdefault(field, [0, 0, set()])
+            entry[0] += 1
+            if value is not None:
+                entry[1] += 1
+                entry[2].add(_kind(value))
+    got = {r["field"]: [r["documents"], r["non_null"], set(r["kinds"])] for r in scan_jobs.document_field_census(spark, sf001).collect()}
+    assert got == census
+
+    def instant(doc):
+        value = (doc.get("updatedAt") or {}).get("$date")
+        if isinstance(value, dict):
+            return datetime.datetime(1970, 1, 1) + datetime.timedelta(milliseconds=int(value["$numberLong"]))
+        if isinstance(value, str):
+            return datetime.datetime.fromisoformat(value.replace("Z", "+00:00")).replace(tzinfo=None)
+        return None
+
+    groups = {}
+    for line, doc in docs:
+        groups.setdefault(doc["_id"]["$oid"], []).append((line, instant(doc)))
+    expected = {
+        key: (len(items), len({line for line, _ in items}), max((t for _, t in items if t is not None), default=None))
+        for key, items in groups.items()
+        if len(items) > 1
+    }
+    got = {r["_id"]: (r["copies"], r["versions"], r["latest_updated_at"]) for r in scan_jobs.document_duplicate_ids(spark, sf001).collect()}
+    assert got == expected
+
+    ids = sorted((doc["_id"]["$oid"], int(doc["memberNo"]["$numberLong"]) if "memberNo" in doc else None) for _, doc in docs)
+    assert sorted(tuple(r) for r in column_jobs.object_id_to_text(spark, sf001).collect()) == ids
+
+
+def test_member_winners_match_python(spark, sf001):
+    import datetime
+
+    def instant(value):
+        if isinstance(value, dict) and "$date" in value:
+            value = value["$date"]
+            if isinstance(value, dict):
+                return datetime.datetime(1970, 1, 1) + datetime.timedelta(milliseconds=int(value["$numberLong"]))
+            return datetime.datetime.fromisoformat(value.replace("Z", "+00:00")).replace(tzinfo=None)
+        return None
+
+    def text(ts):
+        if ts is None:
+            return None
+        out = ts.strftime("%Y-%m-%d %H:%M:%S")
+        frac = f"{ts.microsecond:06d}".rstrip("0")
+        return out + ("." + frac if frac else "")
+
+    best = {}
+    for line, doc in _documents(sf001):
+        key = (instant(doc.get("updatedAt")) is not None, instant(doc.get("updatedAt")) or datetime.datetime.min, line)
+        oid = doc["_id"]["$oid"]
+        if oid not in best or key > best[oid][0]:
+            best[oid] = (key, doc)
+    got = {r["_id"]: r for r in load_jobs.load_members_snapshot(spark, sf001).collect()}
+    assert set(got) == set(best)
+    for oid, (_, doc) in best.items():
+        row = got[oid]
+        assert row["email"] == doc.get("email") and row["status"] == doc.get("status") and row["name"] == doc.get("name")
+        assert row["memberno"] == int(doc["memberNo"]["$numberLong"])
+        assert row["updatedat"] == text(instant(doc.get("updatedAt")))
+        assert row["createdat"] == text(instant(doc.get("createdAt")))
+        assert row["balance"] == (doc.get("balance") or {}).get("$numberDecimal")
+        level = doc.get("level")
+        assert row["level"] == (None if level is None else str(level))
+        assert (row["etl_version"], row["loaded_at"], row["source"]) == (7, None, "crm-export")
