@@ -1,0 +1 @@
+"""DataFrame operators: catalog queries, normalization, column rules, dedup and profiles."""

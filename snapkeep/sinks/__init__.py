@@ -1,0 +1 @@
+"""Keyed warehouse tables: bucketed Parquet versions published atomically, with upserts."""

@@ -1,0 +1 @@
+"""Structured Streaming upserts into keyed tables."""
