@@ -115,6 +115,7 @@ def merge_extract_batches(
     applied: Iterable[int] = (),
     on_batch: Callable[[int], None] | None = None,
     buckets: int = keyed.DEFAULT_BUCKETS,
+    fold: bool = False,
 ) -> keyed.KeyedTable:
     """Upsert extract batches into the target in ``batch_id`` order, never deleting rows.
 
@@ -123,6 +124,10 @@ def merge_extract_batches(
     greatest remaining columns.  A later batch always overwrites.  Batches in
     ``applied`` are skipped; ``on_batch`` is called after each batch is
     published, to record progress.
+
+    With ``fold`` the pending batches are applied as one upsert in which the
+    highest batch wins per key: the same table, with one rewrite instead of
+    one per batch (the choice for large tables).
     """
     keys = [k.lower() for k in spec_keys(spec, catalog)]
     order = [c.lower() for c in spec.order_columns]
@@ -133,6 +138,17 @@ def merge_extract_batches(
     batch_ids = sorted(r[0] for r in staged.select(BATCH).distinct().collect())
     done = set(applied)
     info = keyed.table_info(spark, spec.target)
+    pending = [b for b in batch_ids if b not in done]
+    if fold and pending:
+        winners = fold_extracts(require_keys(staged.where(F.col(BATCH).isin(*pending)), keys), keys, order)
+        if info is None:
+            info = keyed.publish(spark, winners, spec.target, keys, buckets)
+        else:
+            info = keyed.upsert(spark, winners, spec.target, deduplicate=False)
+        for batch_id in pending:
+            if on_batch is not None:
+                on_batch(batch_id)
+        return info
     for batch_id in batch_ids:
         if batch_id in done:
             continue

@@ -293,3 +293,36 @@ def test_member_winners_match_python(spark, sf001):
         level = doc.get("level")
         assert row["level"] == (None if level is None else str(level))
         assert (row["etl_version"], row["loaded_at"], row["source"]) == (7, None, "crm-export")
+
+
+def test_folded_batches_equal_sequential(spark, data_root):
+    from snapkeep.plans import jobs
+    from snapkeep.sources.folder import SnapshotFolder
+
+    sf001 = os.path.join(data_root, "sf0.001")
+
+    sequential = sorted(map(tuple, load_jobs.merge_order_updates(spark, sf001).collect()), key=repr)
+    f = SnapshotFolder(spark, sf001)
+    spec = f.spec(load_jobs.ORDER_EXTRACTS_SPEC)
+
+    load_jobs.build_orders(spark, sf001)
+    jobs.merge_extract_batches(spark, spec, f.source(spec), f.catalog(), fold=True)
+    assert sorted(map(tuple, spark.table("dw.orders").collect()), key=repr) == sequential
+
+    class Stop(Exception):
+        pass
+
+    applied = []
+
+    def stop_after_four(batch_id):
+        applied.append(batch_id)
+        if len(applied) == 4:
+            raise Stop()
+
+    load_jobs.build_orders(spark, sf001)
+    with pytest.raises(Stop):
+        jobs.merge_extract_batches(spark, spec, f.source(spec), f.catalog(), on_batch=stop_after_four)
+    seen = []
+    jobs.merge_extract_batches(spark, spec, f.source(spec), f.catalog(), applied=applied, on_batch=seen.append, fold=True)
+    assert seen == list(range(5, 13))
+    assert sorted(map(tuple, spark.table("dw.orders").collect()), key=repr) == sequential
