@@ -108,3 +108,18 @@ FROM shop_order_lines
 ORDER_LINES_SQL = "SELECT * FROM shop_order_lines"
 
 ORDERS_SQL = "SELECT * FROM shop_orders"
+
+# shop.orders converted by the catalog, every column but the blob receiptBlob, whose
+# UTF-8 repair DuckDB cannot state; that column is checked against a decoder instead.
+ORDERS_CONVERTED_EXCEPT_BLOB_SQL = """
+SELECT orderId, shopId, customerId, orderStatus,
+       coalesce(CAST(isGift AS INTEGER), 0) AS isGift, coalesce(CAST(priority AS INTEGER), 0) AS priority,
+       coalesce(CAST(totalAmount AS DOUBLE), 0.0) AS totalAmount, coalesce(CAST(discountRate AS DOUBLE), 0.0) AS discountRate,
+       currency, coalesce(date_diff('day', DATE '1970-01-01', orderDate), 0)::BIGINT AS orderDate,
+       createdAt, updatedAt,
+       coalesce(CAST(floor(epoch_ms(pickupTime) / 1000.0) AS BIGINT) * 1000, 0) AS pickupTime,
+       coalesce(year(modelYear), 1970)::INTEGER AS modelYear,
+       CASE WHEN flagBits = '\\x00'::BLOB THEN false WHEN flagBits = '\\x01'::BLOB THEN true END AS flagBits,
+       remark, extJson, pointsUnsigned
+FROM shop_orders
+"""

@@ -326,3 +326,31 @@ def test_folded_batches_equal_sequential(spark, data_root):
     jobs.merge_extract_batches(spark, spec, f.source(spec), f.catalog(), applied=applied, on_batch=seen.append, fold=True)
     assert seen == list(range(5, 13))
     assert sorted(map(tuple, spark.table("dw.orders").collect()), key=repr) == sequential
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_normalize_relational_columns(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    df = column_jobs.normalize_relational(spark, path)
+    columns, expected = compare.rows_of_duck(compare.duck(path), column_jobs.ORDERS_CONVERTED_EXCEPT_BLOB_SQL)
+    assert [c for c in df.columns if c != "receiptBlob"] == columns
+    assert compare.diff(compare.rows_of_spark(df.select(*columns)), expected) is None
+    blobs = pq.read_table(os.path.join(path, "shop_orders.parquet"), columns=["orderId", "receiptBlob"]).to_pylist()
+    text = {r["orderId"]: r["receiptBlob"] for r in df.select("orderId", "receiptBlob").collect()}
+    assert text == {r["orderId"]: ("" if r["receiptBlob"] is None else r["receiptBlob"].decode("utf-8", "replace")) for r in blobs}
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_normalize_event_log(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    got = sorted(map(tuple, column_jobs.normalize_event_log(spark, path).collect()), key=repr)
+    rows = pq.read_table(os.path.join(path, "shop_event_log.parquet")).to_pylist()
+    expected = sorted(
+        (
+            (r["LOG_TIME"].replace(tzinfo=None), r["LEVEL"], r["HOST"], r["MESSAGE"],
+             "" if r["PAYLOAD"] is None else r["PAYLOAD"].decode("utf-8", "replace"), r["ORDER_REF"])
+            for r in rows
+        ),
+        key=repr,
+    )
+    assert got == expected
