@@ -45,7 +45,7 @@ def catalog_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, parts)
 
 
-# Reference SQL (DuckDB dialect) for the catalog jobs.
+# DuckDB SQL for the catalog jobs.
 _TARGET_TYPE = """
   CASE
     WHEN lower(data_type) IN ('varchar','char','text','tinytext','mediumtext','longtext','enum','set') THEN 'string'

@@ -92,7 +92,7 @@ def require_keys(spark: SparkSession, folder: str) -> DataFrame:
     return require_keys_op(SnapshotFolder(spark, folder).table("shop_orders"), ["orderId"])
 
 
-# Reference SQL (DuckDB dialect) for the column jobs.
+# DuckDB SQL for the column jobs.
 EVENT_LOG_LOWER_SQL = """
 SELECT LOG_TIME AS log_time, LEVEL AS level, HOST AS host, MESSAGE AS message, PAYLOAD AS payload, ORDER_REF AS order_ref
 FROM shop_event_log

@@ -105,7 +105,7 @@ def conversion_null_audit(spark: SparkSession, folder: str) -> DataFrame:
     return profile.conversion_null_audit(f.table(ORDERS), table_columns(f.catalog(), ORDERS_SOURCE))
 
 
-# Reference SQL (DuckDB dialect) for the conversion jobs, over the snapshot
+# DuckDB SQL for the conversion jobs, over the snapshot
 # tables registered under their names.
 EPOCH_MILLIS_SQL = """
 SELECT orderId,

@@ -33,7 +33,7 @@ def keyless_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
     return repeated_rows(SnapshotFolder(spark, folder).table("shop_event_log"))
 
 
-# Reference SQL (DuckDB dialect) for the extract checks.
+# DuckDB SQL for the extract checks.
 NULL_KEY_ROWS_SQL = "SELECT * FROM shop_order_updates WHERE orderId IS NULL"
 
 REPEATED_EVENT_ROWS_SQL = "SELECT *, count(*) AS copies FROM shop_event_log GROUP BY ALL HAVING count(*) > 1"

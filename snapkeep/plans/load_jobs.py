@@ -199,7 +199,7 @@ def resume_load_specs(spark: SparkSession, folder: str) -> DataFrame:
     return runner.resume_load_specs(spark, f.specs(), f.catalog(), source_for, lines_for, log_table=RUN_LOG)
 
 
-# Reference SQL (DuckDB dialect) for validating the load specs.
+# DuckDB SQL for validating the load specs.
 RESOLVED_SPECS_SQL = """
 WITH keys AS (
   SELECT table_schema || '.' || table_name AS source_table,

@@ -102,8 +102,8 @@ def document_duplicate_ids(spark: SparkSession, folder: str) -> DataFrame:
     return docsrc.duplicate_ids(SnapshotFolder(spark, folder).table("crm_member_docs"))
 
 
-# Reference SQL (DuckDB dialect) for the read and profile jobs.
-PAID_ORDERS_2024_REFERENCE_SQL = """
+# DuckDB SQL for the read and profile jobs.
+PAID_ORDERS_2024_DUCKDB_SQL = """
 SELECT orderId, shopId, totalAmount, createdAt FROM shop_orders
 WHERE orderStatus = 'PAID'
   AND createdAt >= TIMESTAMPTZ '2024-01-01 00:00:00+00' AND createdAt < TIMESTAMPTZ '2025-01-01 00:00:00+00'

@@ -1,4 +1,4 @@
-"""Comparison of a Spark result with a DuckDB reference query over the same Parquet tables."""
+"""Comparison of a Spark result with a DuckDB query over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -64,4 +64,4 @@ def diff(spark_rows: list[tuple], duck_rows: list[tuple], limit: int = 5) -> str
     ca, cb = Counter(map(repr, a)), Counter(map(repr, b))
     only_a = list((ca - cb).elements())[:limit]
     only_b = list((cb - ca).elements())[:limit]
-    return f"spark {len(a)} rows, reference {len(b)} rows\n only spark: {only_a}\n only reference: {only_b}"
+    return f"spark {len(a)} rows, expected {len(b)} rows\n only spark: {only_a}\n only expected: {only_b}"

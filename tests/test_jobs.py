@@ -10,7 +10,7 @@ import compare
 from snapkeep.plans import catalog_jobs, column_jobs, conversions, extract_jobs, load_jobs, scan_jobs
 from snapkeep.streaming import jobs as stream_jobs
 
-REFERENCE = [
+SQL_CHECKS = [
     (conversions.datetime_to_epoch_millis, conversions.EPOCH_MILLIS_SQL),
     (conversions.decimal_to_double, conversions.AMOUNTS_AS_DOUBLE_SQL),
     (conversions.timestamp_to_text, conversions.JAVA_DATE_TEXT_SQL),
@@ -25,7 +25,7 @@ REFERENCE = [
     (catalog_jobs.catalog_type_census, catalog_jobs.TYPE_CENSUS_SQL),
     (catalog_jobs.catalog_target_ddl, catalog_jobs.TARGET_DDL_SQL),
     (catalog_jobs.catalog_schema_drift, catalog_jobs.SCHEMA_DRIFT_SQL),
-    (scan_jobs.source_query_scan, scan_jobs.PAID_ORDERS_2024_REFERENCE_SQL),
+    (scan_jobs.source_query_scan, scan_jobs.PAID_ORDERS_2024_DUCKDB_SQL),
     (scan_jobs.source_table_scan, scan_jobs.ORDER_LINES_SQL),
     (scan_jobs.range_partitioned_scan, scan_jobs.ORDERS_SQL),
     (scan_jobs.key_range_scan, scan_jobs.ORDER_LINES_SQL),
@@ -53,16 +53,16 @@ def con(sf001):
     return compare.duck(sf001)
 
 
-@pytest.mark.parametrize("job,sql", REFERENCE, ids=[j.__name__ for j, _ in REFERENCE])
-def test_matches_reference_sql(spark, sf001, con, job, sql):
+@pytest.mark.parametrize("job,sql", SQL_CHECKS, ids=[j.__name__ for j, _ in SQL_CHECKS])
+def test_matches_duckdb_sql(spark, sf001, con, job, sql):
     df = job(spark, sf001)
     columns, expected = compare.rows_of_duck(con, sql)
     assert df.columns == columns
     assert compare.diff(compare.rows_of_spark(df), expected) is None
 
 
-@pytest.mark.parametrize("job,sql", REFERENCE, ids=[j.__name__ for j, _ in REFERENCE])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
+@pytest.mark.parametrize("job,sql", SQL_CHECKS, ids=[j.__name__ for j, _ in SQL_CHECKS])
+def test_matches_duckdb_sql_on_odd_rows(spark, odd_dir, job, sql):
     df = job(spark, odd_dir)
     columns, expected = compare.rows_of_duck(compare.duck(odd_dir), sql)
     assert df.columns == columns
