@@ -34,7 +34,7 @@ def source_query_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def range_partitioned_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """shop.orders read in 16 equal-width orderId ranges, one task each."""
+    """shop.orders read in 16 equal-width orderId ranges, each by its own read."""
     return range_scan(SnapshotFolder(spark, folder).source(), "shop.orders", "orderId", SPLITS)
 
 
