@@ -12,7 +12,9 @@ keys, unparsable lines) go to a quarantine table, one partition per
 micro-batch, overwritten on replay so nothing is repeated.
 
 The aggregation state holds one winning row per key seen in the stream; use
-the RocksDB state store provider for large key spaces.
+the RocksDB state store provider for large key spaces.  Each micro-batch
+upsert rewrites the keyed table (Parquet tables are not updated in place), so
+for large tables choose a trigger interval long enough for one rewrite.
 """
 
 from __future__ import annotations
