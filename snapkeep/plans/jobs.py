@@ -8,9 +8,10 @@ Extract merge: incremental extracts carry a batch number; NULL-key rows are
 set aside in a quarantine table, and the batches are upserted in batch order
 (or folded into one upsert where the highest batch wins).
 
-Document load: lines -> documents (bad lines quarantined) -> schema inferred
-from every document -> one document per ``_id`` (latest ``updatedAt``, then
-the greater line text) -> flattened to text -> keyed table on ``_id``.
+Document load: lines parsed once into a staged table -> bad lines
+quarantined -> schema inferred from every document -> one document per
+``_id`` (latest ``updatedAt``, then the greater line text) -> flattened to
+text -> keyed table on ``_id``.
 """
 
 from __future__ import annotations
@@ -197,19 +198,6 @@ def replace_from_extracts(
     return keyed.publish(spark, winners, spec.target, keys, buckets)
 
 
-def latest_documents(lines: DataFrame, column: str = "doc", order_field: str = "updatedAt") -> DataFrame:
-    """One document line per ``_id``: latest ``order_field`` instant, then the greater text."""
-    docs = docsrc.document_lines(lines, column)
-    ranked = docs.select(
-        docsrc.document_id(F.col(docsrc.PARSED)).alias("__id"),
-        F.struct(docsrc.document_instant(F.col(docsrc.PARSED), order_field).alias("t"), F.col(docsrc.LINE).alias("l")).alias("__o"),
-    )
-    winners = ranked.groupBy("__id").agg(F.max("__o").alias("__w"))
-    return winners.select(F.col("__w.l").alias(docsrc.LINE)).select(
-        docsrc.LINE, F.try_parse_json(F.col(docsrc.LINE)).alias(docsrc.PARSED)
-    )
-
-
 def flatten_members(docs: DataFrame, schema: T.StructType, defaults=()) -> DataFrame:
     """Parsed documents flattened to text, names lower-cased, ``_id`` as bare hex, defaults added."""
     flat = lowercase_columns(normalize_documents(docsrc.parse_documents(docs, schema)))
@@ -217,19 +205,48 @@ def flatten_members(docs: DataFrame, schema: T.StructType, defaults=()) -> DataF
     return add_default_columns(flat, defaults)
 
 
+def stage_lines(spark: SparkSession, lines: DataFrame, target: str, column: str = "doc") -> DataFrame:
+    """Classify and parse every export line once, write the result, and read it back.
+
+    The staged table holds each line, its parsed VARIANT value and the reason
+    it is not a document, so the quarantine, schema inference and winner
+    selection read parsed values instead of parsing the text three times; it
+    also cuts the lineage of the load.
+    """
+    name = f"{target}_staged_lines"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name.rpartition('.')[0]}`")
+    docsrc.classify_lines(lines, column).write.mode("overwrite").format("parquet").saveAsTable(name)
+    return spark.table(name)
+
+
+def latest_staged_documents(staged: DataFrame, order_field: str = "updatedAt") -> DataFrame:
+    """One parsed document per ``_id`` from staged lines: latest ``order_field``, then the greater text."""
+    docs = staged.where(F.col(docsrc.REASON).isNull())
+    parsed = F.col(docsrc.PARSED)
+    ranked = docs.select(
+        docsrc.document_id(parsed).alias("__id"),
+        F.struct(docsrc.document_instant(parsed, order_field).alias("t"), F.col(docsrc.LINE).alias("l")).alias("__o"),
+        parsed.alias("__v"),
+    )
+    winners = ranked.groupBy("__id").agg(F.max_by("__v", "__o").alias(docsrc.PARSED))
+    return winners.select(docsrc.PARSED)
+
+
 def load_document_collection(
     spark: SparkSession, spec: LoadSpec, lines: DataFrame, column: str = "doc", buckets: int = keyed.DEFAULT_BUCKETS
 ) -> keyed.KeyedTable:
     """Full refresh of the spec's target from a document export.
 
-    The schema comes from every document, bad lines go to
-    ``<target>_quarantine``, and the new table is published only when complete.
+    The lines are parsed once into a staged table; bad lines go to
+    ``<target>_quarantine``, the schema comes from every document, and the new
+    table is published only when complete.
     """
     keys = [k.lower() for k in (spec.key_columns or ("_id",))]
-    save_quarantine(spark, docsrc.bad_lines(lines, column), spec.target)
-    schema = docsrc.infer_schema(docsrc.document_lines(lines, column))
+    staged = stage_lines(spark, lines, spec.target, column)
+    save_quarantine(spark, staged.where(F.col(docsrc.REASON).isNotNull()).select(docsrc.LINE, docsrc.REASON), spec.target)
+    schema = docsrc.infer_schema(staged.where(F.col(docsrc.REASON).isNull()))
     order = spec.order_columns[0] if spec.order_columns else "updatedAt"
-    winners = latest_documents(lines, column, order)
+    winners = latest_staged_documents(staged, order)
     rows = require_keys(flatten_members(winners, schema, spec.default_columns), keys)
     rest = [c for c in rows.columns if c not in keys]
     return keyed.publish(spark, rows.select(*keys, *rest), spec.target, keys, buckets)
