@@ -151,3 +151,43 @@ FROM ({_MEMBER_LINES})
 """
 
 MEMBER_BAD_LINES_SQL = f"SELECT doc AS line, reason FROM ({_MEMBER_LINES}) WHERE reason IS NOT NULL"
+
+_MEMBER_DOCUMENTS = f"SELECT doc FROM ({_MEMBER_LINES}) WHERE reason IS NULL"
+
+MEMBER_FIELD_CENSUS_SQL = f"""
+WITH fields AS (SELECT unnest(json_keys(doc)) AS field, doc FROM ({_MEMBER_DOCUMENTS})),
+vals AS (SELECT field, json_extract(doc, '$."' || field || '"') AS v FROM fields),
+kinds AS (
+  SELECT field, v,
+         CASE WHEN json_type(v) = 'NULL' THEN NULL
+              WHEN json_type(v) = 'OBJECT' AND len(json_keys(v)) = 1 THEN
+                CASE json_keys(v)[1] WHEN '$oid' THEN 'oid' WHEN '$numberLong' THEN 'long'
+                     WHEN '$numberDecimal' THEN 'decimal' WHEN '$date' THEN 'date' WHEN '$binary' THEN 'binary'
+                     ELSE 'object' END
+              WHEN json_type(v) = 'OBJECT' THEN 'object'
+              WHEN json_type(v) = 'ARRAY' THEN 'array'
+              WHEN json_type(v) = 'VARCHAR' THEN 'string'
+              WHEN json_type(v) = 'BOOLEAN' THEN 'boolean'
+              ELSE 'number' END AS kind
+  FROM vals)
+SELECT field, count(*) AS documents, count(kind) AS non_null,
+       list_sort(list_distinct(coalesce(list(kind) FILTER (WHERE kind IS NOT NULL), []))) AS kinds
+FROM kinds GROUP BY field
+"""
+
+MEMBER_DUPLICATE_IDS_SQL = f"""
+WITH d AS (
+  SELECT coalesce(json_extract_string(doc, '$._id."$oid"'), json_extract_string(doc, '$._id')) AS id, doc,
+         CASE WHEN json_type(json_extract(doc, '$.updatedAt."$date"')) = 'OBJECT'
+              THEN make_timestamp(TRY_CAST(json_extract_string(doc, '$.updatedAt."$date"."$numberLong"') AS BIGINT) * 1000)
+              ELSE TRY_CAST(json_extract_string(doc, '$.updatedAt."$date"') AS TIMESTAMPTZ) END AS updated
+  FROM ({_MEMBER_DOCUMENTS}))
+SELECT id AS _id, count(*) AS copies, count(DISTINCT doc) AS versions, max(updated) AS latest_updated_at
+FROM d GROUP BY id HAVING count(*) > 1
+"""
+
+MEMBER_OBJECT_IDS_SQL = f"""
+SELECT json_extract_string(doc, '$._id."$oid"') AS _id,
+       TRY_CAST(json_extract_string(doc, '$.memberNo."$numberLong"') AS BIGINT) AS memberNo
+FROM ({_MEMBER_DOCUMENTS})
+"""

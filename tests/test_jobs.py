@@ -35,6 +35,9 @@ SQL_CHECKS = [
     (scan_jobs.shop_key_skew, scan_jobs.SHOP_SKEW_SQL),
     (scan_jobs.collection_count, scan_jobs.MEMBER_COUNT_SQL),
     (scan_jobs.document_parse_quarantine, scan_jobs.MEMBER_BAD_LINES_SQL),
+    (scan_jobs.document_field_census, scan_jobs.MEMBER_FIELD_CENSUS_SQL),
+    (scan_jobs.document_duplicate_ids, scan_jobs.MEMBER_DUPLICATE_IDS_SQL),
+    (column_jobs.object_id_to_text, scan_jobs.MEMBER_OBJECT_IDS_SQL),
     (extract_jobs.null_key_quarantine, extract_jobs.NULL_KEY_ROWS_SQL),
     (extract_jobs.keyless_duplicate_rows, extract_jobs.REPEATED_EVENT_ROWS_SQL),
     (extract_jobs.duplicate_key_report, extract_jobs.REPEATED_BATCH_KEYS_SQL),
