@@ -219,3 +219,41 @@ SELECT CAST(spec_id AS BIGINT) AS spec_id, target_table, key_columns, key_source
             ELSE 'ok' END AS status
 FROM resolved
 """
+
+ORDER_LINES_LOADED_SQL = """
+SELECT order_id, line_no, sku, item_name, qty,
+       coalesce(CAST(unit_price AS DOUBLE), 0.0) AS unit_price,
+       coalesce(CAST(line_amount AS DOUBLE), 0.0) AS line_amount,
+       CAST(tax_rate AS DOUBLE) AS tax_rate, created_at, is_deleted,
+       CAST(7 AS BIGINT) AS etl_version, CAST(NULL AS TIMESTAMPTZ) AS loaded_at
+FROM shop_order_lines
+WHERE order_id IS NOT NULL AND line_no IS NOT NULL
+QUALIFY row_number() OVER (
+  PARTITION BY order_id, line_no
+  ORDER BY sku DESC NULLS LAST, item_name DESC NULLS LAST, qty DESC NULLS LAST,
+           coalesce(CAST(unit_price AS DOUBLE), 0.0) DESC, coalesce(CAST(line_amount AS DOUBLE), 0.0) DESC,
+           CAST(tax_rate AS DOUBLE) DESC NULLS LAST, created_at DESC NULLS LAST, is_deleted DESC NULLS LAST) = 1
+"""
+
+ORDER_LINES_COPY_SQL = "SELECT * FROM shop_order_lines"
+
+_MEMBER_IDS = """
+SELECT coalesce(json_extract_string(doc, '$._id."$oid"'), json_extract_string(doc, '$._id')) AS id
+FROM crm_member_docs
+WHERE json_valid(doc) AND regexp_matches(doc, '^\\s*\\{')
+  AND coalesce(json_type(json_extract(doc, '$._id')), 'NULL') <> 'NULL'
+"""
+
+RECONCILIATION_SQL = f"""
+SELECT 'dw.orders' AS target_table, count(*) AS source_rows, count(*) FILTER (WHERE orderId IS NULL) AS null_key_rows,
+       count(DISTINCT orderId) AS distinct_keys, count(DISTINCT orderId) AS target_rows, true AS matched
+FROM shop_orders
+UNION ALL
+SELECT 'dw.order_lines', count(*), count(*) FILTER (WHERE order_id IS NULL OR line_no IS NULL),
+       count(DISTINCT (order_id, line_no)) FILTER (WHERE order_id IS NOT NULL AND line_no IS NOT NULL),
+       count(DISTINCT (order_id, line_no)) FILTER (WHERE order_id IS NOT NULL AND line_no IS NOT NULL), true
+FROM shop_order_lines
+UNION ALL
+SELECT 'dw.members', count(*), count(*) FILTER (WHERE id IS NULL), count(DISTINCT id), count(DISTINCT id), true
+FROM ({_MEMBER_IDS})
+"""

@@ -48,15 +48,20 @@ SQL_CHECKS = [
     (column_jobs.set_nullability, column_jobs.ORDER_LINES_SQL),
     (column_jobs.require_keys, column_jobs.ORDERS_SQL),
     (load_jobs.resolve_load_specs, load_jobs.RESOLVED_SPECS_SQL),
+    (load_jobs.load_order_lines_snapshot, load_jobs.ORDER_LINES_LOADED_SQL),
+    (load_jobs.load_reconciliation, load_jobs.RECONCILIATION_SQL),
 ]
 
+# Creating a keyed table keeps an existing one, so it is compared on its first creation only.
+FIRST_CREATION_CHECKS = [(load_jobs.keyed_table_create, load_jobs.ORDER_LINES_COPY_SQL)]
+
 
 @pytest.fixture(scope="module")
 def con(sf001):
     return compare.duck(sf001)
 
 
-@pytest.mark.parametrize("job,sql", SQL_CHECKS, ids=[j.__name__ for j, _ in SQL_CHECKS])
+@pytest.mark.parametrize("job,sql", SQL_CHECKS + FIRST_CREATION_CHECKS, ids=[j.__name__ for j, _ in SQL_CHECKS + FIRST_CREATION_CHECKS])
 def test_matches_duckdb_sql(spark, sf001, con, job, sql):
     df = job(spark, sf001)
     columns, expected = compare.rows_of_duck(con, sql)
