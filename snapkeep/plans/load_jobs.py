@@ -257,3 +257,25 @@ UNION ALL
 SELECT 'dw.members', count(*), count(*) FILTER (WHERE id IS NULL), count(DISTINCT id), count(DISTINCT id), true
 FROM ({_MEMBER_IDS})
 """
+
+# Status rows of one run over this folder's specs: the validation decides
+# loaded or failed, and a loaded target holds one row per distinct key.
+RUN_STATUS_SQL = f"""
+WITH resolved AS ({RESOLVED_SPECS_SQL}),
+counts AS (
+  SELECT 1 AS spec_id, count(DISTINCT orderId) AS n FROM shop_orders
+  UNION ALL
+  SELECT 2, count(DISTINCT k) FROM (SELECT orderId AS k FROM shop_orders
+                                    UNION ALL SELECT orderId FROM shop_order_updates WHERE orderId IS NOT NULL)
+  UNION ALL
+  SELECT 3, count(DISTINCT (order_id, line_no)) FROM shop_order_lines
+  UNION ALL
+  SELECT 5, count(DISTINCT id) FROM ({_MEMBER_IDS})
+  UNION ALL
+  SELECT 9, count(DISTINCT orderId) FROM shop_orders)
+SELECT r.spec_id, r.target_table, s.load_mode,
+       CASE WHEN r.status = 'ok' THEN 'loaded' ELSE 'failed' END AS status,
+       CASE WHEN r.status = 'ok' THEN NULL ELSE r.status END AS reason,
+       CASE WHEN r.status = 'ok' THEN c.n END AS rows_written
+FROM resolved r JOIN load_specs s ON s.spec_id = r.spec_id LEFT JOIN counts c ON c.spec_id = r.spec_id
+"""

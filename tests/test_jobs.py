@@ -52,8 +52,12 @@ SQL_CHECKS = [
     (load_jobs.load_reconciliation, load_jobs.RECONCILIATION_SQL),
 ]
 
-# Creating a keyed table keeps an existing one, so it is compared on its first creation only.
-FIRST_CREATION_CHECKS = [(load_jobs.keyed_table_create, load_jobs.ORDER_LINES_COPY_SQL)]
+# Compared at one scale only: creating a keyed table keeps an existing one, and a
+# full run of the load specs is long.
+FIRST_CREATION_CHECKS = [
+    (load_jobs.keyed_table_create, load_jobs.ORDER_LINES_COPY_SQL),
+    (load_jobs.run_load_specs, load_jobs.RUN_STATUS_SQL),
+]
 
 
 @pytest.fixture(scope="module")
