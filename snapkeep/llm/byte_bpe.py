@@ -21,7 +21,7 @@ from __future__ import annotations
 import base64
 import os
 from bisect import bisect_right
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
@@ -35,7 +35,7 @@ from snapkeep.llm.texts import table, text_pieces
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 #: Slices remembered per Python worker; beyond them the memory is emptied and filled anew.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 MERGED_TOGETHER = 20_000
 NEVER = 1 << 40
 
@@ -178,6 +178,7 @@ class Vocabulary:
         }
         self.pairs = np.array(sorted(made), np.int64)
         self.pair_ranks = np.array([made[p] for p in self.pairs.tolist()], np.int64)
+        del made
         self.forget()
 
     def forget(self) -> None:
@@ -285,21 +286,37 @@ def read_vocabulary(path: str) -> bytes:
         return file.read()
 
 
-def _encoder(lines, classes) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = _vocabulary(lines.value)
-        for part, data, offsets in text_pieces(batches, 1):
-            starts = token_slices(data, offsets, classes.value) if len(data) else np.zeros(0, np.int64)
-            raw = data.tobytes()
-            cuts = starts.tolist()
-            ids, _ = vocabulary.encode([raw[a:b] for a, b in zip(cuts, [*cuts[1:], len(raw)], strict=True)])
-            begins = np.cumsum(vocabulary.sizes[ids]) - vocabulary.sizes[ids]
-            rows = np.searchsorted(begins, offsets).astype(np.int32)
-            begins -= np.repeat(offsets[:-1], np.diff(rows))
-            lists = [pa.ListArray.from_arrays(rows, pa.array(x.astype(np.int32))) for x in (ids, begins)]
-            yield pa.RecordBatch.from_arrays([part.column(0), *lists], ["doc_id", "token_ids", "token_starts"])
+def _encoded(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, classes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Batches of doc_id, token_ids and token_starts for batches of an id and a text."""
+    for part, data, offsets in text_pieces(batches, 1):
+        raw = data.tobytes()
+        cuts = token_slices(data, offsets, classes).tolist() if raw else []
+        ids, _ = vocabulary.encode([raw[a:b] for a, b in zip(cuts, [*cuts[1:], len(raw)], strict=False)])
+        begins = np.cumsum(vocabulary.sizes[ids]) - vocabulary.sizes[ids]
+        rows = np.searchsorted(begins, offsets).astype(np.int32)
+        begins -= np.repeat(offsets[:-1], np.diff(rows))
+        lists = [pa.ListArray.from_arrays(rows, pa.array(x.astype(np.int32))) for x in (ids, begins)]
+        yield pa.RecordBatch.from_arrays([part.column(0), *lists], ["doc_id", "token_ids", "token_starts"])
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+    """The same batches with the column decoded: each token's bytes written at the offset it came from."""
+    for batch in batches:
+        texts = []
+        for ids, starts in zip(batch.column("token_ids"), batch.column("token_starts"), strict=True):
+            if not ids.is_valid:
+                texts.append(None)
+                continue
+            tokens, begins = ids.values.to_numpy(), starts.values.to_numpy()
+            content, sizes = gathered(vocabulary.bytes, vocabulary.starts[tokens], vocabulary.sizes[tokens])
+            text = np.zeros(int(begins[-1] + sizes[-1]) if len(tokens) else 0, np.uint8)
+            text[np.arange(len(content)) + np.repeat(begins - np.cumsum(sizes) + sizes, sizes)] = content
+            texts.append(text.tobytes())
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "decoded"])
 
-    return encode
+
+def _schema(docs: DataFrame, id_column: str) -> str:
+    return f"doc_id {docs.schema[id_column].dataType.simpleString()}, token_ids array<int>, token_starts array<int>"
 
 
 def encode(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -311,28 +328,23 @@ def encode(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", text_col
     """
     context = docs.sparkSession.sparkContext
     lines, classes = context.broadcast(read_vocabulary(vocabulary)), context.broadcast(code_point_classes())
-    kind = docs.schema[id_column].dataType.simpleString()
-    schema = f"doc_id {kind}, token_ids array<int>, token_starts array<int>"
-    return docs.select(id_column, text_column).mapInArrow(_encoder(lines, classes), schema)
+    run = lambda batches: _encoded(batches, _vocabulary(lines.value), classes.value)
+    return docs.select(id_column, text_column).mapInArrow(run, _schema(docs, id_column))
 
 
 def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
-    """``encoded`` with the column ``decoded``: the tokens' bytes, each written at the offset it came from."""
+    """The columns of ``encode`` and ``decoded`` binary, the UTF-8 bytes that the tokens stand for."""
     lines = encoded.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
+    run = lambda batches: _decoded(batches, _vocabulary(lines.value))
+    return encoded.select("doc_id", "token_ids", "token_starts").mapInArrow(run, _schema(encoded, "doc_id") + ", decoded binary")
 
-    @F.arrow_udf("binary")
-    def joined(ids: pa.Array, starts: pa.Array) -> pa.Array:
-        own = _vocabulary(lines.value)
-        out = []
-        for i in range(len(ids)):
-            tokens, begins = ids[i].values.to_numpy(), starts[i].values.to_numpy()
-            content, sizes = gathered(own.bytes, own.starts[tokens], own.sizes[tokens])
-            text = np.zeros(int(begins[-1] + sizes[-1]) if len(tokens) else 0, np.uint8)
-            text[np.arange(len(content)) + np.repeat(begins - np.cumsum(sizes) + sizes, sizes)] = content
-            out.append(text.tobytes())
-        return pa.array(out, pa.binary())
 
-    return encoded.withColumn("decoded", joined("token_ids", "token_starts"))
+def encode_and_decode(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``decode(encode(docs))`` in one pass, for checking that texts survive: tokens don't leave the Python worker in between."""
+    context = docs.sparkSession.sparkContext
+    lines, classes = context.broadcast(read_vocabulary(vocabulary)), context.broadcast(code_point_classes())
+    run = lambda batches: _decoded(_encoded(batches, own := _vocabulary(lines.value), classes.value), own)
+    return docs.select(id_column, text_column).mapInArrow(run, _schema(docs, id_column) + ", decoded binary")
 
 
 def default_vocabulary() -> str:
@@ -341,8 +353,7 @@ def default_vocabulary() -> str:
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Per document its token count and the digests of its ids and of the text they decode to."""
-    path = default_vocabulary()
-    tokens = decode(encode(table(spark, folder, "documents"), path), path)
+    tokens = encode_and_decode(table(spark, folder, "documents"), default_vocabulary())
     return tokens.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),

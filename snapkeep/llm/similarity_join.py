@@ -16,7 +16,8 @@ What remains is verified against the texts, once per pair.
 Groups of thousands of near copies would make millions of pairs, of which the
 components need few.  So equal sets are merged first.  Then each set is compared
 with one of a few chosen members per shared shingle, the most alike by the
-partitions, and linked sets are merged.  Last, all candidate pairs *between*
+partitions, and linked sets are merged; while many pairs remain between groups,
+this is repeated with other members.  Last, all candidate pairs *between*
 different groups are checked, so that no link is lost.
 """
 
@@ -36,26 +37,33 @@ from snapkeep.llm.texts import saved, shingle_sets, table, text_pieces
 COUNTERS = 1 << 18
 #: Choices of the members that others are compared with first.
 CHOICES = 4
+#: Words of 64 partitions whose parities are compared while pairs are formed; larger sets need the finer ones after that.
+COARSE = 8
+#: How often sets outside a shingle's largest group may meet one of its members, while all pairs between groups
+#: outnumber the prefixes. Only then are all of those pairs checked, so this affects the work, not the result.
+TURNS = 1
 #: Up to this many document ids are sent to all tasks to pick texts; more are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document: number of shingles, a 128-bit digest of the set, and the parity of each hash partition."""
+    """Per document: number of shingles, a 128-bit digest of the set, and the parities of its hash partitions, fine and coarse."""
     for part, data, offsets in text_pieces(batches, 1):
-        sizes, digests, parities = [], [], []
+        sizes, digests, parities, coarse = [], [], [], []
         for shingles in shingle_sets(data, offsets):
             sizes.append(len(shingles))
             digests.append(np.array([shingles.sum(), (shingles * (shingles | np.uint64(1))).sum()], np.uint64).tobytes())
-            bits = _partitions(len(shingles))
-            odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
-            parities.append(np.packbits(odd.astype(np.uint8)).tobytes())
+            parities.append(_parities(shingles, max(64, 1 << (2 * len(shingles)).bit_length())).tobytes())
+            coarse.append(_parities(shingles, 64 * COARSE).view(np.int64))
         columns = [part.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(parities, pa.binary())]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest", "parities"])
+        columns.append(pa.array(coarse, pa.list_(pa.int64())))
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest", "parities", "coarse"])
 
 
-def _partitions(size: int) -> int:
-    return max(64, 1 << (2 * size - 1).bit_length()) if size else 64
+def _parities(shingles: np.ndarray, partitions: int) -> np.ndarray:
+    """One bit per hash partition: whether it holds an odd number of shingles."""
+    counts = np.bincount((shingles & np.uint64(partitions - 1)).astype(np.int64), minlength=partitions)
+    return np.packbits((counts & 1).astype(np.uint8))
 
 
 def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,7 +137,7 @@ class _Join:
         self.docs = docs
         kind = docs.schema["doc_id"].dataType.simpleString()
         self.pair = f"a {kind}, b {kind}"
-        sets = docs.mapInArrow(_sets, f"doc_id {kind}, n_shingles long, digest binary, parities binary")
+        sets = docs.mapInArrow(_sets, f"doc_id {kind}, n_shingles long, digest binary, parities binary, coarse array<long>")
         self.sets = saved(sets)
         same = self.sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first"))
         #: Every document with the first one that has the same set; null for an empty set.
@@ -175,31 +183,48 @@ class _Join:
         chosen = self.prefixes.groupBy("token").agg(F.min(F.struct(choice.alias("c"), "doc_id", "size", "place")).alias("one"))
         chosen = chosen.select("token", *(F.col(f"one.{x}").alias(f"{x}_b") for x in ("doc_id", "size", "place")))
         pairs = self.prefixes.join(chosen, "token").where(_may_link).select(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b"))
-        nearest = self.possible(pairs.distinct()).groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b"))
-        return nearest.select("a", "b")
+        return self.nearest(pairs.distinct())
 
-    def pairs_between(self, groups: DataFrame) -> DataFrame:
-        """All candidate pairs of sets in different groups."""
-        own = self.prefixes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    def nearest(self, pairs: DataFrame) -> DataFrame:
+        """For each set ``a`` the ``b`` most like it, of the pairs that may be linked."""
+        return self.possible(pairs).groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b"))
+
+    def divided(self, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The prefixes with their sets' groups, and the shingles that several groups have, each with its largest group."""
+        own = self.prefixes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").join(self.sets.select("doc_id", "coarse"), "doc_id")
         own = saved(own.withColumn("component", F.coalesce("component", "doc_id")))
-        largest = (
-            own.groupBy("token", "component").count()
-            .groupBy("token").agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("groups"))
-            .where("groups > 1")
-        )
-        # Pairs inside a token's largest group are never formed: one side is always from the others.
-        others = own.join(largest, "token").where("component <> largest")
-        others = others.select("token", *(F.col(x).alias(f"{x}_b") for x in ("doc_id", "size", "place", "component")))
-        pairs = own.join(others, "token").where(_may_link).where("component <> component_b")
+        sizes = own.groupBy("token", "component").count()
+        largest = F.max_by("component", F.struct("count", "component")).alias("largest")
+        shared = sizes.groupBy("token").agg(largest, F.sum("count").alias("rows"), F.max("count").alias("most"))
+        return own, saved(shared.where("rows > most"))
+
+    def pairs_between(self, own: DataFrame, shared: DataFrame, every: bool) -> DataFrame:
+        """Candidate pairs of sets in different groups: all of them, or per shingle only those with one set of its largest group.
+
+        Pairs inside a shingle's largest group are never formed: one side is always from the others.
+        """
+        marked = own.join(shared, "token")
+        others = marked.where("component <> largest").select("token", *(F.col(x).alias(f"{x}_b") for x in _SET))
+        if not every:
+            one = F.min(F.struct(F.xxhash64("doc_id", "token").alias("c"), *_SET)).alias("one")
+            own = marked.where("component = largest").groupBy("token").agg(one).select("token", "one.*")
+        pairs = own.join(others, "token").where(_may_link).where("component <> component_b").where(_coarse_filter)
+        if not every:
+            return pairs.select(F.col("doc_id_b").alias("a"), F.col("doc_id").alias("b")).distinct()
         return pairs.select(F.least("doc_id", "doc_id_b").alias("a"), F.greatest("doc_id", "doc_id_b").alias("b")).distinct()
 
 
+_SET = ("doc_id", "size", "place", "component", "coarse")
+
 #: The length and positional filters. A linked pair passes at the first shingle that the two share.
 _may_link = """
     doc_id <> doc_id_b and 4 * least(size, size_b) >= 3 * greatest(size, size_b)
     and 7 * least(size - place, size_b - place_b) >= 3 * (size + size_b)
 """
 
+#: The suffix filter on the coarse partitions.
+_coarse_filter = f"7 * ({' + '.join(f'bit_count(coarse[{i}] ^ coarse_b[{i}])' for i in range(COARSE))}) <= size + size_b"
+
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per row of ``docs``: doc_id, n_shingles, component_id (smallest id reachable by links, itself included).
@@ -210,11 +235,18 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     with nothing.  Ids must be distinct; an empty table gives no rows.
     """
     join = _Join(docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")))
-    near = saved(join.verified(join.chosen_pairs()))
-    groups = components(near)
-    rest = saved(join.verified(join.possible(join.pairs_between(groups))))
-    if not rest.isEmpty():
-        groups = components(rest.union(groups.select("node", "component")))
+    links = saved(join.verified(join.chosen_pairs()))
+    groups = components(links)
+    for turn in range(TURNS, -1, -1):
+        own, shared = join.divided(groups)
+        ahead = shared.agg(F.sum(F.expr("rows * (rows - most)"))).first()[0] or 0
+        every = not turn or ahead <= own.count()
+        pairs = join.pairs_between(own, shared, every)
+        links = saved(join.verified(join.possible(pairs) if every else join.nearest(pairs)))
+        if not links.isEmpty():
+            groups = components(links.union(groups.select("node", "component")))
+        if every:
+            break
     members = join.members.join(groups.withColumnRenamed("node", "first"), "first", "left")
     return members.select("doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id"))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -44,9 +45,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """``df`` written once to the shared checkpoint folder, so that later steps neither recompute nor lose it."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    """``df`` written once as Parquet under the shared folder, so that later steps neither recompute nor lose it.
+
+    The files stay for as long as results may read them; the folder's owner clears it.
+    """
+    path = f"{shared_folder(df.sparkSession)}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def text_pieces(
