@@ -38,7 +38,7 @@ COUNTERS = 1 << 18
 #: Choices of the members that others are compared with first.
 CHOICES = 4
 #: Words of 64 partitions whose parities are compared while pairs are formed; larger sets need the finer ones after that.
-COARSE = 8
+COARSE = 16
 #: How often sets outside a shingle's largest group may meet one of its members, while all pairs between groups
 #: outnumber the prefixes. Only then are all of those pairs checked, so this affects the work, not the result.
 TURNS = 1
@@ -191,7 +191,7 @@ class _Join:
 
     def divided(self, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The prefixes with their sets' groups, and the shingles that several groups have, each with its largest group."""
-        own = self.prefixes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").join(self.sets.select("doc_id", "coarse"), "doc_id")
+        own = self.prefixes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         own = saved(own.withColumn("component", F.coalesce("component", "doc_id")))
         sizes = own.groupBy("token", "component").count()
         largest = F.max_by("component", F.struct("count", "component")).alias("largest")
@@ -203,12 +203,13 @@ class _Join:
 
         Pairs inside a shingle's largest group are never formed: one side is always from the others.
         """
-        marked = own.join(shared, "token")
+        marked = own.join(shared, "token").join(self.sets.select("doc_id", "coarse"), "doc_id")
         others = marked.where("component <> largest").select("token", *(F.col(x).alias(f"{x}_b") for x in _SET))
+        partners = marked
         if not every:
             one = F.min(F.struct(F.xxhash64("doc_id", "token").alias("c"), *_SET)).alias("one")
-            own = marked.where("component = largest").groupBy("token").agg(one).select("token", "one.*")
-        pairs = own.join(others, "token").where(_may_link).where("component <> component_b").where(_coarse_filter)
+            partners = marked.where("component = largest").groupBy("token").agg(one).select("token", "one.*")
+        pairs = partners.join(others, "token").where(_may_link).where("component <> component_b").where(_coarse_filter)
         if not every:
             return pairs.select(F.col("doc_id_b").alias("a"), F.col("doc_id").alias("b")).distinct()
         return pairs.select(F.least("doc_id", "doc_id_b").alias("a"), F.greatest("doc_id", "doc_id_b").alias("b")).distinct()
