@@ -29,7 +29,8 @@ def components(links: DataFrame) -> DataFrame:
     """Per node of ``links`` (columns a and b, of one type): node, component (its smallest reachable node).
 
     Direction, repeated links and links from a node to itself don't matter.
-    Nodes without a link to another node are left out; no links give no rows.
+    The smallest nodes themselves, and nodes without a link to another, have no
+    row; no links give no rows.
     """
     links = saved(_linked(links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("near"))))
     state = None

@@ -58,17 +58,22 @@ def benchmark_overlaps(
     """
     bench = items.select("item_id", _words("text").alias("item")).where("item[0] <> ''").distinct()
     seeds = _seeds(bench, "item", "item_id").select("item_id", "item", F.col("at").alias("item_at"), "seed")
-    if seeds.count() <= broadcast_seeds:
-        seeds = F.broadcast(seeds)
     texts = docs.select("doc_id", _words("text").alias("words"))
-    begin = F.col("at") - F.col("item_at")
-    hits = _seeds(texts, "words", "doc_id").join(seeds, "seed").select(
+    windows = _seeds(texts, "words", "doc_id")
+    position = (F.col("at") - F.col("item_at")).alias("position")
+    if seeds.count() <= broadcast_seeds:
+        hits = windows.join(F.broadcast(seeds), "seed").select("doc_id", "item_id", "item", "words", position)
+    else:
+        # Windows are shuffled without the texts, which only the documents with hits then bring along.
+        found = windows.drop("words").join(seeds.drop("item"), "seed").select("doc_id", "item_id", position).distinct()
+        hits = found.join(texts, "doc_id").join(bench, "item_id")
+    hits = hits.select(
         "doc_id",
         "item_id",
         "item",
-        begin.alias("position"),
-        # Only the passage under the item leaves the scan, with nothing before the document's first word.
-        F.slice("words", F.greatest(begin, F.lit(0)) + 1, F.size("item")).alias("passage"),
+        "position",
+        # Only the passage under the item goes on, with nothing before the document's first word.
+        F.slice("words", F.greatest("position", F.lit(0)) + 1, F.size("item")).alias("passage"),
     )
     # Each alignment is verified once. As this comes before the word comparison, whose lambdas are not compiled,
     # windows, hashes and join stay one compiled stage in which no document is copied per window.

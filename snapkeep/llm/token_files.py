@@ -12,10 +12,12 @@ The index, one row per document, is an ordinary table: file, offset, length.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,58 +27,64 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from snapkeep.llm.byte_bpe import gathered
-from snapkeep.llm.texts import saved, shared_folder, table
+from snapkeep.llm.texts import saved, shared_folder, table, text_pieces
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 SEQUENCE = 2048
 BATCH = 256
-REMEMBERED = 300_000
-#: Python's split() takes these for white space, the tokenizer doesn't.
-_ODD_SPACES = ("\x1c", "\x1d", "\x1e", "\x1f")
+REMEMBERED = 1_000_000
+#: White space as the tokenizer sees it: Python's, less four separators that it takes for symbols.
+_SPACES = re.compile(r"[^\S\x1c-\x1f]+")
+_ODD = re.compile(r"[\x1c-\x1f]")
+_END = ""  # stands for the end id among the words
 
 
 class Words:
     """Encodes texts word by word, remembering words. The tokenizer drops white space and never joins words across it."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, end_id: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the cores belong to Spark's tasks
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.dtype = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
+        self.dtype = np.uint16 if max(self.tokenizer.get_vocab_size(), end_id) < 1 << 16 else np.uint32
+        self.end_id = end_id
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids, self.ends = np.zeros(0, self.dtype), np.zeros(1, np.int64)
+        self.known: dict[str, int] = {_END: 0}
+        self.ids, self.ends = np.array([self.end_id], self.dtype), np.array([0, 1])
 
     def _learn(self, words: list[str]) -> None:
-        text = " ".join(words)
-        found = self.tokenizer.encode(text, add_special_tokens=False)
+        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
         starts = np.cumsum([0] + [len(w) + 1 for w in words])
         # Each id belongs to the word in which its characters are.
-        at = np.fromiter((a for a, _ in found.offsets), np.int64, len(found.offsets))
+        at = np.fromiter((a for a, _ in found.offsets), np.int64, len(found.ids))
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
         self.ends = np.concatenate((self.ends, len(self.ids) + np.searchsorted(at, starts[1:])))
         self.ids = np.concatenate((self.ids, np.array(found.ids, self.dtype)))
 
-    def encode(self, text: str) -> np.ndarray:
-        if any(c in text for c in _ODD_SPACES):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype)
-        words = text.split()
-        new = list(set(words).difference(self.known))
-        if len(self.known) + len(new) > REMEMBERED:
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each followed by the end id, and the count of ids per text."""
+        words, counts = [], []
+        for text in texts:
+            words += text.split() if text.isprintable() or not _ODD.search(text) else filter(None, _SPACES.split(text))
+            words.append(_END)
+            counts.append(len(words))
+        if len(self.known) > REMEMBERED:
             self.forget()
-            new = list(set(words))
-        if new:
-            self._learn(new)
-        at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-        return gathered(self.ids, self.ends[at], self.ends[at + 1] - self.ends[at])[0]
+        at = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
+        new = np.flatnonzero(at < 0)
+        if len(new):
+            self._learn(list({words[i] for i in new}))
+            at[new] = [self.known[words[i]] for i in new]
+        ids, sizes = gathered(self.ids, self.ends[at], self.ends[at + 1] - self.ends[at])
+        return ids, np.diff(np.cumsum(sizes)[np.array(counts) - 1], prepend=0)
 
 
 @lru_cache(1)
-def _words(definition: str) -> Words:
-    return Words(definition)
+def _words(definition: str, end_id: int) -> Words:
+    return Words(definition, end_id)
 
 
 def _opened(uri: str) -> tuple[fs.FileSystem, str]:
@@ -149,16 +157,13 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     _opened(folder)[0].create_dir(_opened(folder)[1], recursive=True)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, out, rows = _words(definition.value), None, []
-        for batch in batches:
+        words, out, rows = _words(definition.value, end_id), None, []
+        for part, data, offsets in text_pieces(batches, 1):
             out = out or _File(f"{folder}/{uuid.uuid4().hex}.arrow", words.dtype)
-            starts, sizes = [], []
-            for text in batch.column(1):
-                ids = np.append(words.encode(text.as_py() or ""), words.dtype(end_id))
-                starts.append(out.length)
-                sizes.append(len(ids))
-                out.append(ids)
-            columns = [batch.column(0), pa.array([out.uri] * len(starts)), pa.array(starts, pa.int64()), pa.array(sizes, pa.int64())]
+            ids, sizes = words.encode([data[a:b].tobytes().decode() for a, b in zip(offsets[:-1], offsets[1:], strict=True)])
+            starts = out.length + np.cumsum(sizes) - sizes
+            out.append(ids)
+            columns = [part.column(0), pa.array([out.uri] * len(sizes)), pa.array(starts, pa.int64()), pa.array(sizes, pa.int64())]
             rows.append(pa.RecordBatch.from_arrays(columns, ["doc_id", "file", "start_in_file", "n_tokens"]))
         if out:
             out.close()
