@@ -54,14 +54,13 @@ def quarantine_name(target: str) -> str:
 
 def save_quarantine(spark: SparkSession, rows: DataFrame, target: str) -> str:
     name = quarantine_name(target)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name.rpartition('.')[0]}`")
-    rows.write.mode("overwrite").format("parquet").saveAsTable(name)
+    keyed.publish_rows(spark, rows, name)
     return name
 
 
 def relational_rows(spec: LoadSpec, source, catalog: DataFrame, split: bool = True) -> DataFrame:
     """Source rows converted by catalog type, with defaults and lower-cased names."""
-    if split and spec.partition_column and spec.num_partitions:
+    if split and source.needs_split and spec.partition_column and spec.num_partitions:
         df = range_scan(source, spec.source_table, spec.partition_column, int(spec.num_partitions))
     else:
         df = source.read(spec.source_table)
@@ -91,23 +90,6 @@ def extract_rows(spec: LoadSpec, source, catalog: DataFrame) -> DataFrame:
     return relational_rows(spec, source, catalog, split=False)
 
 
-def staging_name(target: str) -> str:
-    return f"{target}_staged_batches"
-
-
-def stage_batches(spark: SparkSession, rows: DataFrame, target: str) -> DataFrame:
-    """Write converted extract rows once, partitioned by batch, and read them back.
-
-    Each batch is then read from its own partition instead of converting the
-    whole extract again, and the written table cuts the lineage of the
-    per-batch upserts.
-    """
-    name = staging_name(target)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name.rpartition('.')[0]}`")
-    rows.write.mode("overwrite").format("parquet").partitionBy(BATCH).saveAsTable(name)
-    return spark.table(name)
-
-
 def merge_extract_batches(
     spark: SparkSession,
     spec: LoadSpec,
@@ -116,7 +98,7 @@ def merge_extract_batches(
     applied: Iterable[int] = (),
     on_batch: Callable[[int], None] | None = None,
     buckets: int = keyed.DEFAULT_BUCKETS,
-    fold: bool = False,
+    fold: bool = True,
 ) -> keyed.KeyedTable:
     """Upsert extract batches into the target in ``batch_id`` order, never deleting rows.
 
@@ -127,46 +109,42 @@ def merge_extract_batches(
     published, to record progress.
 
     With ``fold`` the pending batches are applied as one upsert in which the
-    highest batch wins per key: the same table, with one rewrite instead of
-    one per batch (the choice for large tables).
+    highest batch wins per key; without it, one after another: the same table,
+    with one rewrite per batch.
     """
     keys = [k.lower() for k in spec_keys(spec, catalog)]
     order = [c.lower() for c in spec.order_columns]
     rows = extract_rows(spec, source, catalog)
     good, bad = split_null_keys(rows, keys)
     save_quarantine(spark, bad, spec.target)
-    staged = stage_batches(spark, good, spec.target)
-    batch_ids = sorted(r[0] for r in staged.select(BATCH).distinct().collect())
-    done = set(applied)
-    info = keyed.table_info(spark, spec.target)
-    pending = [b for b in batch_ids if b not in done]
-    if fold and pending:
-        winners = fold_extracts(require_keys(staged.where(F.col(BATCH).isin(*pending)), keys), keys, order)
-        if info is None:
-            info = keyed.publish(spark, winners, spec.target, keys, buckets)
-        else:
-            info = keyed.upsert(spark, winners, spec.target, deduplicate=False)
+    # Each batch is read from its own partition instead of converting the whole extract again.
+    with keyed.staged_rows(spark, good, spec.target, BATCH) as staged:
+        done = set(applied)
+        pending = sorted(r[0] for r in staged.select(BATCH).distinct().collect() if r[0] not in done)
+        info = keyed.table_info(spark, spec.target)
+        if fold and pending:
+            winners = fold_extracts(require_keys(staged.where(F.col(BATCH).isin(*pending)), keys), keys, order)
+            if info is None:
+                keyed.publish(spark, winners, spec.target, keys, buckets)
+            else:
+                keyed.upsert(spark, winners, spec.target, deduplicate=False)
         for batch_id in pending:
+            if not fold:
+                rows_of_batch = staged.where(F.col(BATCH) == F.lit(batch_id)).drop(*EXTRACT_COLUMNS)
+                if info is None:
+                    info = keyed.publish(spark, keyed.prepare_keyed(rows_of_batch, keys, order), spec.target, keys, buckets)
+                else:
+                    info = keyed.upsert(spark, rows_of_batch, spec.target, order)
             if on_batch is not None:
                 on_batch(batch_id)
-        return info
-    for batch_id in batch_ids:
-        if batch_id in done:
-            continue
-        rows_of_batch = staged.where(F.col(BATCH) == F.lit(batch_id)).drop(*EXTRACT_COLUMNS)
-        if info is None:
-            info = keyed.publish(spark, keyed.prepare_keyed(rows_of_batch, keys, order), spec.target, keys, buckets)
-        else:
-            info = keyed.upsert(spark, rows_of_batch, spec.target, order)
-        if on_batch is not None:
-            on_batch(batch_id)
-    return info if info is not None else keyed.table_info(spark, spec.target)
+    return keyed.table_info(spark, spec.target)
 
 
 def fold_extracts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key over all batches: the highest batch wins, then ``order``, then the rest."""
-    winners = latest_per_key(rows, keys, [BATCH, *order])
-    return winners.drop(*[c for c in EXTRACT_COLUMNS if c in winners.columns])
+    # When a row was extracted says nothing about which version is newer, so it may not break ties.
+    rows = rows.drop(*[c for c in EXTRACT_COLUMNS if c != BATCH])
+    return latest_per_key(rows, keys, [BATCH, *order]).drop(BATCH)
 
 
 def merge_extracts_once(
@@ -205,20 +183,6 @@ def flatten_members(docs: DataFrame, schema: T.StructType, defaults=()) -> DataF
     return add_default_columns(flat, defaults)
 
 
-def stage_lines(spark: SparkSession, lines: DataFrame, target: str, column: str = "doc") -> DataFrame:
-    """Classify and parse every export line once, write the result, and read it back.
-
-    The staged table holds each line, its parsed VARIANT value and the reason
-    it is not a document, so the quarantine, schema inference and winner
-    selection read parsed values instead of parsing the text three times; it
-    also cuts the lineage of the load.
-    """
-    name = f"{target}_staged_lines"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name.rpartition('.')[0]}`")
-    docsrc.classify_lines(lines, column).write.mode("overwrite").format("parquet").saveAsTable(name)
-    return spark.table(name)
-
-
 def latest_staged_documents(staged: DataFrame, order_field: str = "updatedAt") -> DataFrame:
     """One parsed document per ``_id`` from staged lines: latest ``order_field``, then the greater text."""
     docs = staged.where(F.col(docsrc.REASON).isNull())
@@ -242,11 +206,12 @@ def load_document_collection(
     table is published only when complete.
     """
     keys = [k.lower() for k in (spec.key_columns or ("_id",))]
-    staged = stage_lines(spark, lines, spec.target, column)
-    save_quarantine(spark, staged.where(F.col(docsrc.REASON).isNotNull()).select(docsrc.LINE, docsrc.REASON), spec.target)
-    schema = docsrc.infer_schema(staged.where(F.col(docsrc.REASON).isNull()))
-    order = spec.order_columns[0] if spec.order_columns else "updatedAt"
-    winners = latest_staged_documents(staged, order)
-    rows = require_keys(flatten_members(winners, schema, spec.default_columns), keys)
-    rest = [c for c in rows.columns if c not in keys]
-    return keyed.publish(spark, rows.select(*keys, *rest), spec.target, keys, buckets)
+    # The staged lines hold their parsed values, so quarantine, schema and winners don't parse the text again.
+    with keyed.staged_rows(spark, docsrc.classify_lines(lines, column), spec.target) as staged:
+        save_quarantine(spark, staged.where(F.col(docsrc.REASON).isNotNull()).select(docsrc.LINE, docsrc.REASON), spec.target)
+        schema = docsrc.infer_schema(staged.where(F.col(docsrc.REASON).isNull()))
+        order = spec.order_columns[0] if spec.order_columns else "updatedAt"
+        winners = latest_staged_documents(staged, order)
+        rows = require_keys(flatten_members(winners, schema, spec.default_columns), keys)
+        rest = [c for c in rows.columns if c not in keys]
+        return keyed.publish(spark, rows.select(*keys, *rest), spec.target, keys, buckets)

@@ -28,7 +28,8 @@ from __future__ import annotations
 import logging
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,9 +86,54 @@ def _new_physical(name: str) -> str:
     return f"{name}__v{time.strftime('%Y%m%d%H%M%S')}{uuid.uuid4().hex[:8]}"
 
 
-def publish(spark: SparkSession, df: DataFrame, name: str, keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> KeyedTable:
+def publish_rows(spark: SparkSession, df: DataFrame, name: str) -> None:
+    """Write ``df`` as a new version of a table without keys, such as a quarantine, and point ``name`` at it.
+
+    Each write has a physical table of its own, so files left by a stopped
+    write or by another session never stand in the way.
+    """
+    _ensure_database(spark, name)
+    previous = None
+    if spark.catalog.tableExists(name):
+        props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {_quote(name)}").collect()}
+        previous = props.get(PROP_PHYSICAL)
+    physical = _new_physical(name)
+    df.write.format("parquet").saveAsTable(physical)
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {_quote(name)} TBLPROPERTIES ('{PROP_PHYSICAL}' = '{physical}') AS SELECT * FROM {_quote(physical)}"
+    )
+    if previous is not None:
+        spark.sql(f"DROP TABLE IF EXISTS {_quote(previous)}")
+
+
+@contextmanager
+def staged_rows(spark: SparkSession, df: DataFrame, name: str, *partition_by: str) -> Iterator[DataFrame]:
+    """``df`` written once for the steps inside the ``with`` block, and dropped after them.
+
+    The written table cuts the lineage of what reads it.
+    """
+    _ensure_database(spark, name)
+    physical = _new_physical(f"{name}_staged")
+    df.write.format("parquet").partitionBy(*partition_by).saveAsTable(physical)
+    try:
+        yield spark.table(physical)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {_quote(physical)}")
+
+
+def publish(
+    spark: SparkSession,
+    df: DataFrame,
+    name: str,
+    keys: Sequence[str],
+    buckets: int = DEFAULT_BUCKETS,
+    aligned: bool = False,
+) -> KeyedTable:
     """Write ``df`` as a new version of keyed table ``name`` and point the name at it.
 
+    Unless the rows are already ``aligned`` with the buckets, they are shuffled
+    so that each task writes one bucket, and a bucket is one file.
+
     The previous version is dropped only after the new one is complete and
     published.  If the write fails, its partial output is dropped and the
     published table is unchanged.
@@ -95,6 +141,8 @@ def publish(spark: SparkSession, df: DataFrame, name: str, keys: Sequence[str],
     _ensure_database(spark, name)
     previous = table_info(spark, name)
     physical = _new_physical(name)
+    if not aligned:
+        df = df.repartition(buckets, *[F.col(f"`{k}`") for k in keys])
     writer = df.write.format("parquet").bucketBy(buckets, *keys).sortBy(*keys).mode("errorifexists")
     try:
         writer.saveAsTable(physical)
@@ -172,7 +220,8 @@ def upsert(
     info = table_info(spark, name)
     if info is None:
         raise ValueError(f"no keyed table {name} to upsert into")
-    return publish(spark, upsert_rows(spark, batch, info, order_columns, deduplicate), name, list(info.keys), info.buckets)
+    rows = upsert_rows(spark, batch, info, order_columns, deduplicate)
+    return publish(spark, rows, name, list(info.keys), info.buckets, aligned=True)
 
 
 def upsert_rows(
@@ -202,7 +251,9 @@ def upsert_rows(
         winners = prepare_keyed(batch, keys, order_columns)
     else:
         winners = require_keys(batch, keys)
-    supplied = winners.withColumn(MARKER, F.lit(True))
+    # With the batch dealt out as the table's buckets are, the join needs no shuffle of the stored side,
+    # whatever the session's number of shuffle partitions.
+    supplied = winners.withColumn(MARKER, F.lit(True)).repartition(info.buckets, *[F.col(f"`{k}`") for k in keys])
     joined = target.alias("t").join(supplied.alias("b"), keys, "full")
     from_batch = F.coalesce(F.col(f"b.{MARKER}"), F.lit(False))
     cols = []

@@ -24,16 +24,15 @@ returns exactly the rows of a serial read even if the bounds are stale.
 
 from __future__ import annotations
 
-import functools
 import logging
 import string
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snapkeep.operators.profile import range_cuts
+from snapkeep.operators.profile import range_cuts, range_number
 
 log = logging.getLogger(__name__)
 
@@ -50,20 +49,6 @@ def range_predicates(column: str, lo: int, hi: int, n: int) -> list[tuple[int |
     return [(bounds[i], bounds[i + 1]) for i in range(n)]
 
 
-def _range_filter(c: Column, lower: int | None, upper: int | None) -> Column:
-    if lower is None and upper is None:
-        return F.lit(True)
-    cond = None
-    if lower is not None:
-        cond = c >= F.lit(lower)
-    if upper is not None:
-        below = c < F.lit(upper)
-        cond = below if cond is None else cond & below
-    if lower is None:
-        cond = c.isNull() if cond is None else cond | c.isNull()
-    return cond
-
-
 def _sql_range(column_sql: str, lower: int | None, upper: int | None) -> str:
     parts = []
     if lower is not None:
@@ -83,6 +68,9 @@ def _placeholders(sql: str) -> set[str]:
 class SnapshotSource:
     """A relational source whose tables are Parquet snapshots in one folder."""
 
+    #: Files are read in parallel as they are; a load gains nothing from a range split.
+    needs_split = False
+
     def __init__(self, spark: SparkSession, root: str, tables: Mapping[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -110,25 +98,32 @@ class SnapshotSource:
         return self.read(table).schema[column].dataType
 
     def serial_read(self, table: str) -> DataFrame:
-        return self.read(table).coalesce(1)
+        return self.read(table)
 
     def split_read(self, table: str, column: str, lo: int, hi: int, n: int) -> DataFrame:
+        # One scan of the files, whose rows are then dealt out by range; NULLs belong to the first.
         base = self.read(table)
-        c = F.col(f"`{column}`")
-        # One scan per range with its predicate pushed into Parquet; a union of
-        # single-partition children would collapse into one task, so each range
-        # keeps the scan's own file splits.
-        parts = [base.where(_range_filter(c, lower, upper)) for lower, upper in range_predicates(column, lo, hi, n)]
-        return functools.reduce(DataFrame.union, parts)
+        number = F.coalesce(range_number(F.col(f"`{column}`"), lo, hi, n), F.lit(0))
+        return base.repartitionById(n, number.cast("int"))
 
 
 class JdbcSource:
-    """A relational source read over JDBC; credentials go in ``properties``."""
+    """A relational source read over JDBC; credentials go in ``properties``.
+
+    Rows are fetched ``FETCH_SIZE`` at a time unless the properties say
+    otherwise, so a large range is never held in memory whole.
+    """
+
+    needs_split = True
+    FETCH_SIZE = "10000"
 
     def __init__(self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None, quote: str | None = None):
         self.spark = spark
         self.url = url
-        self.properties = dict(properties or {})
+        self.properties = {"fetchsize": self.FETCH_SIZE, **(properties or {})}
+        if url.startswith("jdbc:mysql:"):
+            # Without cursors this driver reads a whole result at once, whatever the fetch size.
+            self.properties.setdefault("useCursorFetch", "true")
         self.quote = quote or ("`" if url.startswith("jdbc:mysql:") else '"')
 
     def ident(self, name: str) -> str:
@@ -180,7 +175,7 @@ def range_scan(source, table: str, column: str | None, n: int) -> DataFrame:
     table or column raises.
     """
     if not column:
-        log.warning("no split column for %s; reading it serially in one task", table)
+        log.warning("no split column for %s; reading it without a split", table)
         return source.serial_read(table)
     dtype = source.column_type(table, column)
     if not isinstance(dtype, INTEGRAL):
@@ -190,7 +185,6 @@ def range_scan(source, table: str, column: str | None, n: int) -> DataFrame:
     if lo is None or hi is None:
         log.warning("no bounds for %s.%s (empty table); reading serially", table, column)
         return source.serial_read(table)
-    n = max(1, min(n, hi - lo + 1))
     return source.split_read(table, column, int(lo), int(hi), n)
 
 

@@ -16,13 +16,14 @@ from snapkeep.operators.catalog import table_columns
 from snapkeep.plans import load_jobs
 from snapkeep.plans.jobs import spec_keys
 from snapkeep.sources.folder import SnapshotFolder
-from snapkeep.streaming.upserts import await_all, new_checkpoint, start_document_upserts, start_extract_upserts
+from snapkeep.streaming.upserts import await_all, create_document_target, new_checkpoint, start_document_upserts, start_extract_upserts
 
 
 def table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of the folder, read as a stream of new files."""
     schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
-    return spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    # A pattern that matches only this name: as a plain path, a table of one file couldn't be streamed.
+    return spark.readStream.schema(schema).parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
 
 
 def stream_order_updates(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,9 +47,13 @@ def stream_order_updates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_member_docs(spark: SparkSession, folder: str) -> DataFrame:
-    """dw.members kept current, by _id, from the export lines as a stream."""
+    """dw.members kept current, by _id, from the export lines as a stream.
+
+    As the stream begins anew, so does the table: empty, with the declared fields.
+    """
     f = SnapshotFolder(spark, folder)
     spec = f.spec(load_jobs.MEMBERS_SPEC)
+    create_document_target(spark, spec.target, spec.default_columns)
     queries = start_document_upserts(
         spark,
         table_stream(spark, folder, spec.data_table),

@@ -52,15 +52,31 @@ def new_checkpoint(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/snapkeep/{name}/{uuid.uuid4().hex}"
 
 
-def write_epoch(df: DataFrame, table: str, epoch_id: int) -> None:
-    """Write one micro-batch into partition ``epoch_id`` of ``table``, replacing it on replay."""
+def write_epoch(df: DataFrame, checkpoint: str, name: str, epoch_id: int) -> None:
+    """Write one micro-batch's rows next to the stream's checkpoint and show all of them as ``name``.
+
+    Each micro-batch has a folder of its own, replaced if the batch is replayed,
+    and the rows of earlier ones stay.
+    """
     spark = df.sparkSession
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{table.rpartition('.')[0]}`")
-    out = df.withColumn(EPOCH, F.lit(epoch_id).cast("long"))
-    if not spark.catalog.tableExists(table):
-        out.write.format("parquet").partitionBy(EPOCH).saveAsTable(table)
-    else:
-        out.select(*spark.table(table).columns).write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name.rpartition('.')[0]}`")
+    folder = f"{checkpoint}/set_aside"
+    df.write.mode("overwrite").parquet(f"{folder}/{EPOCH}={epoch_id}")
+    shown = ", ".join(f"`{c}`" for c in df.columns)
+    quoted = ".".join(f"`{part}`" for part in name.split("."))
+    spark.sql(f"CREATE OR REPLACE VIEW {quoted} AS SELECT {shown} FROM parquet.`{folder}`")
+
+
+def create_document_target(
+    spark: SparkSession,
+    target: str,
+    defaults: Sequence[DefaultColumn],
+    schema: T.StructType | None = None,
+    buckets: int = keyed.DEFAULT_BUCKETS,
+) -> None:
+    """An empty keyed table for the documents of a new stream, in place of what ``target`` held."""
+    none = docsrc.document_lines(spark.createDataFrame([], "doc string"))
+    keyed.create_keyed_table(spark, flatten_members(none, schema or MEMBER_DOCUMENT, defaults), target, ["_id"], buckets, override=True)
 
 
 def _upsert_or_create(spark: SparkSession, winners: DataFrame, target: str, keys: Sequence[str], order: Sequence[str], buckets: int) -> None:
@@ -94,7 +110,7 @@ def start_extract_upserts(
     good, bad = split_null_keys(rows, keys)
     trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
     quarantine = (
-        bad.writeStream.foreachBatch(lambda df, epoch: write_epoch(df, quarantine_name(target), epoch))
+        bad.writeStream.foreachBatch(lambda df, epoch: write_epoch(df, checkpoint, quarantine_name(target), epoch))
         .option("checkpointLocation", f"{checkpoint}/quarantine")
         .trigger(**trigger)
         .start()
@@ -187,7 +203,7 @@ def start_document_upserts(
     trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
     bad = classified.where(F.col(docsrc.REASON).isNotNull()).select(docsrc.LINE, docsrc.REASON)
     quarantine = (
-        bad.writeStream.foreachBatch(lambda df, epoch: write_epoch(df, quarantine_name(target), epoch))
+        bad.writeStream.foreachBatch(lambda df, epoch: write_epoch(df, checkpoint, quarantine_name(target), epoch))
         .option("checkpointLocation", f"{checkpoint}/quarantine")
         .trigger(**trigger)
         .start()

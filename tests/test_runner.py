@@ -43,10 +43,21 @@ def test_statuses(uninterrupted):
     assert all(r[5] > 0 for r in status if r[3] == "loaded")
 
 
+class Stopped(Exception):
+    pass
+
+
 @pytest.mark.parametrize("steps", [1, 3, 8])
 def test_resume_after_stop(spark, sf, uninterrupted, steps):
-    with pytest.raises(runner.StopRequested):
-        _run(spark, sf, max_steps=steps)
+    seen = []
+
+    def stop(spec_id):
+        seen.append(spec_id)
+        if len(seen) == steps:
+            raise Stopped
+
+    with pytest.raises(Stopped):
+        _run(spark, sf, on_step=stop)
     status = status_rows(load_jobs.resume_load_specs(spark, sf))
     assert status == uninterrupted[0]
     assert table_rows(spark) == uninterrupted[1]
@@ -54,13 +65,37 @@ def test_resume_after_stop(spark, sf, uninterrupted, steps):
     assert again == status and table_rows(spark) == uninterrupted[1]
 
 
+def test_resume_makes_lost_targets_again(spark, sf, uninterrupted):
+    load_jobs.run_load_specs(spark, sf)
+    keyed.drop_keyed_table(spark, "dw.orders")
+    assert status_rows(load_jobs.resume_load_specs(spark, sf)) == uninterrupted[0]
+    assert table_rows(spark) == uninterrupted[1]
+
+
+@pytest.mark.parametrize("name", ["publish", "publish_rows"])
+def test_resume_after_stop_in_first_write(spark, sf, uninterrupted, monkeypatch, name):
+    """An earlier run has finished, so its status must not be taken for that of the stopped one."""
+
+    def failing(*args, **kwargs):
+        raise Stopped
+
+    with monkeypatch.context() as m:
+        m.setattr(keyed, name, failing)
+        with pytest.raises(Stopped):
+            _run(spark, sf)
+    log = runner.RunLog(spark, load_jobs.RUN_LOG)
+    assert not log.progress(log.latest_run())[2]
+    assert status_rows(load_jobs.resume_load_specs(spark, sf)) == uninterrupted[0]
+    assert table_rows(spark) == uninterrupted[1]
+
+
 def test_resume_after_failed_write(spark, sf, uninterrupted, monkeypatch):
     real = keyed.publish
     calls = {"n": 0}
 
     def failing(*args, **kwargs):
         calls["n"] += 1
-        if calls["n"] == 4:
+        if calls["n"] == 3:
             raise RuntimeError("the write was interrupted")
         return real(*args, **kwargs)
 

@@ -41,7 +41,7 @@ def test_sparse_negative_and_null_ids(src):
 
 def test_one_row(src):
     df = range_scan(src, "db.one", "id", 16)
-    assert df.rdd.getNumPartitions() == 1
+    assert df.rdd.getNumPartitions() == 16
     assert df.count() == 1
 
 

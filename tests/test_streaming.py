@@ -76,3 +76,34 @@ def test_member_stream_matches_batch_load(spark, data_root, tmp_path):
     assert set(batch.columns) <= set(got.columns)
     assert rows(got.select(*shared)) == expected
     assert spark.table(f"{keyed_name}_quarantine").count() == docsrc.bad_lines(lines).count()
+
+
+def test_stream_reads_every_file_of_a_table(spark, tmp_path):
+    from snapkeep.streaming.jobs import table_stream
+
+    spark.range(100).repartition(4).write.parquet(str(tmp_path / "numbers.parquet"))
+    spark.range(7).write.parquet(str(tmp_path / "numbers_more.parquet"))
+    query = table_stream(spark, str(tmp_path), "numbers").writeStream.format("memory").queryName("numbers").trigger(availableNow=True).start()
+    await_all([query])
+    assert spark.table("numbers").count() == 100
+
+
+def test_rows_set_aside_stay_over_micro_batches(spark, tmp_path):
+    from snapkeep.plans.jobs import save_quarantine
+    from snapkeep.streaming.upserts import write_epoch
+
+    # A batch load has set rows aside under the same name before.
+    save_quarantine(spark, spark.range(3), "dw.aside")
+    for epoch, n in ((0, 2), (1, 2), (2, 0), (3, 1), (3, 1)):
+        write_epoch(spark.range(n), str(tmp_path), "dw.aside_quarantine", epoch)
+    assert spark.table("dw.aside_quarantine").count() == 5
+
+
+def test_member_stream_starts_anew(spark, data_root):
+    from snapkeep.streaming.jobs import stream_member_docs
+
+    load_jobs.load_members_snapshot(spark, os.path.join(data_root, "sf0.01"))
+    sf = os.path.join(data_root, "sf0.001")
+    expected = load_jobs.load_members_snapshot(spark, sf).count()
+    load_jobs.load_members_snapshot(spark, os.path.join(data_root, "sf0.01"))
+    assert stream_member_docs(spark, sf).count() == expected
