@@ -144,3 +144,23 @@ def test_upsert_properties(spark, batch_rows, parts):
     ids = [r[0] for r in once]
     assert len(ids) == len(set(ids))
     assert set(ids) == {1, 2} | {r[0] for r in batch_rows}
+
+
+def test_upsert_leaves_the_stored_table_unshuffled(spark, tmp_path):
+    """With Spark's default of 200 shuffle partitions and a batch read from files, as in production."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        rows = spark.range(5000).selectExpr("id AS order_id", "id % 7 AS qty").repartition(20)
+        info = keyed.create_keyed_table(spark, rows, "dw.unshuffled", ["order_id"], override=True)
+        assert len(spark.table(info.physical).inputFiles()) <= info.buckets
+        rows.where("order_id % 10 = 0").withColumn("qty", F.lit(9).cast("long")).write.parquet(str(tmp_path / "batch"))
+        merged = keyed.upsert_rows(spark, spark.read.parquet(str(tmp_path / "batch")), info, ["qty"])
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+        stored = plan[:plan.index("Bucketed: true")].rsplit("SortMergeJoin", 1)[1]
+        assert "Exchange" not in stored
+        again = keyed.upsert(spark, spark.read.parquet(str(tmp_path / "batch")), "dw.unshuffled", ["qty"])
+        assert len(spark.table(again.physical).inputFiles()) <= info.buckets
+        assert spark.table("dw.unshuffled").where("qty = 9").count() == 500
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
