@@ -36,7 +36,7 @@ BATCH = 256
 REMEMBERED = 1_000_000
 #: White space as the tokenizer sees it: Python's, less four separators that it takes for symbols.
 _SPACES = re.compile(r"[^\S\x1c-\x1f]+")
-_ODD = re.compile(r"[\x1c-\x1f]")
+_ODD = "\x1c\x1d\x1e\x1f"
 _END = ""  # stands for the end id among the words
 
 
@@ -68,7 +68,7 @@ class Words:
         """The ids of all texts, each followed by the end id, and the count of ids per text."""
         words, counts = [], []
         for text in texts:
-            words += text.split() if text.isprintable() or not _ODD.search(text) else filter(None, _SPACES.split(text))
+            words += filter(None, _SPACES.split(text)) if any(c in text for c in _ODD) else text.split()
             words.append(_END)
             counts.append(len(words))
         if len(self.known) > REMEMBERED:
