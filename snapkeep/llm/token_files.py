@@ -17,7 +17,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -59,7 +59,7 @@ class Words:
         found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
         starts = np.cumsum([0] + [len(w) + 1 for w in words])
         # Each id belongs to the word in which its characters are.
-        at = np.fromiter((a for a, _ in found.offsets), np.int64, len(found.ids))
+        at = np.fromiter(chain.from_iterable(found.offsets), np.int64, 2 * len(found))[::2]
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
         self.ends = np.concatenate((self.ends, len(self.ids) + np.searchsorted(at, starts[1:])))
         self.ids = np.concatenate((self.ids, np.array(found.ids, self.dtype)))
@@ -76,8 +76,9 @@ class Words:
         at = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
         new = np.flatnonzero(at < 0)
         if len(new):
-            self._learn(list({words[i] for i in new}))
-            at[new] = [self.known[words[i]] for i in new]
+            unknown = [words[i] for i in new.tolist()]
+            self._learn(list(dict.fromkeys(unknown)))
+            at[new] = [self.known[word] for word in unknown]
         ids, sizes = gathered(self.ids, self.ends[at], self.ends[at + 1] - self.ends[at])
         return ids, np.diff(np.cumsum(sizes)[np.array(counts) - 1], prepend=0)
 
@@ -133,12 +134,19 @@ class TokenFile:
         system, path = _opened(uri)
         local = isinstance(system, fs.LocalFileSystem)
         self.reader = pa.ipc.open_file(pa.memory_map(path) if local else system.open_input_file(path))
+        self.number, self.batch = -1, np.zeros(0)
+
+    def _batch(self, number: int) -> np.ndarray:
+        """All ids of a batch. The last one is kept, as documents in a row mostly share it."""
+        if number != self.number:
+            self.number, self.batch = number, self.reader.get_batch(number).column("ids").flatten().to_numpy()
+        return self.batch
 
     def ids(self, start: int, size: int) -> np.ndarray:
         """``size`` ids from position ``start`` on; within one batch this is a view of the file."""
         whole = SEQUENCE * BATCH
         parts = [
-            self.reader.get_batch(k).column("ids").flatten().to_numpy()[max(0, start - k * whole):start + size - k * whole]
+            self._batch(k)[max(0, start - k * whole):start + size - k * whole]
             for k in range(start // whole, (start + size - 1) // whole + 1)
         ]
         return parts[0] if len(parts) == 1 else np.concatenate(parts)
