@@ -15,10 +15,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from snapkeep.plans import catalog_jobs, column_jobs, conversions, extract_jobs, load_jobs, scan_jobs
+from snapkeep.plans import catalog_jobs, column_jobs, conversions, extract_jobs, load_jobs, member_jobs, merge_jobs, scan_jobs
 from snapkeep.streaming import jobs as stream_jobs
 
-MODULES = [conversions, catalog_jobs, column_jobs, scan_jobs, extract_jobs, load_jobs, stream_jobs]
+MODULES = [conversions, catalog_jobs, column_jobs, scan_jobs, extract_jobs, load_jobs, merge_jobs, member_jobs, stream_jobs]
 
 
 def job_table() -> dict:

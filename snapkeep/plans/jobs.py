@@ -176,24 +176,31 @@ def replace_from_extracts(
     return keyed.publish(spark, winners, spec.target, keys, buckets)
 
 
-def flatten_members(docs: DataFrame, schema: T.StructType, defaults=()) -> DataFrame:
-    """Parsed documents flattened to text, names lower-cased, ``_id`` as bare hex, defaults added."""
-    flat = lowercase_columns(normalize_documents(docsrc.parse_documents(docs, schema)))
+def flatten_members(docs: DataFrame, schema: T.StructType, defaults=(), keep: Sequence[str] = ()) -> DataFrame:
+    """Parsed documents flattened to text, names lower-cased, ``_id`` as bare hex, defaults added; ``keep`` comes first."""
+    flat = lowercase_columns(normalize_documents(docsrc.parse_documents(docs, schema, list(keep))))
     flat = flat.withColumn("_id", object_id_to_text(F.col("_id"), T.StringType()))
     return add_default_columns(flat, defaults)
 
 
-def latest_staged_documents(staged: DataFrame, order_field: str = "updatedAt") -> DataFrame:
-    """One parsed document per ``_id`` from staged lines: latest ``order_field``, then the greater text."""
+def latest_staged_documents(
+    staged: DataFrame, order_field: str = "updatedAt", per: Sequence[str] = (), ahead: Sequence[str] = ()
+) -> DataFrame:
+    """One parsed document per ``_id`` from staged lines: latest ``order_field``, then the greater text.
+
+    With ``per`` there is one for each ``_id`` and value of these columns;
+    columns ``ahead`` decide before ``order_field``, the greatest first.
+    """
     docs = staged.where(F.col(docsrc.REASON).isNull())
     parsed = F.col(docsrc.PARSED)
     ranked = docs.select(
+        *per,
         docsrc.document_id(parsed).alias("__id"),
-        F.struct(docsrc.document_instant(parsed, order_field).alias("t"), F.col(docsrc.LINE).alias("l")).alias("__o"),
+        F.struct(*ahead, docsrc.document_instant(parsed, order_field).alias("t"), F.col(docsrc.LINE).alias("l")).alias("__o"),
         parsed.alias("__v"),
     )
-    winners = ranked.groupBy("__id").agg(F.max_by("__v", "__o").alias(docsrc.PARSED))
-    return winners.select(docsrc.PARSED)
+    winners = ranked.groupBy(*per, "__id").agg(F.max_by("__v", "__o").alias(docsrc.PARSED))
+    return winners.select(*per, docsrc.PARSED)
 
 
 def load_document_collection(

@@ -155,6 +155,13 @@ def late_update_report(spark: SparkSession, folder: str) -> DataFrame:
     return late.select(F.col("batch_id").cast("long"), F.col("orderid").alias("orderId"), "updated_at", "stored_updated_at")
 
 
+def order_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """dw.orders_history: every version an order had in dw.orders, with the batches that brought and replaced it."""
+    snapshot, extracts, keys, order = _history_inputs(spark, folder)
+    versions = reports.version_history(snapshot, extracts, keys, order, ORDER_COLUMNS)
+    return spark.table(keyed.create_keyed_table(spark, versions, "dw.orders_history", [*keys, "version"], override=True).name)
+
+
 def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Source rows, NULL and distinct keys against target rows for the three snapshot loads."""
     f = SnapshotFolder(spark, folder)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from snapkeep.operators.dedup import any_null, latest_per_key
+from snapkeep.operators.dedup import any_null, latest_per_key, split_null_keys
 
 BATCH = "batch_id"
 EXTRACT_COLUMNS = ("batch_id", "extracted_at")
@@ -78,6 +78,34 @@ def late_updates(snapshot: DataFrame, extracts: DataFrame, keys: Sequence[str],
     )
 
 
+def version_history(snapshot: DataFrame, extracts: DataFrame, keys: Sequence[str], order: Sequence[str], compared: Sequence[str]) -> DataFrame:
+    """Every version that upserts of the batches give a row: keys, version, from_batch, to_batch, then ``compared``.
+
+    The snapshot is batch 0.  A batch starts a new version where its winning row
+    is the first of its key or differs from the one before in any of
+    ``compared``; ``to_batch`` is NULL for the current version.  Rows with a NULL
+    key take no part.
+    """
+    keys = list(keys)
+    values = [c for c in compared if c not in keys]
+    first, _ = split_null_keys(snapshot, keys)
+    later, _ = split_null_keys(extracts.drop("extracted_at"), keys)
+    first = latest_per_key(first, keys, order).withColumn(BATCH, F.lit(0).cast("long"))
+    later = latest_per_key(later, [BATCH, *keys], order)
+    rows = first.select(BATCH, *keys, *values).unionByName(later.select(F.col(BATCH).cast("long"), *keys, *values))
+    # A key has at most one row per batch.
+    history = Window.partitionBy(*keys).orderBy(BATCH)
+    packed = F.struct(*values)
+    rows = rows.withColumn("__new", F.lag(BATCH).over(history).isNull() | ~packed.eqNullSafe(F.lag(packed).over(history)))
+    return rows.where("__new").select(
+        *keys,
+        F.row_number().over(history).cast("long").alias("version"),
+        F.col(BATCH).alias("from_batch"),
+        F.lead(BATCH).over(history).alias("to_batch"),
+        *values,
+    )
+
+
 def reconcile(source_rows: DataFrame, keys: Sequence[str], target: DataFrame, target_name: str) -> DataFrame:
     """One row: source rows, NULL-key rows, distinct non-NULL keys, target rows, and whether they match.
 
