@@ -53,4 +53,5 @@ def test_load_plan_is_generated_code(spark, sf001):
     assert "isFinalPlan=true" in plan
     assert not any(node in plan for node in PYTHON_NODES)
     assert re.search(r"\*\(\d+\) Project", plan)
-    assert plan.count("PushedFilters") >= 16
+    # The snapshot is read once, not once per key range.
+    assert plan.split("== Initial Plan ==")[0].count("ReadSchema") == 1
