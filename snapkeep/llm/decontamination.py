@@ -1,11 +1,10 @@
 """Finds benchmark passages in training documents by spaced-seed hashing.
 
-A seed is a window of words of which a fixed mask ignores some positions, so a
-replaced word at an ignored position leaves the seed's hash unchanged.  The
+A seed is a window of words of which a mask compares four and ignores the rest,
+so replaced words at ignored positions leave the seed's hash unchanged.  The
 hashes of all benchmark windows are joined with those of all document windows;
 around each hit the whole benchmark item is laid over the document at that
-offset, and the words that agree are counted.  A replaced word thus costs one
-agreement, not the match.
+offset, and the words that agree are counted.
 
 Everything is a column expression: the document's windows are exploded and
 hashed in generated code and dropped at once unless the benchmark has the hash.
@@ -13,13 +12,33 @@ hashed in generated code and dropped at once unless the benchmark has the hash.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapkeep.llm.texts import table
 
-#: Word positions that each mask compares. Two substitutions in a row of eight words leave one of the masks whole in most places.
-MASKS = ((0, 1, 2, 4, 5), (0, 2, 3, 5, 6))
+#: Word positions that each mask compares. However the replaced words lie, an item of SPACED_WORDS words or more of which
+#: 60 % are left has a window in which one of the masks is whole.
+MASKS = (
+    (0, 1, 2, 3),
+    (0, 1, 2, 4),
+    (0, 1, 2, 5),
+    (0, 1, 2, 6),
+    (0, 1, 3, 4),
+    (0, 1, 3, 5),
+    (0, 1, 3, 6),
+    (0, 1, 3, 7),
+    (0, 1, 4, 5),
+    (0, 1, 6, 7),
+    (0, 2, 3, 4),
+    (0, 2, 3, 5),
+    (0, 2, 4, 5),
+    (0, 3, 4, 5),
+)
+#: Shorter items must stand in the document word for word: three words of five are no sign of a quote.
+SPACED_WORDS = 6
 MIN_SHARE = 0.6
 #: Above this many benchmark seeds (about 50 bytes each in memory) they are joined by a shuffle, not broadcast.
 BROADCAST_SEEDS = 2_000_000
@@ -31,15 +50,19 @@ def _words(text: str) -> Column:
     return F.split(F.trim(F.regexp_replace(F.lower(F.coalesce(F.col(text), F.lit(""))), _BREAKS, " ")), " ")
 
 
-def _seeds(rows: DataFrame, words: str, *keep: str) -> DataFrame:
-    """One row per window and mask: the columns ``keep``, the window's position ``at`` and its ``seed``."""
-    span = max(map(max, MASKS)) + 1
-    # A text shorter than the span has one window, in which the missing words are null and hash as such.
+def _seeds(rows: DataFrame, words: str, masks: tuple[tuple[int, ...], ...], *keep: str) -> DataFrame:
+    """One row per window and mask: the columns ``keep``, ``words``, the window's position ``at`` and its ``seed``.
+
+    The seed is null where the mask reaches beyond the text.
+    """
     # The outer form keeps the planner from adding a filter that would split every text a second time.
-    at = F.explode_outer(F.sequence(F.lit(0), F.greatest(F.size(words) - span, F.lit(0))))
-    windows = rows.select(*keep, words, at.alias("at"))
-    hashes = [F.xxhash64(F.lit(i), *(F.get(words, F.col("at") + k) for k in mask)) for i, mask in enumerate(MASKS)]
-    return windows.select(*keep, words, "at", F.explode(F.array(*hashes)).alias("seed"))
+    windows = rows.select(*keep, words, F.explode_outer(F.sequence(F.lit(0), F.size(words) - 1)).alias("at"))
+    # Each word is hashed once with its place in the window; the masks only combine these hashes.
+    places = range(max(map(max, masks)) + 1)
+    word = [F.get(words, F.col("at") + k) for k in places]
+    hashes = [F.when(word[k].isNotNull(), F.xxhash64(F.lit(k), word[k])).alias(f"hash_{k}") for k in places]
+    seeds = [reduce(Column.bitwiseXOR, (F.col(f"hash_{k}") for k in mask)) for mask in masks]
+    return windows.select(*keep, words, "at", *hashes).select(*keep, words, "at", F.explode(F.array(*seeds)).alias("seed"))
 
 
 def benchmark_overlaps(
@@ -50,36 +73,46 @@ def benchmark_overlaps(
 ) -> DataFrame:
     """One row per document and benchmark item it holds: doc_id, item_id, position, matched_words, item_words, share.
 
+    An item is held when at least ``min_share`` of its words agree; items of up
+    to five words must be held whole.  Below a ``min_share`` of 0.6 some items
+    are missed.
+
     ``position`` is the word at which the item begins, for its best alignment.
-    An item is held when at least ``min_share`` of its words agree.  Documents
-    or items that are null, empty or without letters and digits match nothing;
-    equal items are each reported; a document that quotes an item twice gets one
-    row.  Without documents or items the result is empty.
+    Documents or items that are null, empty or without letters and digits match
+    nothing; equal items are each reported; a document that quotes an item twice
+    gets one row.  Without documents or items the result is empty.
     """
     bench = items.select("item_id", _words("text").alias("item")).where("item[0] <> ''").distinct()
-    seeds = _seeds(bench, "item", "item_id").select("item_id", "item", F.col("at").alias("item_at"), "seed")
+    bench = bench.select("item_id", "item", F.size("item").alias("item_words"), F.xxhash64("item_id", "item").alias("item_key"))
+    short = [r[0] for r in bench.where(F.col("item_words") < SPACED_WORDS).select("item_words").distinct().collect()]
+    whole = {n: tuple(range(n)) for n in short}
+    seeds = _seeds(bench.where(F.col("item_words") >= SPACED_WORDS), "item", MASKS, "item_key", "item_words")
+    for n, mask in whole.items():
+        seeds = seeds.union(_seeds(bench.where(F.col("item_words") == n), "item", (mask,), "item_key", "item_words"))
+    seeds = seeds.where("seed is not null").select("item_key", "item_words", F.col("at").alias("item_at"), "seed")
     texts = docs.select("doc_id", _words("text").alias("words"))
-    windows = _seeds(texts, "words", "doc_id")
+    windows = _seeds(texts, "words", tuple(dict.fromkeys([*MASKS, *whole.values()])), "doc_id")
     position = (F.col("at") - F.col("item_at")).alias("position")
     if seeds.count() <= broadcast_seeds:
-        hits = windows.join(F.broadcast(seeds), "seed").select("doc_id", "item_id", "item", "words", position)
+        hits = windows.join(F.broadcast(seeds), "seed").select("doc_id", "item_key", "item_words", "words", position)
+        bench = F.broadcast(bench)
     else:
         # Windows are shuffled without the texts, which only the documents with hits then bring along.
-        found = windows.drop("words").join(seeds.drop("item"), "seed").select("doc_id", "item_id", position).distinct()
-        hits = found.join(texts, "doc_id").join(bench, "item_id")
+        found = windows.drop("words").join(seeds, "seed").select("doc_id", "item_key", "item_words", position).distinct()
+        hits = found.join(texts, "doc_id")
+    before = F.least("position", F.lit(0))  # minus the item's words that would stand before the document's first
     hits = hits.select(
         "doc_id",
-        "item_id",
-        "item",
+        "item_key",
         "position",
-        # Only the passage under the item goes on, with nothing before the document's first word.
-        F.slice("words", F.greatest("position", F.lit(0)) + 1, F.size("item")).alias("passage"),
+        # Only the passage under the item goes on.
+        F.slice("words", F.col("position") - before + 1, F.col("item_words") + before).alias("passage"),
     )
     # Each alignment is verified once. As this comes before the word comparison, whose lambdas are not compiled,
     # windows, hashes and join stay one compiled stage in which no document is copied per window.
-    hits = hits.dropDuplicates(["doc_id", "item_id", "position"])
+    hits = hits.dropDuplicates(["doc_id", "item_key", "position"]).join(bench.drop("item_words"), "item_key")
     agree = F.zip_with(
-        F.slice("item", F.greatest(-F.col("position"), F.lit(0)) + 1, F.size("item")),
+        F.slice("item", 1 - before, F.size("item")),
         "passage",
         lambda a, b: F.coalesce((a == b).cast("int"), F.lit(0)),
     )

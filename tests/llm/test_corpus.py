@@ -124,6 +124,26 @@ def test_decontamination_tolerates_substitutions(spark):
     assert decontamination.benchmark_overlaps(frame(spark, texts), bench.limit(0)).count() == 0
 
 
+def overlaps(spark, texts, items):
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    return {(r["doc_id"], r["item_id"]) for r in decontamination.benchmark_overlaps(frame(spark, texts), bench).collect()}
+
+
+def test_decontamination_finds_all_at_the_threshold(spark):
+    rng = random.Random(7)
+    items = [[f"i{n}w{k}" for k in range(n)] for n in (*range(1, 16), 20, 40)]
+    texts, held = [], set()
+    for i, item in enumerate(items):
+        n = len(item)
+        for place in range(30):
+            gone = rng.sample(range(n), n * 2 // 5 if n > 5 else 0)
+            words = ["new" if k in gone else word for k, word in enumerate(item)]
+            held.add((len(texts), i))
+            texts.append(" ".join([*["before"] * (place % 3), *words, *["after"] * (place % 2)]))
+    assert overlaps(spark, texts, map(" ".join, items)) == held
+    assert overlaps(spark, ["前文。漢字漢字。後文", "前文。漢字。後文"], ["漢字漢字。"]) == {(0, 0)}
+
+
 def test_quality_keeps_clean_documents(spark):
     rng = random.Random(2)
     texts = [sentence(rng, 80) if i % 4 else sentence(rng, 80).upper().replace(" ", "!! ") for i in range(200)] + ODD
