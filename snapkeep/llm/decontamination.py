@@ -4,7 +4,7 @@ A seed is a window of words of which a mask compares four and ignores the rest,
 so replaced words at ignored positions leave the seed's hash unchanged.  The
 hashes of all benchmark windows are joined with those of all document windows;
 around each hit the whole benchmark item is laid over the document at that
-offset, and the words that agree are counted.
+offset and compared, once word by word and once with words inserted or dropped.
 
 Everything is a column expression: the document's windows are exploded and
 hashed in generated code and dropped at once unless the benchmark has the hash.
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from snapkeep.llm.texts import table
 
 #: Word positions that each mask compares. However the replaced words lie, an item of SPACED_WORDS words or more of which
-#: 60 % are left has a window in which one of the masks is whole.
+#: 60 % are left has a window in which one of the masks is whole; so have 13 words left of 20.
 MASKS = (
     (0, 1, 2, 3),
     (0, 1, 2, 4),
@@ -40,6 +40,8 @@ MASKS = (
 #: Shorter items must stand in the document word for word: three words of five are no sign of a quote.
 SPACED_WORDS = 6
 MIN_SHARE = 0.6
+#: A part of an item counts as quoted when this many of so many successive words agree.
+QUOTED_WORDS, QUOTE_SPAN = 13, 20
 #: Above this many benchmark seeds (about 50 bytes each in memory) they are joined by a shuffle, not broadcast.
 BROADCAST_SEEDS = 2_000_000
 _BREAKS = r"[^\p{L}\p{N}]+"
@@ -65,6 +67,12 @@ def _seeds(rows: DataFrame, words: str, masks: tuple[tuple[int, ...], ...], *kee
     return windows.select(*keep, words, "at", *hashes).select(*keep, words, "at", F.explode(F.array(*seeds)).alias("seed"))
 
 
+def _letters(words: Column) -> Column:
+    """``words`` as a string with one character per word: its place in the item, so that edits of words are edits of letters."""
+    code = lambda word: F.lpad(F.hex(F.array_position("item", word) + 0x10000), 8, "0")
+    return F.decode(F.unhex(F.array_join(F.transform(words, code), "")), "UTF-32")
+
+
 def benchmark_overlaps(
     docs: DataFrame,
     items: DataFrame,
@@ -73,9 +81,12 @@ def benchmark_overlaps(
 ) -> DataFrame:
     """One row per document and benchmark item it holds: doc_id, item_id, position, matched_words, item_words, share.
 
-    An item is held when at least ``min_share`` of its words agree; items of up
-    to five words must be held whole.  Below a ``min_share`` of 0.6 some items
-    are missed.
+    An item is held when at least ``min_share`` of its words are left, where a
+    replaced, inserted or dropped word costs one (an inserted or dropped one up
+    to two, as it moves another out of the compared passage), or when 13 of 20
+    successive words agree, whatever their share of the item.  Items of up to
+    five words must be held whole.  Below a ``min_share`` of 0.6 some items are
+    missed.
 
     ``position`` is the word at which the item begins, for its best alignment.
     Documents or items that are null, empty or without letters and digits match
@@ -116,13 +127,19 @@ def benchmark_overlaps(
         "passage",
         lambda a, b: F.coalesce((a == b).cast("int"), F.lit(0)),
     )
+    total = lambda numbers: F.aggregate(numbers, F.lit(0), lambda total, x: total + x)
+    quoted = F.exists(
+        F.sequence(F.lit(1), F.greatest(F.size("agree") - QUOTE_SPAN + 1, F.lit(1))),
+        lambda start: total(F.slice("agree", start, QUOTE_SPAN)) >= QUOTED_WORDS,
+    )
     counted = hits.select(
         "doc_id",
         "item_id",
         "position",
-        F.aggregate(agree, F.lit(0), lambda total, x: total + x).alias("matched_words"),
+        agree.alias("agree"),
         F.size("item").alias("item_words"),
-    ).where(F.col("matched_words") >= min_share * F.col("item_words"))
+        (F.size("item") - F.levenshtein(_letters(F.col("item")), _letters(F.col("passage")))).alias("matched_words"),
+    ).where((F.col("matched_words") >= min_share * F.col("item_words")) | quoted)
     best = F.max(F.struct("matched_words", (-F.col("position")).alias("back"), "item_words"))
     return counted.groupBy("doc_id", "item_id").agg(best.alias("best")).select(
         "doc_id",

@@ -129,6 +129,20 @@ def overlaps(spark, texts, items):
     return {(r["doc_id"], r["item_id"]) for r in decontamination.benchmark_overlaps(frame(spark, texts), bench).collect()}
 
 
+def test_decontamination_finds_parts_and_shifted_items(spark):
+    rng = random.Random(6)
+    long, short = [f"a{i}" for i in range(300)], [f"b{i}" for i in range(15)]
+    around = lambda words: " ".join([sentence(rng, 20), *words, sentence(rng, 20)])
+    texts = [
+        around(long[100:135]),
+        around(long[100:104] + ["new"] + long[105:114]),  # 13 words with a replaced one among them
+        around(long[100:112]),
+        around(short[:7] + ["new"] + short[7:]),
+        around(short[:5] + short[6:10] + short[11:]),
+    ]
+    assert overlaps(spark, texts, [" ".join(long), " ".join(short)]) == {(0, 0), (1, 0), (3, 1), (4, 1)}
+
+
 def test_decontamination_finds_all_at_the_threshold(spark):
     rng = random.Random(7)
     items = [[f"i{n}w{k}" for k in range(n)] for n in (*range(1, 16), 20, 40)]
