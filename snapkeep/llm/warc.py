@@ -19,7 +19,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, Filter, In, InputPartition, IsNotNull, WriterCommitMessage
 from pyspark.sql.types import StructType
@@ -178,6 +178,16 @@ def read_archives(spark: SparkSession, path: str, schema: str = SCHEMA) -> DataF
     return spark.read.format("warc").schema(schema).load(path)
 
 
+def _base32(digest: Column) -> Column:
+    """A hexadecimal digest in base 32, as WARC headers have it."""
+
+    @F.arrow_udf("string")
+    def base32(digests: pa.Array) -> pa.Array:
+        return pa.array([d and base64.b32encode(bytes.fromhex(d)).decode() for d in digests.to_pylist()], pa.string())
+
+    return base32(digest)
+
+
 def write_archives(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
     """Writes page_id, url and html of every page as a WARC record under ``path``.
 
@@ -195,31 +205,46 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
     rows = rows.join(repeated.select("sha1", "original"), "sha1", "left")
     revisit = F.col("original") != F.col("page_id")
 
-    @F.arrow_udf("string")
-    def base32(digests: pa.Array) -> pa.Array:
-        return pa.array([base64.b32encode(bytes.fromhex(d)).decode() for d in digests.to_pylist()], pa.string())
-
     identifier = lambda column: F.format_string("<urn:page:%s>", F.col(column).cast("string"))
     rows.select(
         F.when(revisit, "revisit").otherwise("response").alias("record_type"),
         identifier("page_id").alias("record_id"),
         F.col("url").alias("target_uri"),
         F.when(revisit, identifier("original")).alias("refers_to"),
-        F.concat(F.lit("sha1:"), base32("sha1")).alias("payload_digest"),
+        F.concat(F.lit("sha1:"), _base32(F.col("sha1"))).alias("payload_digest"),
         F.length("payload").cast("long").alias("payload_bytes"),
         F.when(revisit, F.lit(None)).otherwise(F.col("payload")).alias("payload"),
     ).write.format("warc").mode("append").save(path)
 
 
-def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Archives all pages in the shared folder and returns what the archives say of each."""
-    path = f"{shared_folder(spark)}/archives-{uuid.uuid4().hex}"
-    write_archives(table(spark, folder, "pages"), path)
+def page_records(records: DataFrame) -> DataFrame:
+    """One row per record of a page: page_id, payload_bytes, payload_digest, record_type, refers_to.
+
+    Length and digest of a response are those of the payload as it was read, so
+    a damaged one shows; a revisit has no payload and keeps what its headers say.
+    """
     page = lambda column: F.regexp_extract(column, r"(\d+)>$", 1).cast("long")
-    return read_archives(spark, path, SCHEMA.removesuffix(", payload binary")).select(
+    response = F.col("record_type") == "response"
+    payload = F.coalesce("payload", F.lit(b""))
+    read = records.select(
+        "record_id",
+        "record_type",
+        "refers_to",
+        F.when(response, F.length(payload).cast("long")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
+        F.when(response, F.sha1(payload)).alias("sha1"),
+        F.replace("payload_digest", F.lit("sha1:")).alias("stated"),
+    )
+    return read.select(
         page("record_id").alias("page_id"),
         "payload_bytes",
-        F.replace("payload_digest", F.lit("sha1:")).alias("payload_digest"),
+        F.coalesce(_base32(F.col("sha1")), "stated").alias("payload_digest"),
         "record_type",
         F.when(F.col("refers_to").isNotNull(), page("refers_to")).alias("refers_to"),
     )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archives all pages in the shared folder and returns what the archives hold of each."""
+    path = f"{shared_folder(spark)}/archives-{uuid.uuid4().hex}"
+    write_archives(table(spark, folder, "pages"), path)
+    return page_records(read_archives(spark, path))

@@ -236,3 +236,14 @@ def test_archives(spark, tmp_path, least):
         assert found[i]["payload_bytes"] == len(data)
         assert bytes(found[i]["payload"] or b"") == (data if first == i else b"")
     assert archive.where("record_type = 'revisit'").count() == sum(r["record_type"] == "revisit" for r in found.values())
+
+
+def test_archived_payloads_are_read(spark, tmp_path):
+    # Made-up records whose headers don't fit the payload, as if it had been damaged.
+    records = [("response", 1, None, "sha1:X", 9, b"text"), ("response", 2, None, "sha1:X", 9, b""), ("revisit", 3, 1, "sha1:Y", 4, None)]
+    rows = [(kind, f"<urn:page:{i}>", "u", to and f"<urn:page:{to}>", *rest) for kind, i, to, *rest in records]
+    warc.read_archives(spark, str(tmp_path))
+    spark.createDataFrame(rows, warc.SCHEMA).write.format("warc").mode("append").save(str(tmp_path))
+    found = warc.page_records(warc.read_archives(spark, str(tmp_path)))
+    digest = lambda data: base64.b32encode(hashlib.sha1(data).digest()).decode()
+    assert sorted(map(tuple, found.collect())) == [(1, 4, digest(b"text"), "response", None), (2, 0, digest(b""), "response", None), (3, 4, "Y", "revisit", 1)]
