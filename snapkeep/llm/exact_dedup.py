@@ -14,7 +14,7 @@ one space.  Only digests and ids are shuffled, never texts:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapkeep.llm.texts import saved, table
@@ -23,6 +23,10 @@ SUPPORT = 0.001
 _SPACES = r"[\x20\x09-\x0D]+"
 
 
+def _digest(text_column: str) -> Column:
+    return F.sha2(F.regexp_replace(F.coalesce(F.col(text_column), F.lit("")), _SPACES, " "), 256)
+
+
 def duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", support: float = SUPPORT) -> DataFrame:
     """One row per row of ``docs``: doc_id, keep_id, group_size, kept, text_sha256.
 
@@ -32,8 +36,7 @@ def duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
     kept once: of its rows in one group, all carry ``kept`` true.  An empty
     table gives no rows.
     """
-    text = F.regexp_replace(F.coalesce(F.col(text_column), F.lit("")), _SPACES, " ")
-    digests = saved(docs.select(F.col(id_column).alias("doc_id"), F.sha2(text, 256).alias("digest")))
+    digests = saved(docs.select(F.col(id_column).alias("doc_id"), _digest(text_column).alias("digest")))
     candidates = digests.freqItems(["digest"], support).select(F.explode("digest_freqItems").alias("digest"))
     frequent = (
         digests.join(F.broadcast(candidates), "digest")
@@ -61,9 +64,22 @@ def duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
 
 def without_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row per distinct text, all columns kept."""
-    dropped = duplicate_groups(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row per distinct text, all columns kept.
+
+    The row with the smallest id stays, one without an id only if its text has
+    no other.  Of rows that share id and text any one stays; rows that share
+    only the id are judged each by its text.
+    """
+    pairs = duplicate_groups(docs).where("group_size > 1").groupBy("doc_id", "text_sha256")
+    pairs = saved(pairs.agg(F.max("kept").alias("kept"), F.count("*").alias("n")).where("n > 1 or not kept"))
+    same = lambda found: docs["doc_id"].eqNullSafe(found["doc_id"]) & (_digest("text") == found["text_sha256"])
+    single = docs.join(pairs, same(pairs), "left_anti").select(docs.columns)
+    repeated = pairs.where("kept")
+    if repeated.isEmpty():
+        return single
+    rows = docs.join(repeated, same(repeated), "left_semi")
+    rows = rows.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), _digest("text").alias("sha256"))
+    return single.unionByName(rows.dropDuplicates(["id", "sha256"]).select("row.*"))
 
 
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:

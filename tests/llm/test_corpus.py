@@ -74,6 +74,13 @@ def test_exact_duplicates(spark):
     assert exact_dedup.duplicate_groups(frame(spark, texts).limit(0)).count() == 0
 
 
+def test_exact_duplicates_with_repeated_and_null_ids(spark):
+    texts = [(1, "a"), (1, "a"), (1, "b"), (2, "a"), (2, "c"), (None, "a"), (None, "d"), (None, "d"), (3, None), (3, "")]
+    docs = spark.createDataFrame([(*row, 0) for row in texts], "doc_id long, text string, sha256 int").repartition(3)
+    found = [(r["doc_id"], r["text"] or "") for r in exact_dedup.without_duplicates(docs).collect()]
+    assert sorted(found, key=str) == sorted([(1, "a"), (1, "b"), (2, "c"), (None, "d"), (3, "")], key=str)
+
+
 def shingles(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
     return {tuple(words[i:i + 5]) for i in range(len(words) - 4)} if len(words) > 4 else {tuple(words)} - {()}
