@@ -38,8 +38,9 @@ def keep_clean(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of the documents that are left: doc_id, n_tokens, token_ids."""
-    return encode(docs, default_vocabulary()).select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids")
+    """Tokens of the documents that are left, as ``decode`` reads them: doc_id, n_tokens, token_ids, token_starts."""
+    tokens = encode(docs, default_vocabulary())
+    return tokens.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", "token_starts")
 
 
 STAGES = [

@@ -13,6 +13,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from snapkeep.llm import (
     byte_bpe,
     components,
@@ -254,3 +255,9 @@ def test_archived_payloads_are_read(spark, tmp_path):
     found = warc.page_records(warc.read_archives(spark, str(tmp_path)))
     digest = lambda data: base64.b32encode(hashlib.sha1(data).digest()).decode()
     assert sorted(map(tuple, found.collect())) == [(1, 4, digest(b"text"), "response", None), (2, 0, digest(b""), "response", None), (3, 4, "Y", "revisit", 1)]
+
+
+def test_pipeline_tokens_can_be_decoded(spark):
+    path = byte_bpe.default_vocabulary()
+    tokens = corpus_pipeline.tokenize(spark, frame(spark, ODD), "")
+    assert {r["doc_id"]: bytes(r["decoded"]).decode() for r in byte_bpe.decode(tokens, path).collect()} == {i: t or "" for i, t in enumerate(ODD)}
