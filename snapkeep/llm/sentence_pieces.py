@@ -18,7 +18,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +32,7 @@ from snapkeep.llm.texts import table, text_pieces
 MODEL = "piece_bpe_32k.model"
 MARKER = "▁"
 #: Distinct marked words remembered per Python worker.
-REMEMBERED = 500_000
+REMEMBERED = 100_000
 _MARKED_WORD = re.compile(f"{MARKER}+[^{MARKER}]*")
 _CROSSING = re.compile(f"[^{MARKER}]{MARKER}")
 
@@ -57,15 +57,19 @@ class PieceModel:
         self.known: dict[str, int] = {}
         self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
-    def _learn(self, words: list[str]) -> None:
-        # The library puts the first marker back; for a marker alone it would return nothing.
-        found = self.library.encode([word[1:] for word in words], num_threads=1)
+    def segment(self, tails: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of a marker and each of ``tails``, segmented anew: their flat list and the count per tail."""
+        found = self.library.encode(tails, num_threads=1)  # the library puts the marker in front, but not of nothing
         alone = [self.library.piece_to_id(MARKER)]
-        found = [ids if word != MARKER else alone for word, ids in zip(words, found, strict=True)]
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
+        found = [ids if tail else alone for tail, ids in zip(tails, found, strict=True)]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum())), sizes
+
+    def _learn(self, words: list[str]) -> None:
+        ids, sizes = self.segment([word[1:] for word in words])
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
         self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(sizes)))
-        self.ids = np.concatenate((self.ids, np.fromiter((i for ids in found for i in ids), np.int32, int(sizes.sum()))))
+        self.ids = np.concatenate((self.ids, ids))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, without control symbols, and the count of ids per text."""

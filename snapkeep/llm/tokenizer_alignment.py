@@ -12,30 +12,38 @@ best when no other pair of its second id counts more.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, reduce
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from snapkeep.llm.byte_bpe import gathered
 from snapkeep.llm.sentence_pieces import MARKER, default_model, piece_model, read_model
 from snapkeep.llm.texts import saved, table, text_pieces
 
 VOCABULARY = "byte_bpe_50k.json"
-#: Tokens handled at once.
-PIECE_TOKENS = 500_000
+#: Bytes of text aligned at once, and tokens whose links are counted at once.
+PIECE_BYTES, PIECE_TOKENS = 500_000, 500_000
 #: Id pairs whose counts are sent to all tasks at once, at 17 bytes each; more are sent in several rounds.
 BROADCAST_PAIRS = 2_000_000
 #: Texts that make up more than this share of all documents, which are therefore at most its reciprocal, are joined by broadcast.
 HOT_SHARE = 0.001
+#: Distinct chunks of text remembered per Python worker.
+REMEMBERED = 100_000
+#: How byte-level tokenizers split texts before they merge.
+SPLITS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SEPARATORS = (",", "|", ";")
+_CHUNKS = re.compile(r"(?<=\S)(?= )")
 
 
 class TokenBytes:
@@ -50,13 +58,33 @@ class TokenBytes:
         return gathered(self.bytes, self.starts[ids], self.sizes[ids])[0].tobytes()
 
 
-def byte_level_tokens(tokenizer: Tokenizer) -> list[bytes]:
-    """Token bytes of a byte-level vocabulary, in which printable bytes stand for themselves and others for U+0100 onwards."""
+def byte_level_tokens(vocabulary: dict[str, int]) -> list[bytes]:
+    """Token bytes by id of a byte-level vocabulary, in which printable bytes stand for themselves and others for U+0100 onwards."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in printable]
     byte_of = {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
-    entries = (tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size()))
-    return [bytes(byte_of[c] for c in entry if c in byte_of) for entry in entries]
+    tokens = [b""] * (max(vocabulary.values()) + 1)
+    for entry, i in vocabulary.items():
+        tokens[i] = bytes(byte_of[c] for c in entry)
+    return tokens
+
+
+def byte_level_encoding(definition: str) -> tiktoken.Encoding:
+    """The tokenizer of a byte-level BPE definition, without special tokens.
+
+    Its pairs must be merged in the order of the ids they make, so that the ids
+    serve as ranks, and it must split texts by the usual pattern.
+    """
+    described = json.loads(definition)
+    vocabulary, splits = described["model"]["vocab"], described["pre_tokenizer"]
+    pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in described["model"]["merges"])
+    made = [vocabulary[left + right] for left, right in pairs]
+    if made != sorted(made) or splits["type"] != "ByteLevel" or splits["add_prefix_space"] or not splits.get("use_regex", True):
+        raise ValueError("not a byte-level tokenizer that merges in the order of its ids and splits by the usual pattern")
+    special = {token["content"] for token in described["added_tokens"]}
+    tokens = byte_level_tokens({entry: i for entry, i in vocabulary.items() if entry not in special})
+    ranks = {token: i for i, token in enumerate(tokens) if token}
+    return tiktoken.Encoding("first", pat_str=SPLITS, mergeable_ranks=ranks, special_tokens={})
 
 
 def piece_tokens(pieces: SentencePieceProcessor) -> list[bytes]:
@@ -65,7 +93,7 @@ def piece_tokens(pieces: SentencePieceProcessor) -> list[bytes]:
     return [bytes([int(p[3:5], 16)]) if pieces.is_byte(i) else p.replace(MARKER, " ").encode() for i, p in entries]
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Pair:
     """The two tokenizers: contents of a byte-level tokenizer definition and of a SentencePiece model, and their token bytes."""
 
@@ -80,18 +108,10 @@ def read_pair(definition: str, model: str) -> Pair:
     with open(definition, encoding="utf-8") as file:
         text = file.read()
     content = read_model(model)
-    tokens = byte_level_tokens(Tokenizer.from_str(text)), piece_tokens(SentencePieceProcessor(model_proto=content))
+    tokens = byte_level_tokens(json.loads(text)["model"]["vocab"]), piece_tokens(SentencePieceProcessor(model_proto=content))
     return Pair(text, content, *map(TokenBytes, tokens))
 
 
-@lru_cache(1)
-def _first_tokenizer(definition: str) -> Tokenizer:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the cores belong to Spark's tasks
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
-
-
 @lru_cache(1)
 def _decimals(size: int) -> TokenBytes:
     """Each number below ``size`` in decimals, followed by each of the separators."""
@@ -116,9 +136,86 @@ def _group_texts(a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.nd
     return written, np.cumsum(sizes)[until_a + until_b - 1]
 
 
-def _flat(found: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    sizes = np.fromiter(map(len, found), np.int64, len(found))
-    return np.fromiter((i for ids in found for i in ids), np.int64, int(sizes.sum())), sizes
+class _Aligner:
+    """Aligns texts by way of a table of their distinct chunks, each tokenized and aligned once.
+
+    A chunk begins at a space after something that isn't white space. Neither
+    tokenizer has a token across such a place, so a group ends there.
+    """
+
+    def __init__(self, pair: Pair):
+        self.pair = pair
+        self.first, self.second = byte_level_encoding(pair.definition), piece_model(pair.model)
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.whole = np.zeros(0, bool)
+        self.groups = np.zeros(0, np.int64)
+        # Ids of both sides and the written groups of all chunks, each with the places where a chunk ends.
+        self.parts = [(np.zeros(0, kind), np.zeros(1, np.int64)) for kind in (np.int32, np.int32, np.uint8)]
+
+    def _learn(self, chunks: list[str]) -> None:
+        found = [self.first.encode_ordinary(chunk) for chunk in chunks]
+        sizes_a = np.fromiter(map(len, found), np.int64, len(found))
+        a = np.fromiter(chain.from_iterable(found), np.int64, int(sizes_a.sum()))
+        b, sizes_b = self.second.segment([chunk[1:] for chunk in chunks])
+        b = b.astype(np.int64)
+        raw = [chunk.encode() for chunk in chunks]
+        whole = np.ones(len(chunks), bool)
+        for ids, sizes, tokens in ((a, sizes_a, self.pair.first), (b, sizes_b, self.pair.second)):
+            content = tokens.joined(ids)
+            ends = np.concatenate(([0], np.cumsum(tokens.sizes[ids])))[np.concatenate(([0], np.cumsum(sizes)))].tolist()
+            whole &= [content[x:y] == text for x, y, text in zip(ends[:-1], ends[1:], raw, strict=True)]
+        a, b = a[np.repeat(whole, sizes_a)], b[np.repeat(whole, sizes_b)]
+        ends_a, ends_b = np.cumsum(self.pair.first.sizes[a]), np.cumsum(self.pair.second.sizes[b])
+        common = np.intersect1d(ends_a, ends_b, assume_unique=True)
+        written, ends = _group_texts(a, b, ends_a, ends_b, common)
+        bytes_until = np.cumsum(np.where(whole, [len(text) for text in raw], 0))
+        groups_until = np.searchsorted(common, bytes_until, "right")
+        self.known.update(zip(chunks, range(len(self.known), len(self.known) + len(chunks)), strict=True))
+        self.whole = np.concatenate((self.whole, whole))
+        self.groups = np.concatenate((self.groups, np.diff(groups_until, prepend=0)))
+        new = (
+            (a, np.cumsum(np.where(whole, sizes_a, 0))),
+            (b, np.cumsum(np.where(whole, sizes_b, 0))),
+            (written, np.concatenate(([0], ends))[groups_until]),
+        )
+        self.parts = [
+            (np.concatenate((old, more.astype(old.dtype))), np.concatenate((places, places[-1] + added)))
+            for (old, places), (more, added) in zip(self.parts, new, strict=True)
+        ]
+
+    def align(self, texts: list[str]) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+        """Groups per text, and of the ids of both sides and the written groups a flat list with the places where texts end."""
+        chunks, counts = [], []
+        for text in texts:
+            if text:
+                chunks += _CHUNKS.split(" " + text) if self.second.cuts else [" " + text]
+            counts.append(len(chunks))
+        if len(self.known) > REMEMBERED:
+            self.forget()
+        at = np.fromiter(map(self.known.get, chunks, repeat(-1)), np.int64, len(chunks))
+        new = np.flatnonzero(at < 0)
+        if len(new):
+            unknown = [chunks[i] for i in new.tolist()]
+            self._learn(list(dict.fromkeys(unknown)))
+            at[new] = [self.known[chunk] for chunk in unknown]
+        # One chunk that can't be given back makes its text one without tokens.
+        sums = lambda values: np.diff(np.concatenate(([0], np.cumsum(values)))[counts], prepend=0)
+        kept = sums(~self.whole[at]) == 0
+        at = at[np.repeat(kept, np.diff(counts, prepend=0))]
+        counts = np.cumsum(np.where(kept, np.diff(counts, prepend=0), 0))
+        flat = []
+        for values, places in self.parts:
+            taken, sizes = gathered(values, places[at], places[at + 1] - places[at])
+            flat.append((taken, np.concatenate(([0], np.concatenate(([0], np.cumsum(sizes)))[counts]))))
+        return sums(self.groups[at]), flat
+
+
+@lru_cache(1)
+def _aligner(pair: Pair) -> _Aligner:
+    return _Aligner(pair)
 
 
 def align(texts: DataFrame, pair: Pair) -> DataFrame:
@@ -132,35 +229,15 @@ def align(texts: DataFrame, pair: Pair) -> DataFrame:
     sent = texts.sparkSession.sparkContext.broadcast(pair)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = sent.value
-        first, second = _first_tokenizer(own.definition), piece_model(own.model)
-        for part, data, offsets in text_pieces(batches, 2):
-            raw = [data[x:y].tobytes() for x, y in zip(offsets[:-1], offsets[1:], strict=True)]
-            strings = [text.decode() for text in raw]
-            a, sizes_a = _flat([e.ids for e in first.encode_batch_fast([" " + s for s in strings], add_special_tokens=False)])
-            b, sizes_b = second.encode(strings)
-            b = b.astype(np.int64)
-            whole = np.array([bool(text) for text in raw])
-            for ids, sizes, tokens in ((a, sizes_a, own.first), (b, sizes_b, own.second)):
-                for row, (x, n) in enumerate(zip(np.cumsum(sizes) - sizes, sizes, strict=True)):
-                    whole[row] = whole[row] and tokens.joined(ids[x:x + n]) == b" " + raw[row]
-            a, b = a[np.repeat(whole, sizes_a)], b[np.repeat(whole, sizes_b)]
-            ends_a, ends_b = np.cumsum(own.first.sizes[a]), np.cumsum(own.second.sizes[b])
-            common = np.intersect1d(ends_a, ends_b, assume_unique=True)
-            written, ends = _group_texts(a, b, ends_a, ends_b, common)
-            bytes_until = np.cumsum(np.where(whole, np.diff(offsets) + 1, 0))
-            groups_until = np.searchsorted(common, bytes_until, "right")
-            cuts = np.concatenate(([0], np.concatenate(([0], ends))[groups_until]))
-            groups = [written[x:max(x, y - 1)].tobytes().decode() for x, y in zip(cuts[:-1], cuts[1:], strict=True)]
-            lists = [
-                pa.ListArray.from_arrays(
-                    pa.array(np.concatenate(([0], np.cumsum(np.where(whole, sizes, 0)))).astype(np.int32)), pa.array(ids.astype(np.int32))
-                )
-                for ids, sizes in ((a, sizes_a), (b, sizes_b))
-            ]
-            counts = pa.array(np.diff(groups_until, prepend=0), pa.int64())
+        aligner = _aligner(sent.value)
+        for part, data, offsets in text_pieces(batches, 2, PIECE_BYTES):
+            strings = [data[x:y].tobytes().decode() for x, y in zip(offsets[:-1], offsets[1:], strict=True)]
+            n_groups, (*ids, (written, places)) = aligner.align(strings)
+            content, places = written.tobytes().decode(), places.tolist()
+            groups = [content[x:max(x, y - 1)] for x, y in zip(places[:-1], places[1:], strict=True)]  # less the last separator
+            lists = [pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(values)) for values, ends in ids]
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), part.column(1), *lists, counts, pa.array(groups, pa.string())],
+                [part.column(0), part.column(1), *lists, pa.array(n_groups), pa.array(groups, pa.string())],
                 ["text_id", "copies", "a_ids", "b_ids", "n_groups", "groups"],
             )
 
@@ -180,7 +257,8 @@ def _links(batches: Iterator[pa.RecordBatch], pair: Pair) -> Iterator[tuple[pa.R
             a, b = (rows.column(i).flatten().to_numpy().astype(np.int64) for i in (2, 3))
             ends_a, ends_b = np.cumsum(pair.first.sizes[a]), np.cumsum(pair.second.sizes[b])
             # Between two neighbouring ends, of whichever side, lies what one token of each side shares.
-            shared = np.union1d(ends_a, ends_b)
+            shared = np.sort(np.concatenate((ends_a, ends_b)), kind="stable")
+            shared = shared[np.diff(shared, prepend=0) > 0]
             links = (a[np.searchsorted(ends_a, shared)] << 32) | b[np.searchsorted(ends_b, shared)]
             until = np.concatenate(([0], ends_a))[rows.column(2).offsets.to_numpy()[1:] - rows.column(2).offsets.to_numpy()[0]]
             yield rows, links, np.searchsorted(until, shared)

@@ -67,7 +67,7 @@ def aligned_by_hand(text, first, second):
         return [], []
     sides = []
     for ids, content in (
-        (first.encode(" " + text, add_special_tokens=False).ids, tokenizer_alignment.byte_level_tokens(first)),
+        (first.encode(" " + text, add_special_tokens=False).ids, tokenizer_alignment.byte_level_tokens(first.get_vocab())),
         (second.encode(text), tokenizer_alignment.piece_tokens(second)),
     ):
         place, spans = 0, []
