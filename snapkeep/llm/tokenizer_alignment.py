@@ -38,12 +38,13 @@ PIECE_BYTES, PIECE_TOKENS = 500_000, 500_000
 BROADCAST_PAIRS = 2_000_000
 #: Texts that make up more than this share of all documents, which are therefore at most its reciprocal, are joined by broadcast.
 HOT_SHARE = 0.001
-#: Distinct chunks of text remembered per Python worker.
-REMEMBERED = 100_000
+#: Distinct chunks of text remembered per Python worker, and how many new ones are tokenized as one text.
+REMEMBERED, LINE = 100_000, 64
 #: How byte-level tokenizers split texts before they merge.
 SPLITS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SEPARATORS = (",", "|", ";")
-_CHUNKS = re.compile(r"(?<=\S)(?= )")
+_WIDE = re.compile(r"\s |^ ")
+_CHUNK_ENDS = re.compile(r"(?<=\S) ")
 
 
 class TokenBytes:
@@ -136,11 +137,16 @@ def _group_texts(a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.nd
     return written, np.cumsum(sizes)[until_a + until_b - 1]
 
 
+def _chunks(text: str) -> list[str]:
+    return _CHUNK_ENDS.split(text) if _WIDE.search(text) else text.split(" ")
+
+
 class _Aligner:
     """Aligns texts by way of a table of their distinct chunks, each tokenized and aligned once.
 
     A chunk begins at a space after something that isn't white space. Neither
-    tokenizer has a token across such a place, so a group ends there.
+    tokenizer has a token across such a place, so a group ends there. Chunks
+    are kept without their first space, which all have.
     """
 
     def __init__(self, pair: Pair):
@@ -155,32 +161,43 @@ class _Aligner:
         # Ids of both sides and the written groups of all chunks, each with the places where a chunk ends.
         self.parts = [(np.zeros(0, kind), np.zeros(1, np.int64)) for kind in (np.int32, np.int32, np.uint8)]
 
-    def _learn(self, chunks: list[str]) -> None:
-        found = [self.first.encode_ordinary(chunk) for chunk in chunks]
-        sizes_a = np.fromiter(map(len, found), np.int64, len(found))
-        a = np.fromiter(chain.from_iterable(found), np.int64, int(sizes_a.sum()))
-        b, sizes_b = self.second.segment([chunk[1:] for chunk in chunks])
-        b = b.astype(np.int64)
-        raw = [chunk.encode() for chunk in chunks]
+    def _tokens(self, chunks: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The ids of all chunks, those of chunks that can't be given back left out, and their count per chunk; for both sides."""
+        first = [self.first.encode_ordinary(" " + chunk) for chunk in chunks]
+        sizes = np.fromiter(map(len, first), np.int64, len(first))
+        sides = (np.fromiter(chain.from_iterable(first), np.int64, int(sizes.sum())), sizes), self.second.segment(chunks)
         whole = np.ones(len(chunks), bool)
-        for ids, sizes, tokens in ((a, sizes_a, self.pair.first), (b, sizes_b, self.pair.second)):
-            content = tokens.joined(ids)
-            ends = np.concatenate(([0], np.cumsum(tokens.sizes[ids])))[np.concatenate(([0], np.cumsum(sizes)))].tolist()
-            whole &= [content[x:y] == text for x, y, text in zip(ends[:-1], ends[1:], raw, strict=True)]
-        a, b = a[np.repeat(whole, sizes_a)], b[np.repeat(whole, sizes_b)]
+        for (ids, sizes), tokens in zip(sides, (self.pair.first, self.pair.second), strict=True):
+            places = np.concatenate(([0], np.cumsum(sizes))).tolist()
+            back = [tokens.joined(ids[x:y]) == (" " + c).encode() for x, y, c in zip(places[:-1], places[1:], chunks, strict=True)]
+            whole &= np.array(back, bool)
+        return ((ids[np.repeat(whole, sizes)], np.where(whole, sizes, 0)) for ids, sizes in sides)
+
+    def _tokens_of_words(self, words: list[str], ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The same for chunks that can be put one after another, as none ends in white space or holds a marker."""
+        lines = [" ".join(words[i:i + LINE]) for i in range(0, len(words), LINE)]
+        for found, tokens in (
+            ((self.first.encode_ordinary(" " + line) for line in lines), self.pair.first),
+            (self.second.library.encode(lines, num_threads=1), self.pair.second),
+        ):
+            ids = np.fromiter(chain.from_iterable(found), np.int64)
+            yield ids, np.diff(np.searchsorted(np.cumsum(tokens.sizes[ids]), ends, "right"), prepend=0)
+
+    def _learn(self, chunks: list[str]) -> None:
+        words = [c for c in chunks if c and not c[-1].isspace() and MARKER not in c] if self.second.cuts else []
+        others = list(set(chunks).difference(words))
+        chunks = words + others
+        lengths = np.array([len(c.encode()) + 1 for c in chunks])
+        sides = zip(self._tokens_of_words(words, np.cumsum(lengths[:len(words)])), self._tokens(others), strict=True)
+        (a, sizes_a), (b, sizes_b) = (tuple(map(np.concatenate, zip(*side, strict=True))) for side in sides)
         ends_a, ends_b = np.cumsum(self.pair.first.sizes[a]), np.cumsum(self.pair.second.sizes[b])
         common = np.intersect1d(ends_a, ends_b, assume_unique=True)
         written, ends = _group_texts(a, b, ends_a, ends_b, common)
-        bytes_until = np.cumsum(np.where(whole, [len(text) for text in raw], 0))
-        groups_until = np.searchsorted(common, bytes_until, "right")
+        groups_until = np.searchsorted(common, np.cumsum(np.where(sizes_a > 0, lengths, 0)), "right")
         self.known.update(zip(chunks, range(len(self.known), len(self.known) + len(chunks)), strict=True))
-        self.whole = np.concatenate((self.whole, whole))
+        self.whole = np.concatenate((self.whole, sizes_a > 0))
         self.groups = np.concatenate((self.groups, np.diff(groups_until, prepend=0)))
-        new = (
-            (a, np.cumsum(np.where(whole, sizes_a, 0))),
-            (b, np.cumsum(np.where(whole, sizes_b, 0))),
-            (written, np.concatenate(([0], ends))[groups_until]),
-        )
+        new = (a, np.cumsum(sizes_a)), (b, np.cumsum(sizes_b)), (written, np.concatenate(([0], ends))[groups_until])
         self.parts = [
             (np.concatenate((old, more.astype(old.dtype))), np.concatenate((places, places[-1] + added)))
             for (old, places), (more, added) in zip(self.parts, new, strict=True)
@@ -191,7 +208,7 @@ class _Aligner:
         chunks, counts = [], []
         for text in texts:
             if text:
-                chunks += _CHUNKS.split(" " + text) if self.second.cuts else [" " + text]
+                chunks += _chunks(text) if self.second.cuts else [text]
             counts.append(len(chunks))
         if len(self.known) > REMEMBERED:
             self.forget()
