@@ -1,6 +1,7 @@
 """Pieces, aligned tokenizers and lexical search against the libraries and brute force, on small rows made up for the tests."""
 
 import hashlib
+import math
 import os
 import random
 from collections import Counter
@@ -9,7 +10,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from snapkeep.llm import sentence_pieces, tokenizer_alignment
+from snapkeep.llm import lexical_search, sentence_pieces, tokenizer_alignment
 
 SCHEMA = "doc_id long, text string, copies int, text_id int, token_ids int"
 ODD = [
@@ -125,3 +126,51 @@ def test_pair_counts_in_parts_give_the_same_sums(spark, texts):
 def test_alignment_of_no_documents(spark, tmp_path):
     frame(spark, ["a"]).limit(0).write.parquet(str(tmp_path / "documents.parquet"))
     assert tokenizer_alignment.document_alignment(spark, str(tmp_path)).count() == 0
+
+
+def best_by_hand(documents, query, best=20):
+    """Scores every document by the formula."""
+    terms = {i: Counter(lexical_search.terms_of(t)) for i, t in documents}
+    held = Counter(term for own in terms.values() for term in own)
+    n_docs, n_terms = sum(map(bool, terms.values())), sum(sum(own.values()) for own in terms.values())
+    scores = []
+    for i, own in terms.items():
+        norm = 75 + 25 * sum(own.values()) * n_docs // max(1, n_terms)
+        score = sum(
+            math.floor(1000 * math.log((2 * n_docs + 2) / (2 * held[t] + 1))) * (10**9 * own[t] // (1000 * own[t] + 12 * norm))
+            for t in lexical_search.terms_of(query)
+            if t in own
+        )
+        if score:
+            scores.append((-score, i))
+    return [(rank, i, -score) for rank, (score, i) in enumerate(sorted(scores)[:best], 1)]
+
+
+@pytest.mark.parametrize("shard_bytes", [1 << 30, 20_000])
+def test_search_equals_brute_force(spark, texts, shard_bytes, tmp_path):
+    rng = random.Random(8)
+    words = [f"w{int(rng.paretovariate(0.7)) % 3000}" for _ in range(4000)]
+    made = [" ".join(rng.choice(words) for _ in range(rng.randint(1, 400))) for _ in range(900)]
+    made += [made[0]] * 300 + ["w1 " * 70_000, "W1 É é x-y", *texts]
+    queries = [*made[:25], "w1 w1 w1 w2", "W1,é;É", "nowhere", "", None, "w7 " * 50 + "w8"]
+    lexical_search.build_index(frame(spark, made), shard_bytes=shard_bytes).write.parquet(str(tmp_path / "index"))
+    index = spark.read.parquet(str(tmp_path / "index"))
+    asked = spark.createDataFrame(list(enumerate(queries)), "item_id int, text string")
+    found = {}
+    for item, *row in sorted(lexical_search.search(index, asked).collect()):
+        found.setdefault(item, []).append(tuple(row))
+    for item, query in enumerate(queries):
+        assert found.get(item, []) == best_by_hand(list(enumerate(made)), query)
+
+
+def test_search_in_rounds_and_of_nothing(spark, monkeypatch):
+    docs = frame(spark, ["a b", "b c", "c d a", None])
+    index = lexical_search.build_index(docs).cache()
+    asked = spark.createDataFrame([("x", "a"), ("y", "b c"), ("x", "d"), (None, "c")], "item_id string, text string")
+    whole = sorted(lexical_search.search(index, asked).collect(), key=str)
+    monkeypatch.setattr(lexical_search, "ROUND_CHARACTERS", 1)
+    assert sorted(lexical_search.search(index, asked).collect(), key=str) == whole
+    assert lexical_search.search(index, asked.limit(0)).schema.simpleString() == lexical_search.search(index, asked).schema.simpleString()
+    assert lexical_search.search(index, asked.limit(0)).count() == 0
+    assert lexical_search.search(lexical_search.build_index(docs.limit(0)), asked).count() == 0
+    index.unpersist()
