@@ -1,5 +1,6 @@
 """Keyed tables: create, upsert and replace semantics, publishing, and layout."""
 
+import os
 import re
 import uuid
 
@@ -92,10 +93,98 @@ def test_replace(spark, table):
     assert spark.table(table).columns == ["id", "name", "qty"]
 
 
-def test_old_version_dropped_after_publish(spark, table):
-    first = keyed.table_info(spark, table).physical
-    keyed.upsert(spark, spark.createDataFrame([(5, "e", 5)], SCHEMA), table)
-    assert not spark.catalog.tableExists(first)
+def files(spark, name):
+    """The files of each bucket of the current version."""
+    found = {}
+    for file in spark.table(keyed.table_info(spark, name).physical).inputFiles():
+        found.setdefault(int(re.search(r"__bucket=(\d+)/", file).group(1)), set()).add(file)
+    return found
+
+
+def test_upsert_rewrites_only_the_buckets_of_its_keys(spark, table):
+    keyed.upsert(spark, spark.range(100).selectExpr("id", "'x' name", "cast(id AS int) qty"), table)
+    before = files(spark, table)
+    bucket = spark.range(100).select("id", keyed.bucket_of(["id"], 15).alias("b")).where("b = 4")
+    keyed.upsert(spark, bucket.selectExpr("id", "'y' name", "0 qty"), table)
+    after = files(spark, table)
+    assert {b for b in before if before[b] != after[b]} == {4}
+    assert spark.table(table).where("name = 'y'").count() == bucket.count()
+    assert spark.table(table).count() == 100
+
+
+def test_batch_without_rows_writes_nothing(spark, table):
+    version = keyed.table_info(spark, table)
+    assert keyed.upsert(spark, spark.createDataFrame([], SCHEMA), table) == version
+
+
+def test_deletions(spark, table):
+    changes = spark.createDataFrame([(1, None, None, True), (3, "c", 30, False), (4, "d", 40, None), (9, "z", 0, True)], SCHEMA + ", gone boolean")
+    keyed.upsert(spark, changes, table, deduplicate=False, deleted="gone")
+    assert rows(spark, table) == [(2, "b", 20), (3, "c", 30), (4, "d", 40)]
+    keyed.upsert(spark, changes.selectExpr("id", "name", "qty", "true gone"), table, deduplicate=False, deleted="gone")
+    keyed.upsert(spark, spark.createDataFrame([(2, True)], "id bigint, gone boolean"), table, deduplicate=False, deleted="gone")
+    assert rows(spark, table) == []
+
+
+def test_read_opened_before_later_writes_can_be_finished(spark, table):
+    opened = spark.table(table)
+    keyed.upsert(spark, spark.createDataFrame([(1, "A", 11)], SCHEMA), table)
+    keyed.publish(spark, spark.createDataFrame([(5, "e", 5)], SCHEMA), table, ["id"])
+    assert sorted(map(tuple, opened.collect())) == START
+    assert [v["current"] for v in keyed.versions(spark, table)] == [False, False, True]
+
+
+def test_versions_expire_with_the_files_that_only_they_use(spark, table):
+    first = files(spark, table)
+    keyed.upsert(spark, spark.createDataFrame([(1, "A", 11)], SCHEMA), table)
+    assert keyed.expire_versions(spark, table, keep_seconds=0) == []
+    assert len(keyed.versions(spark, table)) == 1
+    assert rows(spark, table) == [(1, "A", 11), (2, "b", 20)]  # row 2 is still in the first version's files
+    kept = set().union(*first.values()) & set().union(*files(spark, table).values())
+    assert len(kept) == 1
+    keyed.publish(spark, spark.createDataFrame(START, SCHEMA), table, ["id"])
+    assert keyed.expire_versions(spark, table, keep_seconds=0) == []
+    assert not any(os.path.exists(file.removeprefix("file://")) for file in kept)
+
+
+def test_stopped_write_leaves_nothing_behind(spark, table):
+    def tables():
+        return {r["tableName"] for r in spark.sql("SHOW TABLES IN kt").collect()}
+
+    before = tables()
+    broken = spark.range(100).selectExpr("id", "'x' name", "cast(if(id = 99, raise_error('stop'), 1) AS int) qty")
+    for write in (keyed.upsert, lambda *args: keyed.publish(*args, ["id"])):
+        with pytest.raises(Exception, match="stop"):
+            write(spark, broken, table)
+    assert tables() == before
+    assert rows(spark, table) == START
+
+
+def test_files_of_other_processes_are_listed_not_removed(spark, table, monkeypatch):
+    monkeypatch.setattr(keyed, "_written", set())  # as in a new process
+    keyed.publish(spark, spark.createDataFrame(START, SCHEMA), table, ["id"])
+    (left,) = keyed.expire_versions(spark, table, keep_seconds=0)
+    assert sorted(map(tuple, spark.table(left).drop(keyed.BUCKET).collect())) == START
+
+
+@pytest.mark.parametrize("most", [1000, 2])
+def test_lookup_reads_only_the_buckets_of_its_keys(spark, table, most, monkeypatch):
+    monkeypatch.setattr(keyed, "LOOKUP_KEYS", most)
+    keyed.publish(spark, spark.range(5000).selectExpr("id", "'x' name", "cast(id AS int) qty"), table, ["id"])
+    wanted = spark.createDataFrame([(i,) for i in (7, 8, 7, 4999, 6000, None)], "id int")
+    found = keyed.lookup(spark, table, wanted)
+    assert sorted(r["id"] for r in found.collect()) == [7, 8, 4999]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    buckets = {r[0] for r in wanted.na.drop().selectExpr("cast(id AS bigint) id").select(keyed.bucket_of(["id"], 15)).collect()}
+    pruned = re.search(r"PartitionFilters: \[__bucket#\d+ IN \(([\d,]+)\)", plan).group(1)
+    assert set(map(int, pruned.split(","))) == buckets
+
+
+def test_lookup_on_a_composite_key(spark):
+    rows_ = spark.range(300).selectExpr("id DIV 3 AS a", "cast(id % 3 AS int) AS b", "id AS v")
+    keyed.create_keyed_table(spark, rows_, "kt.pairs", ["a", "b"], override=True)
+    wanted = spark.createDataFrame([(1, 2), (5, 0), (5, 9)], "a bigint, b int")
+    assert sorted(r["v"] for r in keyed.lookup(spark, "kt.pairs", wanted).collect()) == [5, 15]
 
 
 def test_upsert_does_not_shuffle_stored_side(spark, table):
