@@ -18,6 +18,7 @@ from snapkeep.operators.columns import (
 from snapkeep.operators.normalize import normalize_documents as normalize_documents_op
 from snapkeep.operators.normalize import normalize_relational as normalize_relational_op
 from snapkeep.sources import documents as docsrc
+from snapkeep.sources.collections import MEMBER_DOCUMENT
 from snapkeep.sources.folder import SnapshotFolder
 
 MEMBER_EXPORT = "crm_member_docs"
@@ -38,7 +39,7 @@ def normalize_event_log(spark: SparkSession, folder: str) -> DataFrame:
 def normalize_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every member document flattened to text columns; ``_id`` rendered as an object."""
     lines = SnapshotFolder(spark, folder).table(MEMBER_EXPORT)
-    return normalize_documents_op(docsrc.document_scan(lines))
+    return normalize_documents_op(docsrc.document_scan(lines, declared=MEMBER_DOCUMENT))
 
 
 # The two fields of a member document the id job reads.

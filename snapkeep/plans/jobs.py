@@ -31,6 +31,7 @@ from snapkeep.operators.normalize import normalize_documents, normalize_relation
 from snapkeep.plans.specs import LoadSpec
 from snapkeep.sinks import keyed
 from snapkeep.sources import documents as docsrc
+from snapkeep.sources.collections import DECLARED
 from snapkeep.sources.relational import range_scan
 
 log = logging.getLogger(__name__)
@@ -214,9 +215,9 @@ def load_document_collection(
     """
     keys = [k.lower() for k in (spec.key_columns or ("_id",))]
     # The staged lines hold their parsed values, so quarantine, schema and winners don't parse the text again.
-    with keyed.staged_rows(spark, docsrc.classify_lines(lines, column), spec.target) as staged:
+    with keyed.staged_rows(spark, docsrc.with_key(docsrc.classify_lines(lines, column)), spec.target) as staged:
         save_quarantine(spark, staged.where(F.col(docsrc.REASON).isNotNull()).select(docsrc.LINE, docsrc.REASON), spec.target)
-        schema = docsrc.infer_schema(staged.where(F.col(docsrc.REASON).isNull()))
+        schema = docsrc.infer_schema(staged.where(F.col(docsrc.REASON).isNull()), DECLARED.get(spec.source_table))
         order = spec.order_columns[0] if spec.order_columns else "updatedAt"
         winners = latest_staged_documents(staged, order)
         rows = require_keys(flatten_members(winners, schema, spec.default_columns), keys)

@@ -77,9 +77,10 @@ def keyed_table_layout(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keyed_table_create(spark: SparkSession, folder: str) -> DataFrame:
-    """dw.order_lines_copy created from shop.order_lines unless it exists."""
+    """dw.order_lines_copy created anew from shop.order_lines; a second create without override keeps it."""
     lines = SnapshotFolder(spark, folder).table("shop_order_lines")
-    info = keyed.create_keyed_table(spark, lines, "dw.order_lines_copy", ["order_id", "line_no"], override=False)
+    keyed.create_keyed_table(spark, lines, "dw.order_lines_copy", ["order_id", "line_no"])
+    info = keyed.create_keyed_table(spark, lines.limit(0), "dw.order_lines_copy", ["order_id", "line_no"], override=False)
     return spark.table(info.name)
 
 
@@ -170,7 +171,8 @@ def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     lines = jobs.load_relational_snapshot(spark, lines_spec, f.source(lines_spec), f.catalog())
     members_spec = f.spec(MEMBERS_SPEC)
     members = jobs.load_document_collection(spark, members_spec, f.lines(members_spec))
-    member_docs = docsrc.document_lines(f.lines(members_spec)).select(docsrc.document_id(F.col(docsrc.PARSED)).alias("_id"))
+    documents = docsrc.with_key(docsrc.classify_lines(f.lines(members_spec))).where(F.col(docsrc.REASON).isNull())
+    member_docs = documents.select(docsrc.document_id(F.col(docsrc.PARSED)).alias("_id"))
     parts = [
         reports.reconcile(f.table("shop_orders"), ["orderId"], spark.table(orders.name), orders.name),
         reports.reconcile(f.table("shop_order_lines"), ["order_id", "line_no"], spark.table(lines.name), lines.name),

@@ -19,6 +19,7 @@ from snapkeep.plans import jobs, load_jobs
 from snapkeep.plans.specs import LoadSpec
 from snapkeep.sinks import keyed
 from snapkeep.sources import documents as docsrc
+from snapkeep.sources.collections import MEMBER_DOCUMENT
 from snapkeep.sources.folder import SnapshotFolder
 
 MEMBER_EXPORTS = "crm_member_updates"
@@ -31,16 +32,17 @@ def _staged_exports(spark: SparkSession, folder: str) -> Iterator[tuple[LoadSpec
     spec = f.spec(load_jobs.MEMBERS_SPEC)
     snapshot = f.lines(spec).select(F.lit(0).cast("long").alias(EXPORT), "doc")
     later = f.table(MEMBER_EXPORTS).select(F.col(EXPORT).cast("long").alias(EXPORT), "doc")
-    with keyed.staged_rows(spark, docsrc.classify_lines(snapshot.union(later), "doc", EXPORT), spec.target) as staged:
+    lines = docsrc.with_key(docsrc.classify_lines(snapshot.union(later), "doc", EXPORT))
+    with keyed.staged_rows(spark, lines, spec.target) as staged:
         yield spec, staged
 
 
 def _flattened(staged: DataFrame, winners: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """``winners`` with the columns and types that the snapshot alone gives dw.members."""
     docs = staged.where(F.col(docsrc.REASON).isNull())
-    own = docsrc.infer_schema(docs.where(F.col(EXPORT) == 0))
+    own = docsrc.infer_schema(docs.where(F.col(EXPORT) == 0), MEMBER_DOCUMENT)
     table = jobs.flatten_members(docs.limit(0), own).schema
-    common = T.StructType([field for field in docsrc.infer_schema(docs).fields if field.name in own.names])
+    common = T.StructType([field for field in docsrc.infer_schema(docs, MEMBER_DOCUMENT).fields if field.name in own.names])
     rows = jobs.flatten_members(winners, common, keep=keep)
     same = [F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) if rows.schema[f.name].dataType != f.dataType else F.col(f"`{f.name}`") for f in table]
     return rows.select(*keep, *same)

@@ -137,7 +137,7 @@ _MEMBER_LINES = """
 SELECT doc,
        CASE WHEN regexp_matches(doc, '^\\s*$') THEN 'empty'
             WHEN NOT json_valid(doc) OR NOT regexp_matches(doc, '^\\s*\\{') THEN 'not_json'
-            WHEN coalesce(json_type(json_extract(doc, '$._id')), 'NULL') = 'NULL' THEN 'no_id'
+            WHEN json_extract(doc, '$._id') IS NULL THEN 'no_id'
        END AS reason,
        CASE WHEN json_valid(doc) THEN coalesce(json_extract_string(doc, '$._id."$oid"'), json_extract_string(doc, '$._id')) END AS id
 FROM crm_member_docs
@@ -183,7 +183,7 @@ WITH d AS (
               ELSE TRY_CAST(json_extract_string(doc, '$.updatedAt."$date"') AS TIMESTAMPTZ) END AS updated
   FROM ({_MEMBER_DOCUMENTS}))
 SELECT id AS _id, count(*) AS copies, count(DISTINCT doc) AS versions, max(updated) AS latest_updated_at
-FROM d GROUP BY id HAVING count(*) > 1
+FROM d WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
 """
 
 MEMBER_OBJECT_IDS_SQL = f"""

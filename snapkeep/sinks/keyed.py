@@ -335,10 +335,10 @@ def create_keyed_table(
     name: str,
     keys: Sequence[str],
     buckets: int = DEFAULT_BUCKETS,
-    override: bool = False,
+    override: bool = True,
     lowercase: bool = True,
 ) -> KeyedTable:
-    """Create a keyed table from ``df``; an existing one is kept unless ``override``.
+    """Create a keyed table from ``df``, in place of an existing one; without ``override`` that is kept.
 
     Keys are marked non-null (a NULL key fails the write) and come first.
     """

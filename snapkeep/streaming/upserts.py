@@ -32,6 +32,7 @@ from snapkeep.operators.columns import DefaultColumn, add_default_columns, lower
 from snapkeep.operators.dedup import split_null_keys
 from snapkeep.operators.normalize import normalize_relational
 from snapkeep.plans.jobs import flatten_members, quarantine_name
+from snapkeep.sources.collections import MEMBER_DOCUMENT
 from snapkeep.sinks import keyed
 from snapkeep.sources import documents as docsrc
 
@@ -135,53 +136,6 @@ def start_extract_upserts(
     return [upserts, quarantine]
 
 
-# Declared shape of a member document, as the export writes it.  Fields not
-# listed are ignored by the stream.
-MEMBER_DOCUMENT = T.StructType(
-    [
-        T.StructField("_id", T.StructType([T.StructField("$oid", T.StringType())])),
-        T.StructField(
-            "address",
-            T.StructType(
-                [
-                    T.StructField("city", T.StringType()),
-                    T.StructField("geo", T.StructType([T.StructField("lat", T.DoubleType()), T.StructField("lon", T.DoubleType())])),
-                    T.StructField("zip", T.StringType()),
-                ]
-            ),
-        ),
-        T.StructField("avatar", T.StructType([T.StructField("$binary", T.StructType([T.StructField("base64", T.StringType()), T.StructField("subType", T.StringType())]))])),
-        T.StructField("balance", T.StructType([T.StructField("$numberDecimal", T.StringType())])),
-        T.StructField("birthday", T.StructType([T.StructField("$date", T.VariantType())])),
-        T.StructField("createdAt", T.StructType([T.StructField("$date", T.VariantType())])),
-        T.StructField("deletedAt", T.StringType()),
-        T.StructField(
-            "devices",
-            T.ArrayType(
-                T.StructType(
-                    [
-                        T.StructField("lastSeen", T.StructType([T.StructField("$date", T.VariantType())])),
-                        T.StructField("os", T.StringType()),
-                        T.StructField("ver", T.StringType()),
-                    ]
-                )
-            ),
-        ),
-        T.StructField("email", T.StringType()),
-        T.StructField("legacyId", T.StructType([T.StructField("$numberLong", T.StringType())])),
-        T.StructField("level", T.VariantType()),
-        T.StructField("memberNo", T.StructType([T.StructField("$numberLong", T.StringType())])),
-        T.StructField("name", T.StringType()),
-        T.StructField("note", T.StringType()),
-        T.StructField("prefs", T.StructType([T.StructField("lang", T.StringType()), T.StructField("newsletter", T.BooleanType())])),
-        T.StructField("status", T.StringType()),
-        T.StructField("tags", T.ArrayType(T.StringType())),
-        T.StructField("updatedAt", T.StructType([T.StructField("$date", T.VariantType())])),
-        T.StructField("vipSince", T.StructType([T.StructField("$date", T.VariantType())])),
-    ]
-)
-
-
 def start_document_upserts(
     spark: SparkSession,
     lines: DataFrame,
@@ -199,7 +153,7 @@ def start_document_upserts(
     Per ``_id`` the document with the latest ``order_field`` wins, then the
     greater line text.  Bad lines go to ``<target>_quarantine``.
     """
-    classified = docsrc.classify_lines(lines, column)
+    classified = docsrc.with_key(docsrc.classify_lines(lines, column))
     trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
     bad = classified.where(F.col(docsrc.REASON).isNotNull()).select(docsrc.LINE, docsrc.REASON)
     quarantine = (

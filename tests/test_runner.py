@@ -1,6 +1,7 @@
 """Running the load specs, stopping part way (also during a write), and resuming."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -105,3 +106,17 @@ def test_resume_after_failed_write(spark, sf, uninterrupted, monkeypatch):
     monkeypatch.setattr(keyed, "publish", real)
     assert status_rows(load_jobs.resume_load_specs(spark, sf)) == uninterrupted[0]
     assert table_rows(spark) == uninterrupted[1]
+
+
+def test_runs_at_the_same_time_log_every_step(spark):
+    def run(number: int) -> None:
+        log = runner.RunLog(spark, "dw.shared_log")
+        for batch in range(8):
+            log.append(run_id=f"run{number}", step="batch", spec_id=number, batch_id=batch)
+
+    with ThreadPoolExecutor(3) as threads:
+        list(threads.map(run, range(3)))
+    log = runner.RunLog(spark, "dw.shared_log")
+    assert [log.progress(f"run{i}")[1] for i in range(3)] == [{i: set(range(8))} for i in range(3)]
+    spark.sql("DROP TABLE dw.shared_log")  # as in a session whose catalog is new
+    assert runner.RunLog(spark, "dw.shared_log").entries("run1").count() == 8
