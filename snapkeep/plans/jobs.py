@@ -32,7 +32,7 @@ from snapkeep.plans.specs import LoadSpec
 from snapkeep.sinks import keyed
 from snapkeep.sources import documents as docsrc
 from snapkeep.sources.collections import DECLARED
-from snapkeep.sources.relational import range_scan
+from snapkeep.sources.relational import even_range_scan
 
 log = logging.getLogger(__name__)
 
@@ -62,12 +62,16 @@ def save_quarantine(spark: SparkSession, rows: DataFrame, target: str) -> str:
 def relational_rows(spec: LoadSpec, source, catalog: DataFrame, split: bool = True) -> DataFrame:
     """Source rows converted by catalog type, with defaults and lower-cased names."""
     if split and source.needs_split and spec.partition_column and spec.num_partitions:
-        df = range_scan(source, spec.source_table, spec.partition_column, int(spec.num_partitions))
+        df = even_range_scan(source, spec.source_table, spec.partition_column, int(spec.num_partitions))
     else:
         df = source.read(spec.source_table)
-    df = normalize_relational(df, table_columns(catalog, spec.source_table))
-    df = lowercase_columns(df)
-    return add_default_columns(df, spec.default_columns)
+    return converted_rows(spec, df, catalog)
+
+
+def converted_rows(spec: LoadSpec, rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Rows of the spec's source table converted by catalog type, with defaults and lower-cased names."""
+    rows = lowercase_columns(normalize_relational(rows, table_columns(catalog, spec.source_table)))
+    return add_default_columns(rows, spec.default_columns)
 
 
 def load_relational_snapshot(

@@ -1,27 +1,112 @@
-"""Loads from the live sources that load specs name, instead of a snapshot folder."""
+"""Loads from the live sources that load specs name, instead of a snapshot folder.
+
+A large table is read in ranges, one query each, while the source goes on
+changing: some ranges show a change and others, read before it, don't.
+:func:`load_while_changing` ends in one state nevertheless.  It notes where the
+source's changes stand before the first range, and after the last one reads
+again what has changed since, until nothing new comes.  Rows that the source
+deletes meanwhile are out of reach: nothing is left of them to be read.
+"""
 
 from __future__ import annotations
 
+import datetime
+import logging
 from collections.abc import Mapping
+from dataclasses import dataclass, replace
+from typing import Any, Protocol
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from snapkeep.operators.columns import require_keys
+from snapkeep.operators.dedup import split_null_keys
 from snapkeep.plans import jobs
 from snapkeep.plans.specs import LoadSpec
 from snapkeep.sinks import keyed
 from snapkeep.sources.relational import JdbcSource, read_catalog
 
+log = logging.getLogger(__name__)
+
+#: How often changes are read again before a load gives up on a source that never rests.
+MOST_ROUNDS = 20
+
+
+class Changes(Protocol):
+    """What a source can say of its changes."""
+
+    def position(self) -> Any:
+        """Where its changes stand now."""
+
+    def since(self, table: str, position: Any) -> DataFrame:
+        """The present rows of all keys that changed after ``position``; others may be among them."""
+
+
+@dataclass(frozen=True)
+class ChangesByTime:
+    """Changes found by a column that the database sets whenever it changes a row.
+
+    ``margin_seconds`` covers transactions that were open when the position was
+    noted: their rows bear an earlier time than the one at which they appear.
+    """
+
+    source: JdbcSource
+    column: str
+    margin_seconds: int = 600
+
+    def position(self) -> datetime.datetime:
+        return self.source.query("SELECT CURRENT_TIMESTAMP AS noted").first()[0]
+
+    def since(self, table: str, position: datetime.datetime) -> DataFrame:
+        first = (position - datetime.timedelta(seconds=self.margin_seconds)).strftime("%Y-%m-%d %H:%M:%S")
+        return self.source.read_where(table, [f"{self.source.ident(self.column)} >= {self.source.literal(first)}"])
+
+
+def load_while_changing(
+    spark: SparkSession, spec: LoadSpec, source, changes: Changes, catalog: DataFrame, buckets: int = keyed.DEFAULT_BUCKETS
+) -> keyed.KeyedTable:
+    """Full refresh of the spec's target from a table that changes while it is read; equals its state after the last change.
+
+    The rows are gathered in ``<target>_loading``, and the target is replaced
+    once they are complete.  Changes without a key are left out.
+    """
+    loading = replace(spec, target_table=f"{spec.target}_loading")
+    position = changes.position()
+    info = jobs.load_relational_snapshot(spark, loading, source, catalog, buckets)
+    keys = list(info.keys)
+    for _ in range(MOST_ROUNDS):
+        before, position = position, changes.position()
+        changed, _ = split_null_keys(jobs.converted_rows(spec, changes.since(spec.source_table, before), catalog), keys)
+        changed = keyed.prepare_keyed(require_keys(changed, keys), keys, spec.order_columns)
+        with keyed.staged_rows(spark, changed, loading.target) as staged:
+            # What was read again without a difference needs no write.
+            different = staged.subtract(keyed.lookup(spark, loading.target, staged).select(*staged.columns))
+            after = keyed.upsert(spark, different, loading.target, deduplicate=False)
+        if after == info:
+            break
+        info = after
+    else:
+        log.warning("%s still changed after %d rounds; its latest changes may be missing", spec.source_table, MOST_ROUNDS)
+    return keyed.publish_as(spark, loading.target, spec.target)
+
 
 def load_from_database(
-    spark: SparkSession, spec: LoadSpec, properties: Mapping[str, str] | None = None, buckets: int = keyed.DEFAULT_BUCKETS
+    spark: SparkSession,
+    spec: LoadSpec,
+    properties: Mapping[str, str] | None = None,
+    buckets: int = keyed.DEFAULT_BUCKETS,
+    changed_column: str | None = None,
 ) -> keyed.KeyedTable:
     """Full refresh of the spec's target from the database at its ``source_url``.
 
-    The table is read in the spec's key ranges and typed by the database's own
-    column catalog.  ``properties`` hold the user, the password and driver options.
+    The table is read in key ranges of about equally many rows and typed by the
+    database's own column catalog.  ``properties`` hold the user, the password
+    and driver options.  If the database notes the time of each change in
+    ``changed_column``, changes made during the load are read as well.
     """
     if spec.source_kind != "jdbc":
         raise ValueError(f"spec {spec.spec_id} names a {spec.source_kind} source, not a database")
     source = JdbcSource(spark, spec.source_url, properties)
     catalog = read_catalog(source, [spec.source_table.split(".")[0]])
+    if changed_column:
+        return load_while_changing(spark, spec, source, ChangesByTime(source, changed_column), catalog, buckets)
     return jobs.load_relational_snapshot(spark, spec, source, catalog, buckets)

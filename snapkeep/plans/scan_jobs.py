@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snapkeep.operators import profile
 from snapkeep.operators.catalog import table_primary_key
+from snapkeep.operators.ranges import even_value_ranges
 from snapkeep.sources import documents as docsrc
 from snapkeep.sources.folder import SnapshotFolder
 from snapkeep.sources.relational import key_range_scan as key_range_scan_op
@@ -57,6 +59,18 @@ def document_collection_scan(spark: SparkSession, folder: str) -> DataFrame:
     return docsrc.document_scan(SnapshotFolder(spark, folder).table("crm_member_docs"))
 
 
+def even_key_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to 16 even read ranges each for a date, a decimal and a text column, with their values and rows; range 0 holds NULLs."""
+    source, rows = SnapshotFolder(spark, folder), []
+    for table, column in (("shop_orders", "orderDate"), ("shop_orders", "totalAmount"), ("shop_order_lines", "sku")):
+        data = source.table(table)
+        found = even_value_ranges(data, column, SPLITS)
+        rows.append((column, 0, None, None, data.where(F.col(column).isNull()).count()))
+        rows += [(column, i, str(r.first), str(r.last), r.rows) for i, r in enumerate(found, 1)]
+        rows += [(column, i, None, None, 0) for i in range(len(found) + 1, SPLITS + 1)]
+    return spark.createDataFrame(rows, "column_name string, range_no int, first_value string, last_value string, rows long")
+
+
 def key_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """Minimum and maximum orderId, the bounds of a range-split read."""
     return profile.key_bounds(SnapshotFolder(spark, folder).table("shop_orders"), "orderId")

@@ -208,7 +208,7 @@ def publish(
     published table is unchanged.
     """
     _ensure_database(spark, name)
-    part, version = _stamped(name, "p"), _stamped(name, "v")
+    part = _stamped(name, "p")
     with _writing(spark, part):
         folders = _write_part(spark, df, part, keys, buckets, aligned)
         parts = {part}
@@ -218,18 +218,40 @@ def publish(
             folders |= kept
             before = _properties(spark, current.physical)[PROP_PARTS].split(",")
             parts |= {p for p in before if any(f"/{p.rpartition('.')[2]}/" in folder for folder in kept.values())}
-        columns = [c for c in spark.table(part).columns if c != BUCKET]
-        location = f"{spark.catalog.getDatabase(_split(name)[0]).locationUri}/{_split(version)[1]}"
-        spark.sql(f"CREATE TABLE {_quote(version)} LIKE {_quote(part)} LOCATION '{location}'")
-        if folders:
-            added = " ".join(f"PARTITION ({BUCKET} = {b}) LOCATION '{folder}'" for b, folder in sorted(folders.items()))
-            spark.sql(f"ALTER TABLE {_quote(version)} ADD {added}")
-        properties = {PROP_KEYS: ",".join(keys), PROP_BUCKETS: str(buckets), PROP_PARTS: ",".join(sorted(parts))}
-        _show(spark, name, version, columns, properties)
+        return _publish_folders(spark, name, part, folders, parts, keys, buckets)
+
+
+def _publish_folders(
+    spark: SparkSession, name: str, like: str, folders: dict[int, str], parts: Collection[str], keys: Sequence[str], buckets: int
+) -> KeyedTable:
+    """A new version of ``name`` with the columns of table ``like``, made of written folders that belong to ``parts``."""
+    version = _stamped(name, "v")
+    columns = [c for c in spark.table(like).columns if c != BUCKET]
+    location = f"{spark.catalog.getDatabase(_split(name)[0]).locationUri}/{_split(version)[1]}"
+    spark.sql(f"CREATE TABLE {_quote(version)} LIKE {_quote(like)} LOCATION '{location}'")
+    if folders:
+        added = " ".join(f"PARTITION ({BUCKET} = {b}) LOCATION '{folder}'" for b, folder in sorted(folders.items()))
+        spark.sql(f"ALTER TABLE {_quote(version)} ADD {added}")
+    properties = {PROP_KEYS: ",".join(keys), PROP_BUCKETS: str(buckets), PROP_PARTS: ",".join(sorted(parts))}
+    _show(spark, name, version, columns, properties)
     _expire_if_due(spark, name)
     return KeyedTable(name, tuple(keys), buckets, version)
 
 
+def publish_as(spark: SparkSession, prepared: str, name: str) -> KeyedTable:
+    """Publish the current version of keyed table ``prepared`` as ``name`` and forget the first name; no rows are copied."""
+    _ensure_database(spark, name)
+    info = table_info(spark, prepared)
+    parts = _properties(spark, info.physical)[PROP_PARTS].split(",")
+    published = _publish_folders(spark, name, info.physical, _folders(spark, info.physical), parts, info.keys, info.buckets)
+    spark.sql(f"DROP VIEW {_quote(prepared)}")
+    for version in versions(spark, prepared):
+        spark.sql(f"DROP TABLE {_quote(version['table'])}")
+        for part in {*version["parts"]} - {*parts}:
+            _drop_written(spark, part)
+    return published
+
+
 def stored_rows(spark: SparkSession, info: KeyedTable, buckets: Collection[int] | None = None) -> DataFrame:
     """The rows of a version, of certain buckets only if they are given."""
     rows = spark.table(info.physical)

@@ -7,32 +7,35 @@ Both expose the same reads, so every job runs unchanged on either:
   and projection never require a full read into Spark;
 * ``bounds(table, column)``: the minimum and maximum, computed by the source;
 * ``split_read(table, column, lo, hi, n)``: ``n`` read tasks, one per
-  equal-width key range.
+  equal-width key range;
+* ``read_between(table, column, cuts)``: a read task per range between cut
+  points, which :func:`even_cuts` chooses so that ranges hold about equally
+  many rows.  Loads from a database use these.
 
 Source tables are named ``database.table``.  In a snapshot folder the rows of
 ``shop.orders`` are the Parquet data ``shop_orders.parquet``.
 
 JDBC ranges are WHERE predicates, one partition each, as ``spark.read.jdbc``
-issues them.  In a snapshot the same predicates are pushed into the Parquet
-scan of each range, so row groups whose statistics lie outside the range are
-skipped: a snapshot stored in key order is read once in total.  An unordered
-snapshot is scanned once per range; for such files a serial (file-split
-parallel) read is the better choice.  The first range also takes NULL keys and everything below the
-lower bound, the last everything above the upper bound, so a range-split read
-returns exactly the rows of a serial read even if the bounds are stale.
+issues them.  A snapshot is scanned once, and its rows are dealt out by range.
+The first range also takes NULL keys and everything below the lower bound, the
+last everything above the upper bound, so a range-split read returns exactly
+the rows of a serial read even if the bounds are stale.
 """
 
 from __future__ import annotations
 
+import datetime
+import decimal
 import logging
 import string
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snapkeep.operators.profile import range_cuts, range_number
+from snapkeep.operators.ranges import even_integer_ranges, even_value_ranges
 
 log = logging.getLogger(__name__)
 
@@ -49,7 +52,7 @@ def range_predicates(column: str, lo: int, hi: int, n: int) -> list[tuple[int |
     return [(bounds[i], bounds[i + 1]) for i in range(n)]
 
 
-def _sql_range(column_sql: str, lower: int | None, upper: int | None) -> str:
+def _sql_range(column_sql: str, lower: int | str | None, upper: int | str | None) -> str:
     parts = []
     if lower is not None:
         parts.append(f"{column_sql} >= {lower}")
@@ -100,6 +103,18 @@ class SnapshotSource:
     def serial_read(self, table: str) -> DataFrame:
         return self.read(table)
 
+    def value_cuts(self, table: str, column: str, n: int) -> list:
+        return [r.first for r in even_value_ranges(self.read(table), column, n)[1:]]
+
+    def read_between(self, table: str, column: str, cuts: Sequence) -> DataFrame:
+        number = F.lit(0)
+        for i, cut in enumerate(cuts, start=1):
+            number = F.when(F.col(f"`{column}`") >= F.lit(cut), F.lit(i)).otherwise(number)
+        return self.read(table).repartitionById(len(cuts) + 1, number)
+
+    def ident(self, name: str) -> str:
+        return f"`{name}`"
+
     def split_read(self, table: str, column: str, lo: int, hi: int, n: int) -> DataFrame:
         # One scan of the files, whose rows are then dealt out by range; NULLs belong to the first.
         base = self.read(table)
@@ -148,11 +163,36 @@ class JdbcSource:
     def serial_read(self, table: str) -> DataFrame:
         return self.read(table)
 
-    def split_read(self, table: str, column: str, lo: int, hi: int, n: int) -> DataFrame:
-        col = self.ident(column)
-        predicates = [_sql_range(col, lower, upper) for lower, upper in range_predicates(column, lo, hi, n)]
+    def read_where(self, table: str, predicates: list[str]) -> DataFrame:
+        """The rows that meet any of ``predicates``, each read by a query of its own."""
         return self.spark.read.jdbc(self.url, self.ident(table), predicates=predicates, properties=self.properties)
 
+    def split_read(self, table: str, column: str, lo: int, hi: int, n: int) -> DataFrame:
+        return self.read_between(table, column, range_cuts(lo, hi, n))
+
+    def read_between(self, table: str, column: str, cuts: Sequence) -> DataFrame:
+        bounds = [None, *map(self.literal, cuts), None]
+        return self.read_where(table, [_sql_range(self.ident(column), a, b) for a, b in zip(bounds[:-1], bounds[1:], strict=True)])
+
+    def literal(self, value) -> str:
+        """A cut point as the database writes it."""
+        if isinstance(value, (int, decimal.Decimal)):
+            return format(value, "f") if isinstance(value, decimal.Decimal) else str(value)
+        text = value.isoformat() if isinstance(value, datetime.date) else str(value)
+        if self.url.startswith("jdbc:mysql:"):
+            text = text.replace("\\", "\\\\")  # a backslash escapes the next character there
+        return "'" + text.replace("'", "''") + "'"
+
+    def value_cuts(self, table: str, column: str, n: int) -> list:
+        """Cut points between ``n`` runs of equally many rows in the database's own order, which the ranges then follow."""
+        found = self.query(VALUE_CUTS_SQL.format(column=self.ident(column), n=n, table="{table}"), table=table).collect()
+        return list(dict.fromkeys(row[0] for row in found))[1:]
+
+
+VALUE_CUTS_SQL = """
+SELECT MIN(v) AS cut FROM (SELECT {column} AS v, NTILE({n}) OVER (ORDER BY {column}) AS part FROM {table} WHERE {column} IS NOT NULL) runs
+GROUP BY part ORDER BY part
+"""
 
 INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
@@ -193,6 +233,48 @@ def key_range_scan(source, table: str, keys: list[str], n: int) -> DataFrame:
     return range_scan(source, table, keys[0] if keys else None, n)
 
 
+def _counts(source, table: str, column: str):
+    """A function that has the source count the rows of many ranges in one query."""
+    name = source.ident(column)
+
+    def count_rows(ranges: Sequence[tuple[int, int]]) -> list[int]:
+        number = " ".join(f"WHEN {name} < {end} THEN {i}" for i, (_, end) in enumerate(ranges))
+        # Ranges that follow each other are one condition.
+        runs: list[list[int]] = []
+        for first, end in ranges:
+            if runs and runs[-1][1] == first:
+                runs[-1][1] = end
+            else:
+                runs.append([first, end])
+        inside = " OR ".join(f"({name} >= {first} AND {name} < {end})" for first, end in runs)
+        sql = f"SELECT part, COUNT(*) AS n FROM (SELECT CASE {number} END AS part FROM {{table}} WHERE {inside}) counted GROUP BY part"
+        found = {int(row[0]): int(row[1]) for row in source.query(sql, table=table).collect()}
+        return [found.get(i, 0) for i in range(len(ranges))]
+
+    return count_rows
+
+
+def even_cuts(source, table: str, column: str, n: int) -> list:
+    """At most ``n - 1`` cut points that give ranges of about equally many rows, whatever the gaps between keys.
+
+    Whole numbers are counted by ranges, which an index answers; text, dates
+    and decimals are cut at quantiles of their order.  Other types have none.
+    """
+    dtype = source.column_type(table, column)
+    if isinstance(dtype, INTEGRAL):
+        lo, hi = source.bounds(table, column)
+        return [r.first for r in even_integer_ranges(_counts(source, table, column), int(lo), int(hi), n)[1:]] if lo is not None else []
+    if isinstance(dtype, (T.StringType, T.DateType, T.DecimalType)):
+        return source.value_cuts(table, column, n)
+    log.warning("%s of %s is %s, which has no cut points", column, table, dtype.simpleString())
+    return []
+
+
+def even_range_scan(source, table: str, column: str, n: int) -> DataFrame:
+    """``table`` read in up to ``n`` ranges of ``column`` that hold about equally many rows; NULLs come with the first."""
+    return source.read_between(table, column, even_cuts(source, table, column, n))
+
+
 CATALOG_COLUMNS_SQL = """
 SELECT TABLE_CATALOG AS table_catalog, TABLE_SCHEMA AS table_schema, TABLE_NAME AS table_name,
        COLUMN_NAME AS column_name, ORDINAL_POSITION AS ordinal_position, COLUMN_DEFAULT AS column_default,

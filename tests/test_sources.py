@@ -1,13 +1,26 @@
 """Range-split, serial and query reads of a snapshot source."""
 
+import datetime
 import logging
 import os
+from decimal import Decimal
+from functools import reduce
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from snapkeep.sources.relational import SnapshotSource, range_predicates, range_scan, key_range_scan, query_scan, table_scan
+from snapkeep.sources.relational import (
+    JdbcSource,
+    SnapshotSource,
+    even_cuts,
+    even_range_scan,
+    key_range_scan,
+    query_scan,
+    range_predicates,
+    range_scan,
+    table_scan,
+)
 
 
 def write(spark, root, name, rows, schema):
@@ -66,8 +79,10 @@ def test_missing_table(src):
         range_scan(src, "db.nothing", "id", 4)
 
 
-def test_serial_scan_is_one_task(src):
-    assert table_scan(src, "db.ids").rdd.getNumPartitions() == 1
+def test_serial_scan_is_one_scan(src):
+    df = table_scan(src, "db.ids")
+    assert df._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    assert same_rows(df, src.read("db.ids"))
 
 
 def test_query_scan_pushes_filter(src):
@@ -124,3 +139,53 @@ def test_jdbc_identifiers_are_quoted(spark):
     assert mysql.ident("shop.order`s") == "`shop`.`order``s`"
     other = JdbcSource(spark, "jdbc:postgresql://db.invalid/shop")
     assert other.ident("shop.orders") == '"shop"."orders"'
+
+
+class StandIn(JdbcSource):
+    """Answers the queries of a database source from a snapshot folder, as no database is started for a test."""
+
+    def __init__(self, spark, root):
+        super().__init__(spark, "jdbc:mysql://db.invalid/shop")
+        self.snapshot = SnapshotSource(spark, root)
+
+    def read(self, table):
+        return self.snapshot.read(table)
+
+    def query(self, sql, **tables):
+        return self.snapshot.query(sql, **tables)
+
+    def read_where(self, table, predicates):
+        self.parts = [self.read(table).where(p) for p in predicates]
+        return reduce(lambda a, b: a.unionAll(b), self.parts)
+
+
+def test_even_ranges_of_sparse_order_ids(spark, sf001):
+    source = StandIn(spark, sf001)
+    total = source.read("shop.orders").count()
+    assert same_rows(even_range_scan(source, "shop.orders", "orderId", 16), source.read("shop.orders"))
+    assert 8 < len(source.parts) <= 16
+    assert max(p.count() for p in source.parts) <= 2 * total / 16
+    range_scan(source, "shop.orders", "orderId", 16)  # ranges of equal width
+    assert max(p.count() for p in source.parts) > 2 * total / 16
+
+
+KEYS = {
+    "code string": [None, "", "a", "A", "it's", "back\\slash", "b", "é", "b ", *[f"k{i}" for i in range(40)]],
+    "day date": [None, datetime.date(1969, 12, 31), *[datetime.date(2024, 1, 1) + datetime.timedelta(i % 9) for i in range(50)]],
+    "price decimal(12,2)": [None, Decimal("-1.50"), *[Decimal(i * i) for i in range(30)]],
+    "id bigint": [None, -5, 10**15, *range(30)],
+    "at timestamp": [None, datetime.datetime(2024, 1, 1), datetime.datetime(2024, 1, 2)],
+}
+
+
+@pytest.mark.parametrize("column", KEYS)
+def test_even_ranges_read_every_row_once(spark, tmp_path, column):
+    write(spark, str(tmp_path), "db_keys", [(v, i) for i, v in enumerate(KEYS[column])], f"{column}, n int")
+    name = column.split()[0]
+    for source in (StandIn(spark, str(tmp_path)), SnapshotSource(spark, str(tmp_path))):
+        assert same_rows(even_range_scan(source, "db.keys", name, 5), source.read("db.keys"))
+        assert name == "at" or 2 <= len(even_cuts(source, "db.keys", name, 5)) <= 4
+
+
+def test_even_ranges_of_an_empty_table(src):
+    assert even_range_scan(src, "db.empty", "id", 4).count() == even_range_scan(src, "db.empty", "code", 4).count() == 0
