@@ -131,7 +131,8 @@ def changed_keys_current_rows(spark: SparkSession, folder: str) -> DataFrame:
     return keyed.read_keyed_table(spark, table.name).join(keys, "orderid", "left_semi")
 
 
-def _history_inputs(spark: SparkSession, folder: str):
+def order_history(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, list[str], list[str]]:
+    """What dw.orders is made of, converted: the snapshot's rows and those of all extracts; its keys and ordering columns."""
     f = SnapshotFolder(spark, folder)
     snapshot_spec = f.spec(ORDERS_SNAPSHOT_SPEC)
     extract_spec = f.spec(ORDER_EXTRACTS_SPEC)
@@ -145,20 +146,20 @@ def _history_inputs(spark: SparkSession, folder: str):
 
 def update_change_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per extract batch: rows, NULL keys, and keys inserted, changed or left as they were."""
-    snapshot, extracts, keys, order = _history_inputs(spark, folder)
+    snapshot, extracts, keys, order = order_history(spark, folder)
     return reports.update_change_summary(snapshot, extracts, keys, order, ORDER_COLUMNS)
 
 
 def late_update_report(spark: SparkSession, folder: str) -> DataFrame:
     """Batch winners older (by updatedAt) than the row stored just before the batch."""
-    snapshot, extracts, keys, order = _history_inputs(spark, folder)
+    snapshot, extracts, keys, order = order_history(spark, folder)
     late = reports.late_updates(snapshot, extracts, keys, order, ORDER_COLUMNS, "updatedat")
     return late.select(F.col("batch_id").cast("long"), F.col("orderid").alias("orderId"), "updated_at", "stored_updated_at")
 
 
 def order_version_history(spark: SparkSession, folder: str) -> DataFrame:
     """dw.orders_history: every version an order had in dw.orders, with the batches that brought and replaced it."""
-    snapshot, extracts, keys, order = _history_inputs(spark, folder)
+    snapshot, extracts, keys, order = order_history(spark, folder)
     versions = reports.version_history(snapshot, extracts, keys, order, ORDER_COLUMNS)
     return spark.table(keyed.create_keyed_table(spark, versions, "dw.orders_history", [*keys, "version"], override=True).name)
 

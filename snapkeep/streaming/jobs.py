@@ -15,8 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from snapkeep.operators.catalog import table_columns
 from snapkeep.plans import load_jobs
 from snapkeep.plans.jobs import spec_keys
+from snapkeep.plans.merge_jobs import LINE_EXTRACTS
 from snapkeep.sources.folder import SnapshotFolder
-from snapkeep.streaming.upserts import await_all, create_document_target, new_checkpoint, start_document_upserts, start_extract_upserts
+from snapkeep.streaming.upserts import (
+    await_all,
+    create_document_target,
+    new_checkpoint,
+    start_change_feed,
+    start_document_upserts,
+    start_extract_upserts,
+)
 
 
 def table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,6 +54,25 @@ def stream_order_updates(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(spec.target)
 
 
+def stream_order_line_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """dw.order_lines from the snapshot, then kept current from line changes as a stream, deletions included."""
+    load_jobs.load_order_lines_snapshot(spark, folder)
+    f = SnapshotFolder(spark, folder)
+    spec, catalog = f.spec(load_jobs.ORDER_LINES_SPEC), f.catalog()
+    queries = start_change_feed(
+        spark,
+        table_stream(spark, folder, LINE_EXTRACTS),
+        table_columns(catalog, spec.source_table),
+        spec.target,
+        spec_keys(spec, catalog),
+        "is_deleted",
+        spec.default_columns,
+        new_checkpoint(spark, "stream_order_line_changes"),
+    )
+    await_all(queries)
+    return spark.table(spec.target)
+
+
 def stream_member_docs(spark: SparkSession, folder: str) -> DataFrame:
     """dw.members kept current, by _id, from the export lines as a stream.
 

@@ -13,8 +13,7 @@ micro-batch, overwritten on replay so nothing is repeated.
 
 The aggregation state holds one winning row per key seen in the stream; use
 the RocksDB state store provider for large key spaces.  Each micro-batch
-upsert rewrites the keyed table (Parquet tables are not updated in place), so
-for large tables choose a trigger interval long enough for one rewrite.
+upsert rewrites the buckets of its keys, so give large tables many buckets.
 """
 
 from __future__ import annotations
@@ -136,6 +135,51 @@ def start_extract_upserts(
     return [upserts, quarantine]
 
 
+def start_change_feed(
+    spark: SparkSession,
+    changes: DataFrame,
+    columns: Sequence[CatalogColumn],
+    target: str,
+    keys: Sequence[str],
+    deleted: str,
+    defaults: Sequence[DefaultColumn],
+    checkpoint: str,
+    available_now: bool = True,
+) -> list[StreamingQuery]:
+    """Keep keyed table ``target`` current from a stream of changes, deletions among them, that arrive in any order.
+
+    Per key one change decides: that of the highest batch, within it the one
+    extracted last, then the greatest values as extracted.  If its column
+    ``deleted`` is true, the row is removed.  The deciding change stays in the
+    stream's state, so an older one that comes later neither overwrites nor
+    revives a row.  Returns the upsert query and the NULL-key quarantine query.
+    """
+    good, bad = split_null_keys(changes, keys)
+    trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
+    quarantine = (
+        bad.writeStream.foreachBatch(lambda df, epoch: write_epoch(df, checkpoint, quarantine_name(target), epoch))
+        .option("checkpointLocation", f"{checkpoint}/quarantine")
+        .trigger(**trigger)
+        .start()
+    )
+    rest = [c for c in changes.columns if c not in keys and c not in EXTRACT_COLUMNS]
+    deciding = good.groupBy(*keys).agg(F.max(F.struct(*EXTRACT_COLUMNS, *rest)).alias("__w"))
+
+    def apply(batch: DataFrame, epoch_id: int) -> None:
+        rows = batch.select(*keys, *[F.col("__w").getField(c).alias(c) for c in rest], F.coalesce(f"__w.{deleted}", F.lit(False)).alias("__gone"))
+        rows = add_default_columns(lowercase_columns(normalize_relational(rows, columns)), defaults)
+        keyed.upsert(spark, rows, target, deduplicate=False, deleted="__gone")
+
+    upserts = (
+        deciding.writeStream.outputMode("update")
+        .foreachBatch(apply)
+        .option("checkpointLocation", f"{checkpoint}/upserts")
+        .trigger(**trigger)
+        .start()
+    )
+    return [upserts, quarantine]
+
+
 def start_document_upserts(
     spark: SparkSession,
     lines: DataFrame,
