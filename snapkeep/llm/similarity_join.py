@@ -27,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapkeep.llm.components import components
@@ -35,6 +35,8 @@ from snapkeep.llm.texts import saved, shingle_sets, table, text_pieces
 
 #: Counters for shingle frequencies; a shingle's count is that of its counter, which orders rare before frequent.
 COUNTERS = 1 << 18
+#: A shingle whose counter is this many times the mean is taken for shared without counting its documents, which may be many.
+OFTEN = 16
 #: Choices of the members that others are compared with first.
 CHOICES = 4
 #: Words of 64 partitions whose parities are compared while pairs are formed; larger sets need the finer ones after that.
@@ -79,21 +81,24 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _prefixes(counts):
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequency = counts.value
+        often = OFTEN * frequency.mean()
         for part, data, offsets in text_pieces(batches, 1):
-            rows, tokens, sizes, places = [], [], [], []
+            rows, tokens, sizes, places, frequent = [], [], [], [], []
             for row, shingles in enumerate(shingle_sets(data, offsets)):
                 size = len(shingles)
                 if size:
                     # Of equal frequency, the smaller hash comes first: all sets need the same order.
-                    order = np.argsort(frequency[(shingles >> np.uint64(40)).astype(np.int64) & (COUNTERS - 1)], kind="stable")
-                    first = shingles[order[: size - (3 * size + 3) // 4 + 1]]
+                    found = frequency[(shingles >> np.uint64(40)).astype(np.int64) & (COUNTERS - 1)]
+                    order = np.argsort(found, kind="stable")[: size - (3 * size + 3) // 4 + 1]
+                    first = shingles[order]
                     rows.append(np.full(len(first), row))
                     tokens.append(first.view(np.int64))
                     sizes.append(np.full(len(first), size, np.int32))
                     places.append(np.arange(len(first), dtype=np.int32))
+                    frequent.append(found[order] > often)
             if rows:
-                columns = [part.column(0).take(pa.array(np.concatenate(rows))), *(pa.array(np.concatenate(x)) for x in (tokens, sizes, places))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "token", "size", "place"])
+                columns = [part.column(0).take(pa.array(np.concatenate(rows))), *(pa.array(np.concatenate(x)) for x in (tokens, sizes, places, frequent))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "token", "size", "place", "often"])
 
     return emit
 
@@ -153,10 +158,12 @@ class _Join:
         for counter, n in counted.toPandas().itertuples(index=False):  # a fixed number of counters
             counts[counter] = n
         counts = self.docs.sparkSession.sparkContext.broadcast(counts)
-        prefixes = self.docs.mapInArrow(_prefixes(counts), f"doc_id {kind}, token long, size int, place int")
-        shared = prefixes.groupBy("token").count().where("count > 1").select("token")
+        prefixes = self.docs.mapInArrow(_prefixes(counts), f"doc_id {kind}, token long, size int, place int, often boolean")
+        # One shuffle both counts and keeps the rows. A frequent shingle has a group per document, so no group is large.
+        group = Window.partitionBy("token", F.when(F.col("often"), F.col("doc_id")))
+        shared = prefixes.withColumn("n", F.count("*").over(group)).where("often or n > 1").drop("often", "n")
         firsts = self.members.where("doc_id = first").select("doc_id")
-        return saved(prefixes.join(shared, "token").join(firsts, "doc_id", "left_semi"))
+        return saved(shared.join(firsts, "doc_id", "left_semi"))
 
     def possible(self, pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) that the suffix filter leaves."""
@@ -254,7 +261,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with the first document of each group, all columns kept."""
-    dropped = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
+    dropped = saved(near_duplicates(docs).where("doc_id <> component_id").select("doc_id"))
+    if dropped.count() <= BROADCAST_IDS:
+        dropped = F.broadcast(dropped)  # the texts then stay where they are
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
