@@ -7,7 +7,8 @@
    good documents is drawn toward the global one, a path's toward its host's,
    the more the fewer documents they have.  How much is learned from how far
    hosts differ (method of moments), so sparse sites follow the global prior.
-3. A document's score is its evidence with its path's posterior as the prior.
+3. A document's score is its evidence with the posterior of its path's other
+   documents as the prior.
 
 All steps are aggregates with partial sums in each task; a host may hold any
 share of the rows.
@@ -95,15 +96,17 @@ def quality_scores(
 
     paths = saved(rows.groupBy("host", "path").agg(F.sum("good").alias("good"), F.count("*").alias("n")))
     hosts = paths.groupBy("host").agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
-    level = F.lit(overall)
     strengths = [_strength(hosts, overall), _strength(paths, overall)]
-    hosts = hosts.select("host", _shrunk(F.col("good"), F.col("n"), level, strengths[0]).alias("host_quality"))
-    paths = paths.join(hosts, "host").select(
-        "host", "path", "host_quality", _shrunk(F.col("good"), F.col("n"), F.col("host_quality"), strengths[1]).alias("path_quality")
+    sites = paths.select("host", "path", F.col("good").alias("path_good"), F.col("n").alias("path_n")).join(
+        hosts.select("host", F.col("good").alias("host_good"), F.col("n").alias("host_n")), "host"
     )
-    score = 1 / (1 + F.exp(-(F.col("evidence") + _logit(F.col("path_quality")))))
-    scored = rows.join(paths, ["host", "path"]).withColumn("score", score)
-    return scored.select("doc_id", "score", (F.col("score") >= threshold).alias("kept"), *_DETAILS)
+    # A document doesn't count toward the prior that its own evidence is added to.
+    others = lambda name: (F.col(f"{name}_good") - F.col("good"), F.col(f"{name}_n") - 1)
+    scored = rows.join(sites, ["host", "path"]).withColumn("host_quality", _shrunk(*others("host"), F.lit(overall), strengths[0]))
+    scored = scored.withColumn("path_quality", _shrunk(*others("path"), F.col("host_quality"), strengths[1]))
+    scored = scored.withColumn("score", 1 / (1 + F.exp(-(F.col("evidence") + _logit(F.col("path_quality"))))))
+    scored = scored.withColumn("kept", F.col("score") >= threshold)
+    return scored.select("doc_id", "score", "kept", *_DETAILS)
 
 
 _DETAILS = ("text_score", "host_quality", "path_quality")

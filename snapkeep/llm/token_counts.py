@@ -44,7 +44,7 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
         "all",
     )
     cut = F.col("tokens") + F.col("longer") * F.col("n_tokens")
-    return summed.select("n_tokens", "documents", "longer", "tokens", cut.alias("cut_tokens"), (1 - F.col("longer") / F.col("all")).alias("share_whole"))
+    return summed.select("n_tokens", "documents", "longer", "tokens", cut.alias("cut_tokens"), ((F.col("all") - F.col("longer")) / F.col("all")).alias("share_whole"))
 
 
 def cut_at(histogram: DataFrame, limit: int) -> DataFrame:

@@ -2,16 +2,20 @@
 
     read_archives(spark, "/data/crawl").where("record_type = 'response'")
 
-Files are gzip, one member per record, and each member's header says how long it
-is.  The reader plans one partition per file.  Of each record it first unpacks
-the headers only; filters on header columns are pushed down to it, and a record
-they reject, or whose payload the requested schema doesn't have, is skipped to
-the next without being unpacked.
+The reader takes a file or a folder of .warc and .warc.gz files and plans one
+partition per file.  Of each record it first reads the headers; filters on header
+columns are pushed down to it.  Files written here are gzip with one member per
+record, whose header says how long it is: a record that the filters reject, or
+whose payload the requested schema doesn't have, is skipped to the next without
+being unpacked.  Files from elsewhere don't say so and are unpacked as they are
+read.  payload_bytes is then null unless the payload is read too.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
+import io
 import struct
 import uuid
 import zlib
@@ -19,6 +23,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, Filter, In, InputPartition, IsNotNull, WriterCommitMessage
@@ -37,6 +42,10 @@ HEADERS = {
     "payload_bytes": "X-Payload-Length",
 }
 SCHEMA = "record_type string, record_id string, target_uri string, refers_to string, payload_digest string, payload_bytes long, payload binary"
+#: Names of archives written here, and of the lists that say which of them are complete.
+_OWN, _COMMITTED = "spark-", "_committed-"
+#: Tasks over which the copies of one payload are spread.
+_SPREAD = 16
 _DATE = "1970-01-01T00:00:00Z"
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 # A gzip header with one extra field, "sl": the lengths of the whole member and of its content.
@@ -61,29 +70,70 @@ def _one_line(value: object) -> str:
     return " ".join(str(value).split("\r\n")).replace("\n", " ").replace("\r", " ")
 
 
-def _records(file, wanted, payload: bool) -> Iterator[dict]:
-    """The records that ``wanted`` accepts by their headers."""
+def _head(content: bytes) -> tuple[dict[str, str], dict]:
+    """The headers of a record by lower-case name, and its columns but for the payload."""
+    lines = content.decode("utf-8", "replace").splitlines()[1:]
+    fields = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+    record = {column: fields.get(name.lower()) for column, name in HEADERS.items()}
+    record["payload_bytes"] = int(record["payload_bytes"]) if record["payload_bytes"] else None
+    return fields, record
+
+
+def _payload(fields: dict[str, str], block: bytes) -> bytes:
+    """What a record is about: of an HTTP message, the part after its own headers."""
+    return block.partition(b"\r\n\r\n")[2] if fields.get("content-type", "").startswith("application/http") else block
+
+
+def _measured_records(file, wanted, payload: bool) -> Iterator[dict]:
+    """The wanted records of a file whose members say how long they are; what isn't needed is never unpacked."""
     at, end = 0, file.size()
     while at < end:
         file.seek(at)
         member = _MEMBER.unpack(file.read(_MEMBER.size))
-        size, body = member[7], b""
+        body = b""
         inflate, left = zlib.decompressobj(-15), member[7] - _MEMBER.size - 8
         while b"\r\n\r\n" not in body and left > 0:
             chunk = file.read(min(left, 1024))
             left -= len(chunk)
             body += inflate.decompress(chunk)
         head, _, block = body.partition(b"\r\n\r\n")
-        fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:] if ": " in line)
-        record = {column: fields.get(name) for column, name in HEADERS.items()}
-        record["payload_bytes"] = int(record["payload_bytes"]) if record["payload_bytes"] else None
+        fields, record = _head(head)
         if wanted(record):
-            length = int(fields["Content-Length"])
+            length = int(fields["content-length"])
             if payload and length:
                 block += inflate.decompress(file.read(left)) + inflate.flush()
-                record["payload"] = block[:length].partition(b"\r\n\r\n")[2]
+                record["payload"] = _payload(fields, block[:length])
             yield record
-        at += size
+        at += member[7]
+
+
+def _streamed_records(file, wanted, payload: bool) -> Iterator[dict]:
+    """The wanted records of any other file, which is read from start to end."""
+    while line := file.readline():
+        if not line.strip():
+            continue  # empty lines between records
+        head = line
+        while (line := file.readline()).strip():
+            head += line
+        fields, record = _head(head)
+        left = int(fields.get("content-length", 0))
+        if wanted(record):
+            if payload and left:
+                record["payload"] = _payload(fields, file.read(left))
+                record["payload_bytes"] = len(record["payload"])
+                left = 0
+            yield record
+        while left > 0:
+            left -= len(file.read(min(left, 1 << 20))) or left
+
+
+def _records(file, wanted, payload: bool) -> Iterator[dict]:
+    """The records that ``wanted`` accepts by their headers."""
+    start = file.read(_MEMBER.size)
+    file.seek(0)
+    if start[:4] == b"\x1f\x8b\x08\x04" and start[12:14] == b"sl":
+        return _measured_records(file, wanted, payload)
+    return _streamed_records(gzip.GzipFile(fileobj=file) if start[:2] == b"\x1f\x8b" else io.BufferedReader(file), wanted, payload)
 
 
 @dataclass
@@ -107,13 +157,18 @@ class _Reader(DataSourceReader):
 
     def partitions(self) -> list[InputPartition]:
         system, path = _opened(self.path)
-        from pyarrow.fs import FileSelector
-
-        lists = [f.path for f in system.get_file_info(FileSelector(path)) if f.base_name.startswith("_committed-")]
-        names = [name for x in lists for name in system.open_input_stream(x).read().decode().split()]
+        if system.get_file_info(path).type == FileType.File:
+            return [_File(self.path)]
+        files = {f.base_name: f.path for f in system.get_file_info(FileSelector(path)) if f.type == FileType.File}
+        lists = [system.open_input_stream(place).read().decode() for name, place in files.items() if name.startswith(_COMMITTED)]
+        written = {name for names in lists for name in names.split()}
+        # Of this writer's files those count that it has committed; archives from elsewhere all do.
+        names = [n for n in files if n.endswith((".warc", ".warc.gz")) and (n in written or not n.startswith(_OWN))]
         return [_File(f"{self.path}/{name}") for name in sorted(names)]
 
-    def read(self, partition: _File) -> Iterator[tuple]:
+    def read(self, partition: _File | None) -> Iterator[tuple]:
+        if partition is None:  # a folder without archives
+            return
         def wanted(record: dict) -> bool:
             return all(record[c] is not None if values is None else record[c] in values for c, values in self.tests)
 
@@ -137,7 +192,7 @@ class _Writer(DataSourceArrowWriter):
         for batch in iterator:
             for record in (row for i in range(0, batch.num_rows, 100) for row in batch.slice(i, 100).to_pylist()):
                 if out is None:
-                    name = f"{uuid.uuid4().hex}.warc.gz"
+                    name = f"{_OWN}{uuid.uuid4().hex}.warc.gz"
                     system, path = _opened(self.path)
                     system.create_dir(path, recursive=True)
                     out = system.open_output_stream(f"{path}/{name}", compression=None)
@@ -150,7 +205,7 @@ class _Writer(DataSourceArrowWriter):
         """Names the files that count; those of failed or repeated tasks are never read."""
         system, path = _opened(self.path)
         system.create_dir(path, recursive=True)
-        with system.open_output_stream(f"{path}/_committed-{uuid.uuid4().hex}") as out:
+        with system.open_output_stream(f"{path}/{_COMMITTED}{uuid.uuid4().hex}") as out:
             out.write("\n".join(m.name for m in messages if m and m.name).encode())
 
 
@@ -202,7 +257,9 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
     rows = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("sha1"))
     long_enough = rows.where(F.length("payload") >= min_bytes)
     repeated = long_enough.groupBy("sha1").agg(F.max("page_id").alias("original"), F.count("*").alias("n")).where("n > 1")
-    rows = rows.join(repeated.select("sha1", "original"), "sha1", "left")
+    # Copies of a frequent payload are dealt out over several tasks.
+    repeated = repeated.select("sha1", "original", F.explode(F.sequence(F.lit(0), F.lit(_SPREAD - 1))).alias("part"))
+    rows = rows.withColumn("part", F.pmod(F.hash("page_id"), F.lit(_SPREAD))).join(repeated, ["sha1", "part"], "left")
     revisit = F.col("original") != F.col("page_id")
 
     identifier = lambda column: F.format_string("<urn:page:%s>", F.col(column).cast("string"))
@@ -223,7 +280,7 @@ def page_records(records: DataFrame) -> DataFrame:
     Length and digest of a response are those of the payload as it was read, so
     a damaged one shows; a revisit has no payload and keeps what its headers say.
     """
-    page = lambda column: F.regexp_extract(column, r"(\d+)>$", 1).cast("long")
+    page = lambda column: F.regexp_extract(column, r"(-?\d+)>$", 1).cast("long")
     response = F.col("record_type") == "response"
     payload = F.coalesce("payload", F.lit(b""))
     read = records.select(

@@ -1,6 +1,7 @@
 """Corpus tools against brute force, exact round trips and planted cases, on small rows made up for the tests."""
 
 import base64
+import gzip
 import hashlib
 import itertools
 import os
@@ -261,3 +262,74 @@ def test_pipeline_tokens_can_be_decoded(spark):
     path = byte_bpe.default_vocabulary()
     tokens = corpus_pipeline.tokenize(spark, frame(spark, ODD), "")
     assert {r["doc_id"]: bytes(r["decoded"]).decode() for r in byte_bpe.decode(tokens, path).collect()} == {i: t or "" for i, t in enumerate(ODD)}
+
+
+def test_quantiles_equal_a_sort(spark):
+    for lengths in ([1, 2, 3, 4, 5], [3, 3, 7, 9, 9, 9, 20]):
+        histogram = token_counts.length_histogram(spark.createDataFrame([(n,) for n in lengths], "n_tokens int")).cache()
+        for k in range(1, len(lengths) + 1):
+            assert token_counts.quantile(histogram, k / len(lengths)).first()[0] == lengths[k - 1]
+        histogram.unpersist()
+
+
+def test_archives_from_elsewhere(spark, tmp_path):
+    # Made-up records as other tools write them: one gzip member each, all in one member, and uncompressed.
+    http = b"HTTP/1.0 200 OK\r\nX: y\r\n\r\nbody \r\n\r\n of "
+    made = [
+        b"WARC/1.0\r\nWARC-Type: warcinfo\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n",
+        *(
+            b"WARC/1.0\r\nwarc-type:response\r\nWARC-Record-ID: <urn:x:%d>\r\nContent-Type: application/http;msgtype=response\r\n"
+            b"Content-Length: %d\r\n\r\n%s%d\r\n\r\n" % (i, len(http) + 1, http, i)
+            for i in range(3)
+        ),
+    ]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, made)))
+    (tmp_path / "b.warc.gz").write_bytes(gzip.compress(b"".join(made)))
+    (tmp_path / "c.warc").write_bytes(b"".join(made))
+    found = rows(warc.read_archives(spark, str(tmp_path)).select("record_type", "record_id", "payload_bytes", "payload"))
+    want = [("warcinfo", None, 3, b"abc"), *(("response", f"<urn:x:{i}>", 14, b"body \r\n\r\n of %d" % i) for i in range(3))]
+    assert [(a, b, c, bytes(d)) for a, b, c, d in found] == sorted(want * 3, key=str)
+    some = warc.read_archives(spark, str(tmp_path), "record_type string, record_id string").where("record_type = 'response'")
+    assert some.count() == 9
+    assert warc.read_archives(spark, str(tmp_path / "c.warc")).count() == 4
+
+
+def test_archives_of_no_pages_and_of_negative_ids(spark, tmp_path):
+    pages = spark.createDataFrame([(-5, "u", "x"), (3, "v", "x"), (-7, None, None)], "page_id long, url string, html string")
+    for name, some in (("none", pages.limit(0)), ("some", pages)):
+        warc.write_archives(some, str(tmp_path / name))
+    assert warc.page_records(warc.read_archives(spark, str(tmp_path / "none"))).count() == 0
+    found = warc.page_records(warc.read_archives(spark, str(tmp_path / "some"))).select("page_id", "record_type", "refers_to")
+    assert rows(found) == sorted([(-5, "revisit", 3), (3, "response", None), (-7, "response", None)], key=str)
+
+
+def test_documents_stay_out_of_their_own_prior(spark):
+    """Two alike documents of a site each, of which one is labelled: the other's prior shows the label, its own doesn't."""
+    text = "plain words of a text"
+    docs = [(i, text if i % 2 else "!!! ### $$$ %%%", "en", f"s{i // 2}") for i in range(40)]
+    docs = spark.createDataFrame(docs, "doc_id long, text string, lang string, source string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(38)], "doc_id long, quality int")
+    scores = {r["doc_id"]: r for r in quality.quality_scores(docs, labels).collect()}
+    assert scores[0]["host_quality"] > scores[1]["host_quality"]  # the other one is good, and bad
+    assert scores[38]["path_quality"] > scores[39]["path_quality"]
+
+
+def test_whole_pipeline(spark, tmp_path):
+    rng = random.Random(4)
+    item = sentence(rng, 40)
+    texts = [sentence(rng, 60) for _ in range(60)]
+    near = texts[0].split()
+    near[30] = "other"
+    bad = ["!!! ### " * 30 + str(i) for i in range(20)]
+    texts = [*texts, texts[1], " ".join(near), f"{sentence(rng, 10)} {item} {sentence(rng, 10)}", *bad]
+    folder = tmp_path / "corpus"
+    frame(spark, texts).drop("digest", "token").write.parquet(str(folder / "documents.parquet"))
+    labels = [(i, int(i < 60), 0) for i in range(len(texts)) if i < 50 or i > 65]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(str(folder / "labels.parquet"))
+    spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(str(folder / "benchmark.parquet"))
+    kept = corpus_pipeline.run(spark, str(folder))
+    assert sorted(r["doc_id"] for r in kept.collect()) == list(range(60))
+    spark.read.parquet(str(folder / "documents.parquet")).limit(0).write.parquet(str(tmp_path / "none" / "documents.parquet"))
+    for name in ("labels", "benchmark"):
+        spark.read.parquet(str(folder / f"{name}.parquet")).write.parquet(str(tmp_path / "none" / f"{name}.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path / "none")).count() == 0
