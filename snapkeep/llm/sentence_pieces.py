@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from snapkeep.llm.byte_bpe import gathered
-from snapkeep.llm.texts import table, text_pieces
+from snapkeep.llm.texts import in_small_batches, table, text_pieces
 
 MODEL = "piece_bpe_32k.model"
 MARKER = "▁"
@@ -129,7 +129,7 @@ def encode(docs: DataFrame, model: str, id_column: str = "doc_id", text_column:
             yield pa.RecordBatch.from_arrays([part.column(0), lists], ["doc_id", "token_ids"])
 
     kind = docs.schema[id_column].dataType.simpleString()
-    return docs.select(id_column, text_column).mapInArrow(run, f"doc_id {kind}, token_ids array<int>")
+    return in_small_batches(docs).select(id_column, text_column).mapInArrow(run, f"doc_id {kind}, token_ids array<int>")
 
 
 def decode(encoded: DataFrame, model: str) -> DataFrame:

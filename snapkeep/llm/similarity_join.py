@@ -31,8 +31,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapkeep.llm.components import components
-from snapkeep.llm.texts import saved, shingle_sets, table, text_pieces
+from snapkeep.llm.texts import in_small_batches, saved, shingle_sets, table, text_pieces
 
+#: Bytes of text whose shingles are computed at once.
+PIECE_BYTES = 500_000
 #: Counters for shingle frequencies; a shingle's count is that of its counter, which orders rare before frequent.
 COUNTERS = 1 << 18
 #: A shingle whose counter is this many times the mean is taken for shared without counting its documents, which may be many.
@@ -50,7 +52,7 @@ BROADCAST_IDS = 2_000_000
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per document: number of shingles, a 128-bit digest of the set, and the parities of its hash partitions, fine and coarse."""
-    for part, data, offsets in text_pieces(batches, 1):
+    for part, data, offsets in text_pieces(batches, 1, PIECE_BYTES):
         sizes, digests, parities, coarse = [], [], [], []
         for shingles in shingle_sets(data, offsets):
             sizes.append(len(shingles))
@@ -70,7 +72,7 @@ def _parities(shingles: np.ndarray, partitions: int) -> np.ndarray:
 
 def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(COUNTERS, np.int64)
-    for _, data, offsets in text_pieces(batches, 1):
+    for _, data, offsets in text_pieces(batches, 1, PIECE_BYTES):
         for shingles in shingle_sets(data, offsets):
             # Shingles of one set may share a counter, which then counts each.
             np.add.at(counts, (shingles >> np.uint64(40)).astype(np.int64) & (COUNTERS - 1), 1)
@@ -82,7 +84,7 @@ def _prefixes(counts):
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequency = counts.value
         often = OFTEN * frequency.mean()
-        for part, data, offsets in text_pieces(batches, 1):
+        for part, data, offsets in text_pieces(batches, 1, PIECE_BYTES):
             rows, tokens, sizes, places, frequent = [], [], [], [], []
             for row, shingles in enumerate(shingle_sets(data, offsets)):
                 size = len(shingles)
@@ -126,7 +128,7 @@ def _suffix_filter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part, data, offsets in text_pieces([batch], 2):
+        for part, data, offsets in text_pieces([batch], 2, PIECE_BYTES):
             (_, other, bounds), = text_pieces([part], 3, most=1 << 62)
             both = zip(shingle_sets(data, offsets), shingle_sets(other, bounds), strict=True)
             keep = []
@@ -139,7 +141,7 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 class _Join:
     def __init__(self, docs: DataFrame):
-        self.docs = docs
+        self.docs = in_small_batches(docs)
         kind = docs.schema["doc_id"].dataType.simpleString()
         self.pair = f"a {kind}, b {kind}"
         sets = docs.mapInArrow(_sets, f"doc_id {kind}, n_shingles long, digest binary, parities binary, coarse array<long>")

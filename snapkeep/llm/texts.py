@@ -12,6 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 PIECE_BYTES = 2_000_000
+#: Bytes that Spark hands to a Python task at once, where long texts would make batches of many rows large.
+BATCH_BYTES = "8m"
 SHINGLE_WORDS = 5
 
 # White space of the byte classes used for words: tab to carriage return, and space.
@@ -54,6 +56,12 @@ def saved(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, after telling the session to hand rows to Python tasks in batches of at most ``BATCH_BYTES``."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return docs
+
+
 def text_pieces(
     batches: Iterator[pa.RecordBatch], text: int, most: int = PIECE_BYTES
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:

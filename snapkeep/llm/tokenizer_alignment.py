@@ -29,7 +29,7 @@ from sentencepiece import SentencePieceProcessor
 
 from snapkeep.llm.byte_bpe import gathered
 from snapkeep.llm.sentence_pieces import MARKER, default_model, piece_model, read_model
-from snapkeep.llm.texts import saved, table, text_pieces
+from snapkeep.llm.texts import in_small_batches, saved, table, text_pieces
 
 VOCABULARY = "byte_bpe_50k.json"
 #: Bytes of text aligned at once, and tokens whose links are counted at once.
@@ -259,7 +259,7 @@ def align(texts: DataFrame, pair: Pair) -> DataFrame:
             )
 
     schema = "text_id string, copies long, a_ids array<int>, b_ids array<int>, n_groups long, groups string"
-    return texts.select("text_id", "copies", "text").mapInArrow(run, schema)
+    return in_small_batches(texts).select("text_id", "copies", "text").mapInArrow(run, schema)
 
 
 def _links(batches: Iterator[pa.RecordBatch], pair: Pair) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
