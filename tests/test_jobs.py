@@ -139,7 +139,7 @@ def test_object_ids_are_hex(spark, sf001):
 
 
 def test_batch_reports_match_replay(spark, sf001):
-    snapshot, extracts, keys, order = load_jobs._history_inputs(spark, sf001)
+    snapshot, extracts, keys, order = load_jobs.order_history(spark, sf001)
     cols = load_jobs.ORDER_COLUMNS
     table = {r["orderid"]: tuple(r[c] for c in cols) for r in snapshot.select(*cols).collect()}
     raw = extracts.select("batch_id", *cols).collect()
