@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapkeep.llm.texts import table
+from snapkeep.llm.texts import small_or_shuffled, table
 
 #: Word positions that each mask compares. However the replaced words lie, an item of SPACED_WORDS words or more of which
 #: 60 % are left has a window in which one of the masks is whole; so have 13 words left of 20.
@@ -154,7 +154,7 @@ def benchmark_overlaps(
 def without_benchmarks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` less those that hold a benchmark item, all columns kept."""
     found = benchmark_overlaps(docs, items).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(small_or_shuffled(found), "doc_id", "left_anti").select(docs.columns)
 
 
 def document_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snapkeep.llm.texts import saved, table
+from snapkeep.llm.texts import saved, small_or_shuffled, table
 
 SUPPORT = 0.001
 _SPACES = r"[\x20\x09-\x0D]+"
@@ -71,7 +71,7 @@ def without_duplicates(docs: DataFrame) -> DataFrame:
     only the id are judged each by its text.
     """
     pairs = duplicate_groups(docs).where("group_size > 1").groupBy("doc_id", "text_sha256")
-    pairs = saved(pairs.agg(F.max("kept").alias("kept"), F.count("*").alias("n")).where("n > 1 or not kept"))
+    pairs = small_or_shuffled(pairs.agg(F.max("kept").alias("kept"), F.count("*").alias("n")).where("n > 1 or not kept"))
     same = lambda found: docs["doc_id"].eqNullSafe(found["doc_id"]) & (_digest("text") == found["text_sha256"])
     single = docs.join(pairs, same(pairs), "left_anti").select(docs.columns)
     repeated = pairs.where("kept")

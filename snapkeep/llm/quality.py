@@ -21,7 +21,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapkeep.llm.texts import saved, table
+from snapkeep.llm.texts import saved, small_or_shuffled, table
 
 SYMBOL_EDGES = (0.001, 0.003, 0.01, 0.02, 0.04, 0.07, 0.12, 0.2)
 CAPITAL_EDGES = (0.005, 0.01, 0.02, 0.04, 0.08, 0.15, 0.3, 0.6)
@@ -124,7 +124,7 @@ def _strength(sites: DataFrame, overall: float) -> float:
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` less those of poor quality, all columns kept."""
     rejected = quality_scores(docs, labels).where(~F.col("kept")).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(small_or_shuffled(rejected), "doc_id", "left_anti").select(docs.columns)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

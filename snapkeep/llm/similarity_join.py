@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapkeep.llm.components import components
-from snapkeep.llm.texts import in_small_batches, saved, shingle_sets, table, text_pieces
+from snapkeep.llm.texts import in_small_batches, saved, shingle_sets, small_or_shuffled, table, text_pieces
 
 #: Bytes of text whose shingles are computed at once.
 PIECE_BYTES = 500_000
@@ -43,11 +43,8 @@ OFTEN = 16
 CHOICES = 4
 #: Words of 64 partitions whose parities are compared while pairs are formed; larger sets need the finer ones after that.
 COARSE = 16
-#: Comparing a pair costs far less than shuffling a row: all pairs between groups are formed at once while they are at most
-#: this many per prefix row.
-PAIRS_PER_ROW = 16
-#: How often sets outside a shingle's largest group may meet one of its members, while there are more
-#: pairs than that. Only then are all of those pairs checked, so this affects the work, not the result.
+#: How often sets outside a shingle's largest group may meet one of its members, while all pairs between groups
+#: outnumber the prefixes. Only then are all of those pairs checked, so this affects the work, not the result.
 TURNS = 1
 #: Up to this many document ids are sent to all tasks to pick texts; more are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
@@ -253,7 +250,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     for turn in range(TURNS, -1, -1):
         own, shared = join.divided(groups)
         ahead = shared.agg(F.sum(F.expr("rows * (rows - most)"))).first()[0] or 0
-        every = not turn or ahead <= PAIRS_PER_ROW * own.count()
+        every = not turn or ahead <= own.count()
         pairs = join.pairs_between(own, shared, every)
         links = saved(join.verified(join.possible(pairs) if every else join.nearest(pairs)))
         if not links.isEmpty():
@@ -266,10 +263,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with the first document of each group, all columns kept."""
-    dropped = saved(near_duplicates(docs).where("doc_id <> component_id").select("doc_id"))
-    if dropped.count() <= BROADCAST_IDS:
-        dropped = F.broadcast(dropped)  # the texts then stay where they are
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    dropped = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
+    return docs.join(small_or_shuffled(dropped), "doc_id", "left_anti").select(docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

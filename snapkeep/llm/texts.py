@@ -10,10 +10,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 PIECE_BYTES = 2_000_000
 #: Bytes that Spark hands to a Python task at once, where long texts would make batches of many rows large.
 BATCH_BYTES = "8m"
+#: Up to this many rows of ids, with a digest at most, are sent to all tasks; about 100 bytes each.
+SMALL_ROWS = 500_000
 SHINGLE_WORDS = 5
 
 # White space of the byte classes used for words: tab to carriage return, and space.
@@ -56,6 +59,12 @@ def saved(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_or_shuffled(ids: DataFrame) -> DataFrame:
+    """``ids``, saved, to be joined with documents: by broadcast if they are few, so that the texts stay where they are."""
+    ids = saved(ids)
+    return F.broadcast(ids) if ids.count() <= SMALL_ROWS else ids
+
+
 def in_small_batches(docs: DataFrame) -> DataFrame:
     """``docs``, after telling the session to hand rows to Python tasks in batches of at most ``BATCH_BYTES``."""
     docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
