@@ -85,7 +85,7 @@ def _prefixes(counts):
         frequency = counts.value
         often = OFTEN * frequency.mean()
         for part, data, offsets in text_pieces(batches, 1, PIECE_BYTES):
-            rows, tokens, sizes, places, frequent = [], [], [], [], []
+            rows, tokens, spots = [], [], []
             for row, shingles in enumerate(shingle_sets(data, offsets)):
                 size = len(shingles)
                 if size:
@@ -95,12 +95,11 @@ def _prefixes(counts):
                     first = shingles[order]
                     rows.append(np.full(len(first), row))
                     tokens.append(first.view(np.int64))
-                    sizes.append(np.full(len(first), size, np.int32))
-                    places.append(np.arange(len(first), dtype=np.int32))
-                    frequent.append(found[order] > often)
+                    # Size of the set, place in it and whether the shingle is frequent, in one number to keep the shuffle small.
+                    spots.append((size << 32) + 2 * np.arange(len(first)) + (found[order] > often))
             if rows:
-                columns = [part.column(0).take(pa.array(np.concatenate(rows))), *(pa.array(np.concatenate(x)) for x in (tokens, sizes, places, frequent))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "token", "size", "place", "often"])
+                columns = [part.column(0).take(pa.array(np.concatenate(rows))), *(pa.array(np.concatenate(x)) for x in (tokens, spots))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "token", "spot"])
 
     return emit
 
@@ -160,10 +159,12 @@ class _Join:
         for counter, n in counted.toPandas().itertuples(index=False):  # a fixed number of counters
             counts[counter] = n
         counts = self.docs.sparkSession.sparkContext.broadcast(counts)
-        prefixes = self.docs.mapInArrow(_prefixes(counts), f"doc_id {kind}, token long, size int, place int, often boolean")
+        prefixes = self.docs.mapInArrow(_prefixes(counts), f"doc_id {kind}, token long, spot long")
         # One shuffle both counts and keeps the rows. A frequent shingle has a group per document, so no group is large.
-        group = Window.partitionBy("token", F.when(F.col("often"), F.col("doc_id")))
-        shared = prefixes.withColumn("n", F.count("*").over(group)).where("often or n > 1").drop("often", "n")
+        group = Window.partitionBy("token", F.when(F.expr("spot % 2 = 1"), F.col("doc_id")))
+        shared = prefixes.withColumn("n", F.count("*").over(group)).where("spot % 2 = 1 or n > 1").selectExpr(
+            "doc_id", "token", "cast(shiftright(spot, 32) as int) as size", "cast(shiftright(spot & 4294967295L, 1) as int) as place"
+        )
         firsts = self.members.where("doc_id = first").select("doc_id")
         return saved(shared.join(firsts, "doc_id", "left_semi"))
 
