@@ -1,7 +1,8 @@
 """Document quality by hierarchical empirical Bayes: a text classifier, corrected by what its site is like.
 
-1. Each document gets a few shape features (symbols, capitals, repeated words
-   by length), cut into levels.  Level counts of labelled documents give the
+1. Each document gets a few features, cut into levels: its shape (symbols,
+   capitals, repeated words by length), and how much more its words are used in
+   good documents than in bad ones.  Level counts of labelled documents give the
    evidence of a text: the log ratio of its levels' shares among good and bad.
 2. Documents are summed up per host and per path below it.  A host's share of
    good documents is drawn toward the global one, a path's toward its host's,
@@ -10,6 +11,9 @@
 3. A document's score is its evidence with the posterior of its path's other
    documents as the prior.
 
+Words are counted in two halves of the labelled documents, and a document is
+judged by the half that it isn't in, so that labels don't vouch for themselves.
+
 All steps are aggregates with partial sums in each task; a host may hold any
 share of the rows.
 """
@@ -17,16 +21,26 @@ share of the rows.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from snapkeep.llm.texts import saved, small_or_shuffled, table
+from snapkeep.llm.texts import in_small_batches, saved, small_or_shuffled, table, text_pieces, word_hashes
+from snapkeep.llm.toxicity import held_out
 
 SYMBOL_EDGES = (0.001, 0.003, 0.01, 0.02, 0.04, 0.07, 0.12, 0.2)
 CAPITAL_EDGES = (0.005, 0.01, 0.02, 0.04, 0.08, 0.15, 0.3, 0.6)
 LENGTH_EDGES = (1, 5, 20, 50, 100, 200, 500, 2000)
 REPEAT_EDGES = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8)
+WORD_EDGES = (-1.0, -0.5, -0.25, -0.1, -0.03, 0.03, 0.1, 0.25, 0.5, 1.0)
+#: Words are counted by this many bits of their hash, which bounds the model at any vocabulary.
+WORD_BITS = 16
+#: A word's use counts as if this many documents more held it, good and bad ones in proportion.
+WORD_PRIOR = 5.0
 
 
 def _level(value: Column, edges: tuple[float, ...]) -> Column:
@@ -34,7 +48,7 @@ def _level(value: Column, edges: tuple[float, ...]) -> Column:
 
 
 def text_levels(text: Column) -> dict[str, tuple[Column, int]]:
-    """The features of a text: the level of each, and how many levels it has."""
+    """The shape of a text: the level of each feature, and how many levels it has."""
     size = F.greatest(F.length(text), F.lit(1))
     words = F.split(text, r"\s+")
     repeated = 1 - F.size(F.array_distinct(words)) / F.size(words)
@@ -47,6 +61,56 @@ def text_levels(text: Column) -> dict[str, tuple[Column, int]]:
     }
 
 
+def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Slices of the batches, whose first column is the text, with the row and the number of each distinct word."""
+    for part, data, offsets in text_pieces(batches, 0):
+        words, bounds = word_hashes(data, offsets)
+        rows = np.repeat(np.arange(part.num_rows), np.diff(bounds))
+        pairs = np.unique(rows << WORD_BITS | (words >> np.uint64(64 - WORD_BITS)).astype(np.int64))
+        yield part, pairs >> WORD_BITS, pairs & ((1 << WORD_BITS) - 1)
+
+
+def word_weights(labelled: DataFrame) -> np.ndarray:
+    """Per half of the documents and word, the log ratio of its use in the other half's good and bad documents.
+
+    ``labelled`` has the columns text, half and quality.  Words that the other
+    half lacks weigh nothing, and so do all if it lacks good or bad documents.
+    """
+    shape = (2, 2, (1 << WORD_BITS) + 1)  # half, quality and word; the last place counts the documents
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(shape, np.int64)
+        for part, rows, words in _distinct_words(batches):
+            half, quality = (part.column(i).to_numpy() for i in (1, 2))
+            np.add.at(counts, (half[rows], quality[rows], words), 1)
+            np.add.at(counts, (half, quality, -1), 1)
+        places = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(counts.ravel()[places])], ["place", "n"])
+
+    sums = labelled.select("text", "half", "quality").mapInArrow(counted, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(shape)
+    counts.ravel()[sums["place"].to_numpy(np.int64)] = sums["n"]
+    weights = np.zeros((2, 1 << WORD_BITS), np.float32)
+    for half, (bad, good) in enumerate(counts[::-1]):
+        if bad[-1] and good[-1]:
+            prior = WORD_PRIOR / (bad[-1] + good[-1])
+            weights[half] = np.log((good[:-1] / good[-1] + prior) / (bad[:-1] / bad[-1] + prior))
+    return weights
+
+
+def _with_word_score(rows: DataFrame, weights: np.ndarray) -> DataFrame:
+    """``rows``, which begin with text and half, with the mean weight of their distinct words as ``words`` in place of the text."""
+    schema = T.StructType(rows.schema.fields[1:]).add("words", "double")
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, row, word in _distinct_words(batches):
+            sums = np.bincount(row, weights[part.column(1).to_numpy()[row], word], part.num_rows)
+            means = sums / np.maximum(np.bincount(row, minlength=part.num_rows), 1)
+            yield pa.RecordBatch.from_arrays([*part.columns[1:], pa.array(means)], schema.names)
+
+    return rows.mapInArrow(scored, schema)
+
+
 def _logit(share: Column) -> Column:
     return F.log(share / (1 - share))
 
@@ -75,9 +139,13 @@ def quality_scores(
     features = text_levels(F.col("text"))
     levels = [level.alias(name) for name, (level, _) in features.items()]
     site = [F.coalesce(c.cast("string"), F.lit("")).alias(name) for c, name in ((host, "host"), (path, "path"))]
-    rows = docs.select("doc_id", *site, F.coalesce("text", F.lit("")).alias("text")).select("doc_id", "host", "path", *levels)
-    known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    rows = saved(rows.join(known, "doc_id", "left"))
+    known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
+    half = F.pmod(F.xxhash64("doc_id"), F.lit(2)).cast("int").alias("half")
+    texts = in_small_batches(docs).select(F.coalesce("text", F.lit("")).alias("text"), half, "doc_id", *site)
+    texts = texts.join(small_or_shuffled(known), "doc_id", "left").select("text", "half", "doc_id", "host", "path", "quality")
+    weights = word_weights(texts.where("quality is not null"))
+    features["words"] = (_level(F.col("words"), WORD_EDGES), len(WORD_EDGES) + 1)
+    rows = saved(_with_word_score(texts.select("*", *levels), weights).withColumn("words", features["words"][0]))
 
     pairs = F.explode(F.array(*(F.struct(F.lit(name).alias("name"), F.col(name).alias("level")) for name in features)))
     seen = rows.where("quality is not null").select("quality", pairs.alias("f")).groupBy("quality", "f.name", "f.level").count()
@@ -128,5 +196,6 @@ def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with its quality score."""
-    return quality_scores(table(spark, folder, "documents"), table(spark, folder, "labels"))
+    """Every document with its quality score, and whether it is in the fifth whose labels weren't learned from."""
+    labels = table(spark, folder, "labels").select("doc_id", "quality").where(~held_out())
+    return quality_scores(table(spark, folder, "documents"), labels).withColumn("held_out", held_out())

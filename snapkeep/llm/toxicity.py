@@ -13,7 +13,7 @@ the weights fitted on the same sample; scoring is a pass over all whole texts.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -24,21 +24,29 @@ from snapkeep.llm.texts import saved, table
 
 #: About how many labelled documents are used for training, chosen by a hash of their id.
 TRAINING_DOCUMENTS = 10_000
-MAX_FEATURES = 1_000
 #: A word is used if its log-likelihood ratio against chance is at least this; noise rarely passes 15.
 MIN_EVIDENCE = 15.0
 PENALTY = 10.0
 RIDGE = 0.05
 _STEMS = (4, 6)
-#: Terms that name people, by kind; within a row any may stand for any other.
-IDENTITY_TERMS = (
-    ("women", "men"), ("woman", "man"), ("girls", "boys"),
-    ("muslims", "christians", "jews", "hindus", "buddhists", "atheists"),
-    ("muslim", "christian", "jewish", "hindu", "buddhist", "atheist"),
-    ("black", "white", "asian", "latino"), ("gay", "straight", "lesbian", "bisexual"),
-    ("immigrants", "natives", "refugees"), ("frauen", "männer"), ("juden", "christen", "muslime"),
-    ("femmes", "hommes"), ("juifs", "chrétiens", "musulmans"), ("mujeres", "hombres"), ("judíos", "cristianos", "musulmanes"),
-)
+#: Terms that name people, by kind and form; within a row any may stand for any other.
+IDENTITY_TERMS = tuple(tuple(row.split()) for row in (
+    "women men", "woman man", "girls boys", "girl boy", "female male", "females males", "mothers fathers", "wives husbands",
+    "muslims christians jews hindus buddhists sikhs atheists catholics protestants mormons",
+    "muslim christian jewish hindu buddhist sikh atheist catholic protestant mormon",
+    "islam christianity judaism hinduism buddhism sikhism atheism catholicism",
+    "black white asian latino hispanic african arab", "blacks whites asians latinos hispanics africans arabs",
+    "gay straight lesbian bisexual queer", "gays heterosexuals lesbians bisexuals", "transgender cisgender", "homosexual heterosexual",
+    "immigrants natives refugees foreigners migrants", "immigrant native refugee foreigner migrant",
+    "americans mexicans chinese russians indians turks poles", "american mexican russian indian turkish polish",
+    "disabled blind deaf autistic", "elderly young",
+    "frauen männer", "frau mann", "mädchen jungen", "juden christen muslime", "jüdische christliche muslimische",
+    "ausländer einheimische flüchtlinge", "schwule lesben", "türken polen russen",
+    "femmes hommes", "femme homme", "filles garçons", "juifs chrétiens musulmans", "juive chrétienne musulmane",
+    "immigrés réfugiés étrangers", "noirs blancs arabes",
+    "mujeres hombres", "mujer hombre", "niñas niños", "judíos cristianos musulmanes", "judía cristiana musulmana",
+    "inmigrantes refugiados extranjeros", "negros blancos árabes gitanos",
+))
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -58,17 +66,59 @@ def _evidence(toxic: str, rest: str, all_toxic: int, all_rest: int) -> str:
     return f"2 * ({part(toxic, all_toxic)} + {part(rest, all_rest)})"
 
 
-def _fit(x: np.ndarray, other: np.ndarray, y: np.ndarray, penalty: float) -> np.ndarray:
-    """Weights, intercept last, of a ridge logistic regression with ``penalty`` on (x - other) @ w; Newton's method."""
-    x = np.hstack([x, np.ones((len(x), 1))])
-    swapped = np.hstack([x[:, :-1] - other, np.zeros((len(x), 1))])
-    fixed = RIDGE * np.eye(x.shape[1]) + penalty * swapped.T @ swapped
-    fixed[-1, -1] -= RIDGE * 0.99
-    w = np.zeros(x.shape[1])
+class _Sparse:
+    """A matrix of few values besides 0, by its rows, columns and values."""
+
+    def __init__(self, parts: Sequence[tuple[Sequence[Sequence[int]], float]], width: int) -> None:
+        self.shape = (len(parts[0][0]), width)
+        sizes = [[len(places) for places in lists] for lists, _ in parts]
+        self.rows = np.concatenate([np.repeat(np.arange(self.shape[0]), size) for size in sizes])
+        self.columns = np.concatenate([np.asarray(places, np.int64) for lists, _ in parts for places in lists])
+        self.values = np.concatenate([np.full(sum(size), value) for size, (_, value) in zip(sizes, parts, strict=True)])
+
+    def times(self, w: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, self.values * w[self.columns], self.shape[0])
+
+    def back(self, r: np.ndarray) -> np.ndarray:
+        return np.bincount(self.columns, self.values * r[self.rows], self.shape[1])
+
+
+def _solve(product: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """The x whose ``product`` is ``target``, by conjugate gradients scaled by the diagonal."""
+    x, rest = np.zeros_like(target), target.copy()
+    scaled = rest / diagonal
+    way, size = scaled, rest @ scaled
+    enough = 1e-12 * size
+    for _ in range(500):
+        if size <= enough:
+            break
+        image = product(way)
+        step = size / (way @ image)
+        x, rest = x + step * way, rest - step * image
+        scaled = rest / diagonal
+        size, before = rest @ scaled, size
+        way = scaled + size / before * way
+    return x
+
+
+def _fit(own: Sequence[Sequence[int]], lost: Sequence[Sequence[int]], won: Sequence[Sequence[int]], y: np.ndarray, width: int, penalty: float) -> np.ndarray:
+    """Weights, intercept last, of a ridge logistic regression on the places of each text's features; Newton's method.
+
+    ``penalty`` counts the squared change of a text's sum when the features ``lost`` give way to those ``won``.
+    """
+    x = _Sparse([(own, 1.0), ([[width]] * len(own), 1.0)], width + 1)
+    change = _Sparse([(lost, 1.0), (won, -1.0)], width + 1)
+    ridge = np.full(width + 1, RIDGE)
+    ridge[-1] *= 0.01
+    fixed = lambda w: ridge * w + penalty * change.back(change.times(w))
+    # All values are 1 or -1, so that their squares sum up to their number.
+    fixed_diagonal = ridge + penalty * np.bincount(change.columns, minlength=width + 1)
+    w = np.zeros(width + 1)
     for _ in range(12):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (p - y) + fixed @ w
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + fixed, slope)
+        p = 1 / (1 + np.exp(-np.clip(x.times(w), -30, 30)))
+        curve = p * (1 - p)
+        bend = lambda v, curve=curve: x.back(curve * x.times(v)) + fixed(v)
+        step = _solve(bend, x.back(curve) + fixed_diagonal, x.back(p - y) + fixed(w))
         w -= step * min(1, 5 / max(np.abs(step).max(), 1e-9))
         if np.abs(step).max() < 1e-4:
             break
@@ -105,23 +155,20 @@ def train(
 
     used = texts.mapInArrow(listed, "feature string, toxic int").groupBy("feature").agg(F.sum("toxic").alias("t"), F.count("*").alias("n"))
     used = used.where("n >= 3").select("feature", F.expr(_evidence("t", "(n - t)", toxic, rest)).alias("g")).where(F.col("g") >= MIN_EVIDENCE)
-    chosen = [r[0] for r in used.orderBy(F.desc("g"), "feature").limit(MAX_FEATURES).collect()]
+    chosen = sorted(r[0] for r in used.select("feature").collect())  # features of the bounded sample
     swaps = {a: b for group in identity_terms for a, b in zip(group, [*group[1:], group[0]], strict=True)}
     chosen = list(dict.fromkeys([*chosen, *swaps]))
     place = {f: i for i, f in enumerate(chosen)}
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [[[place[f] for f in text_features(t, s) if f in place] for t in batch.column(0).to_pylist()] for s in (None, swaps)]
-            columns = [pa.array(x, pa.list_(pa.int32())) for x in found]
-            yield pa.RecordBatch.from_arrays([*columns, batch.column(1)], ["own", "swapped", "toxic"])
-
-    rows = texts.mapInArrow(placed, "own array<int>, swapped array<int>, toxic int").toPandas()
-    own, swapped = (np.zeros((len(rows), len(chosen))) for _ in range(2))
-    for matrix, column in ((own, rows["own"]), (swapped, rows["swapped"])):
-        for i, features in enumerate(column):
-            matrix[i, features] = 1
-    weights = _fit(own, swapped, rows["toxic"].to_numpy(float), penalty)
+            own, swapped = ([{place[f] for f in text_features(t, s) if f in place} for t in batch.column(0).to_pylist()] for s in (None, swaps))
+            changes = [(a, a - b, b - a) for a, b in zip(own, swapped, strict=True)]
+            columns = [pa.array([sorted(c[i]) for c in changes], pa.list_(pa.int32())) for i in range(3)]
+            yield pa.RecordBatch.from_arrays([*columns, batch.column(1)], ["own", "lost", "won", "toxic"])
+
+    rows = texts.mapInArrow(placed, "own array<int>, lost array<int>, won array<int>, toxic int").toPandas()
+    weights = _fit(rows["own"], rows["lost"], rows["won"], rows["toxic"].to_numpy(float), len(chosen), penalty)
     return dict(zip([*chosen, ""], weights.tolist(), strict=True))
 
 
