@@ -37,6 +37,8 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 #: Slices remembered per Python worker; beyond them the memory is emptied and filled anew.
 REMEMBERED = 300_000
 MERGED_TOGETHER = 20_000
+#: Text bytes worked on at once; the arrays for them take many times as much.
+PIECE_BYTES = 500_000
 NEVER = 1 << 40
 
 # Classes of code points. Letters that may follow an apostrophe in a contraction have their own.
@@ -288,7 +290,7 @@ def read_vocabulary(path: str) -> bytes:
 
 def _encoded(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, classes: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Batches of doc_id, token_ids and token_starts for batches of an id and a text."""
-    for part, data, offsets in text_pieces(batches, 1):
+    for part, data, offsets in text_pieces(batches, 1, PIECE_BYTES):
         raw = data.tobytes()
         cuts = token_slices(data, offsets, classes).tolist() if raw else []
         ids, _ = vocabulary.encode([raw[a:b] for a, b in zip(cuts, [*cuts[1:], len(raw)], strict=False)])

@@ -37,6 +37,8 @@ CAPITAL_EDGES = (0.005, 0.01, 0.02, 0.04, 0.08, 0.15, 0.3, 0.6)
 LENGTH_EDGES = (1, 5, 20, 50, 100, 200, 500, 2000)
 REPEAT_EDGES = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8)
 WORD_EDGES = (-1.0, -0.5, -0.25, -0.1, -0.03, 0.03, 0.1, 0.25, 0.5, 1.0)
+#: Text bytes worked on at once.
+PIECE_BYTES = 500_000
 #: Words are counted by this many bits of their hash, which bounds the model at any vocabulary.
 WORD_BITS = 16
 #: A word's use counts as if this many documents more held it, good and bad ones in proportion.
@@ -63,7 +65,7 @@ def text_levels(text: Column) -> dict[str, tuple[Column, int]]:
 
 def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Slices of the batches, whose first column is the text, with the row and the number of each distinct word."""
-    for part, data, offsets in text_pieces(batches, 0):
+    for part, data, offsets in text_pieces(batches, 0, PIECE_BYTES):
         words, bounds = word_hashes(data, offsets)
         rows = np.repeat(np.arange(part.num_rows), np.diff(bounds))
         pairs = np.unique(rows << WORD_BITS | (words >> np.uint64(64 - WORD_BITS)).astype(np.int64))
