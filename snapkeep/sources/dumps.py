@@ -5,9 +5,11 @@
 
 A dump holds documents one after another, each beginning with its length, and
 nothing marks where one begins.  A file is cut into splits of equal size; each
-split looks for the first place from which documents follow each other without a
-gap up to its end, and reads those that begin in it.  Documents become lines of
-Extended JSON, as an export writes them, so all that reads exports reads dumps.
+split looks for the first document that begins in it and reads on from there, up
+to the first document of the next split.  If what it has read doesn't end where
+the next split begins to read, the file is damaged and the read fails, so no
+document is lost or read twice.  Documents become lines of Extended JSON, as an
+export writes them, so all that reads exports reads dumps.
 """
 
 from __future__ import annotations
@@ -28,8 +30,13 @@ from pyspark.sql.types import StructType
 SPLIT_BYTES = 32 << 20
 #: The largest document that a dump may hold, and the smallest: a length and a closing zero.
 LARGEST, SMALLEST = 16 << 20, 5
-#: Documents after a split that confirm where its own begin.
+#: Documents whose values are looked at to confirm where the first of a split begins.
 CONFIRMING = 16
+#: Bytes of a value by its type, if all values of the type are equally long.
+FIXED = {0x01: 8, 0x06: 0, 0x07: 12, 0x08: 1, 0x09: 8, 0x0A: 0, 0x10: 4, 0x11: 8, 0x12: 8, 0x13: 16, 0x7F: 0, 0xFF: 0}
+#: For values that begin with a length, the bytes that it doesn't count.
+SIZED = {0x02: 4, 0x03: 0, 0x04: 0, 0x05: 5, 0x0C: 16, 0x0D: 4, 0x0E: 4, 0x0F: 0}
+PATTERN = 0x0B
 _EPOCH = datetime.datetime(1970, 1, 1)
 _EXACT = decimal.Context(prec=40)
 
@@ -55,12 +62,12 @@ def _date(millis: int) -> object:
     return (_EPOCH + datetime.timedelta(milliseconds=millis)).isoformat(timespec="milliseconds") + "Z"
 
 
-def _text(data: memoryview, at: int) -> tuple[str, int]:
+def _text(data: bytes, at: int) -> tuple[str, int]:
     size = struct.unpack_from("<i", data, at)[0]
     return bytes(data[at + 4:at + 3 + size]).decode("utf-8", "replace"), at + 4 + size
 
 
-def _value(kind: int, data: memoryview, at: int) -> tuple[str, int]:
+def _value(kind: int, data: bytes, at: int) -> tuple[str, int]:
     """The Extended JSON text of the value at a place, and where it ends."""
     if kind == 0x02:
         text, end = _text(data, at)
@@ -91,40 +98,61 @@ def _value(kind: int, data: memoryview, at: int) -> tuple[str, int]:
     raise ValueError(f"value of type {kind:#04x} in a dump")
 
 
-def document_text(data: memoryview, at: int = 0, array: bool = False) -> str:
+def document_text(data: bytes, at: int = 0, array: bool = False) -> str:
     """The document that begins at a place, as Extended JSON."""
     end, parts = at + struct.unpack_from("<i", data, at)[0] - 1, []
     at += 4
     while at < end:
         kind, start = data[at], at + 1
-        at = start
-        while data[at]:
-            at += 1
+        at = data.index(0, start)
         name = bytes(data[start:at]).decode("utf-8", "replace")
         value, at = _value(kind, data, at + 1)
         parts.append(value if array else f"{json.dumps(name, ensure_ascii=False)}: {value}")
     return f"[{', '.join(parts)}]" if array else f"{{{', '.join(parts)}}}"
 
 
-def document_starts(data: memoryview, first: int, end: int) -> list[int] | None:
-    """The documents that follow each other from ``first`` to ``end``; None if what stands there isn't a document.
+def _size(data: bytes, at: int) -> int:
+    """The length of the document at a place; 0 if none can be there."""
+    size = struct.unpack_from("<i", data, at)[0] if at + SMALLEST <= len(data) else 0
+    return size if SMALLEST <= size <= LARGEST and at + size <= len(data) and not data[at + size - 1] else 0
 
-    What looks like a document by chance has none after it, so those that
-    follow ``end`` are looked at as well, up to ``CONFIRMING`` of them.
+
+def _well_formed(data: bytes, at: int, end: int) -> bool:
+    """Whether typed and named values follow each other from a document's length to its closing zero at ``end``."""
+    at += 4
+    while at < end:
+        kind = data[at]
+        at += 1
+        for _ in range(3 if kind == PATTERN else 1):  # the name; a pattern is two more texts that end with a zero
+            at = data.find(0, at, end) + 1
+            if not at:
+                return False
+        if kind in FIXED:
+            at += FIXED[kind]
+        elif kind in SIZED and at + 4 <= end and (size := struct.unpack_from("<i", data, at)[0]) >= 0:
+            at += size + SIZED[kind]
+        elif kind != PATTERN:
+            return False
+    return at == end
+
+
+def next_document(data: bytes, start: int) -> int:
+    """Where the first document at or after ``start`` begins, or where the data end if there is none.
+
+    ``start`` may lie within a document, and values in it can look like
+    documents as well.  But it ends within ``LARGEST`` bytes, so the right place
+    is the first from which documents follow each other that far, or to the end.
     """
-    starts, at, after = [], first, 0
-    while at < len(data) and after < CONFIRMING:
-        size = struct.unpack_from("<i", data, at)[0] if at + SMALLEST <= len(data) else 0
-        if not SMALLEST <= size <= LARGEST or at + size > len(data) or data[at + size - 1]:
-            return starts if after and at + LARGEST > len(data) >= end + 2 * LARGEST else None
-        if size > SMALLEST and not 1 <= data[at + 4] <= 0x13:  # the type of the first value
-            return None
-        if at < end:
-            starts.append(at)
-        else:
-            after += 1
-        at += size
-    return starts
+    until = min(start + LARGEST, len(data))
+    for first in range(start, until):
+        at = first
+        seen = 0
+        while at < until and (size := _size(data, at)) and (seen >= CONFIRMING or _well_formed(data, at, at + size - 1)):
+            at += size
+            seen += 1
+        if at >= until:
+            return first
+    return until
 
 
 @dataclass
@@ -158,18 +186,21 @@ class _Reader(DataSourceReader):
         if partition is None:  # no files
             return
         system, path = _opened(partition.uri)
+        length = partition.end - partition.start
         with system.open_input_file(path) as file:
+            last = partition.end == file.size()
             file.seek(partition.start)
-            # The last document may go on in the next split, and others after it are looked at.
-            data = memoryview(file.read(partition.end - partition.start + 2 * LARGEST))
-        length = partition.end - partition.start
-        for first in range(length if partition.start else 1):
-            starts = document_starts(data, first, length)
-            if starts is not None:
-                yield from ((document_text(data, at),) for at in starts)
-                return
-        if not partition.start:
-            raise ValueError(f"{partition.uri} is no dump of documents")
+            # The last document may go on in the next split, whose first one is looked for as well.
+            data = file.read(length + 2 * LARGEST)
+        at = next_document(data, 0) if partition.start else 0
+        while at < length:
+            size = _size(data, at)
+            if not size:
+                raise ValueError(f"{partition.uri} has no document at byte {partition.start + at}, where one should begin")
+            yield (document_text(data, at),)
+            at += size
+        if not last and at != next_document(data, length):
+            raise ValueError(f"{partition.uri} is damaged after byte {partition.start + at}: no documents follow each other from there")
 
 
 class DumpSource(DataSource):
