@@ -4,8 +4,9 @@ A large table is read in ranges, one query each, while the source goes on
 changing: some ranges show a change and others, read before it, don't.
 :func:`load_while_changing` ends in one state nevertheless.  It notes where the
 source's changes stand before the first range, and after the last one reads
-again what has changed since, until nothing new comes.  Rows that the source
-deletes meanwhile are out of reach: nothing is left of them to be read.
+again what has changed since, until nothing new comes.  The target is written
+once, from all that was read.  Rows that the source deletes meanwhile are out of
+reach: nothing is left of them to be read.
 """
 
 from __future__ import annotations
@@ -13,13 +14,16 @@ from __future__ import annotations
 import datetime
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from contextlib import ExitStack
+from dataclasses import dataclass
+from functools import reduce
 from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snapkeep.operators.columns import require_keys
-from snapkeep.operators.dedup import split_null_keys
+from snapkeep.operators.dedup import latest_per_key, split_null_keys
 from snapkeep.plans import jobs
 from snapkeep.plans.specs import LoadSpec
 from snapkeep.sinks import keyed
@@ -29,6 +33,7 @@ log = logging.getLogger(__name__)
 
 #: How often changes are read again before a load gives up on a source that never rests.
 MOST_ROUNDS = 20
+ROUND = "__round"
 
 
 class Changes(Protocol):
@@ -66,27 +71,38 @@ def load_while_changing(
 ) -> keyed.KeyedTable:
     """Full refresh of the spec's target from a table that changes while it is read; equals its state after the last change.
 
-    The rows are gathered in ``<target>_loading``, and the target is replaced
-    once they are complete.  Changes without a key are left out.
+    What is read is gathered beside the target, which is written once and
+    replaced when it is complete.  Changes without a key are left out.
     """
-    loading = replace(spec, target_table=f"{spec.target}_loading")
+    keys = [k.lower() for k in jobs.spec_keys(spec, catalog)]
+    if not keys:
+        raise ValueError(f"spec {spec.spec_id}: {spec.source_table} has no key")
+    order = [c.lower() for c in spec.order_columns]
     position = changes.position()
-    info = jobs.load_relational_snapshot(spark, loading, source, catalog, buckets)
-    keys = list(info.keys)
-    for _ in range(MOST_ROUNDS):
-        before, position = position, changes.position()
-        changed, _ = split_null_keys(jobs.converted_rows(spec, changes.since(spec.source_table, before), catalog), keys)
-        changed = keyed.prepare_keyed(require_keys(changed, keys), keys, spec.order_columns)
-        with keyed.staged_rows(spark, changed, loading.target) as staged:
-            # What was read again without a difference needs no write.
-            different = staged.subtract(keyed.lookup(spark, loading.target, staged).select(*staged.columns))
-            after = keyed.upsert(spark, different, loading.target, deduplicate=False)
-        if after == info:
-            break
-        info = after
-    else:
-        log.warning("%s still changed after %d rounds; its latest changes may be missing", spec.source_table, MOST_ROUNDS)
-    return keyed.publish_as(spark, loading.target, spec.target)
+    with ExitStack() as gathered:
+        table = gathered.enter_context(keyed.staged_rows(spark, jobs.relational_rows(spec, source, catalog), spec.target))
+        rounds: list[DataFrame] = []
+        for _ in range(MOST_ROUNDS):
+            before, position = position, changes.position()
+            changed, _ = split_null_keys(jobs.converted_rows(spec, changes.since(spec.source_table, before), catalog), keys)
+            changed = latest_per_key(changed, keys, order)
+            rounds.append(gathered.enter_context(keyed.staged_rows(spark, changed, spec.target)))
+            new = rounds[-1]
+            if rounds[:-1]:
+                new = new.subtract(latest_per_key(_numbered(rounds[:-1]), keys, [ROUND]).drop(ROUND).select(*new.columns))
+            if new.isEmpty():
+                break
+        else:
+            log.warning("%s still changed after %d rounds; its latest changes may be missing", spec.source_table, MOST_ROUNDS)
+        rows = require_keys(_numbered([table, *rounds]), keys)
+        # A key has a row per round at most, so rows can go to their buckets at once and be compared there.
+        rows = rows.select(*keys, *[c for c in rows.columns if c not in keys]).repartition(buckets, *keys)
+        return keyed.publish(spark, latest_per_key(rows, keys, [ROUND, *order]).drop(ROUND), spec.target, keys, buckets, aligned=True)
+
+
+def _numbered(rounds: list[DataFrame]) -> DataFrame:
+    """The rows of all rounds with the round's number: of a key's rows, that of the last round counts."""
+    return reduce(DataFrame.union, [rows.withColumn(ROUND, F.lit(number)) for number, rows in enumerate(rounds)])
 
 
 def load_from_database(

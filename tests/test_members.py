@@ -2,12 +2,14 @@
 
 import json
 import os
+from dataclasses import replace
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from snapkeep.plans import live, load_jobs, member_jobs
+from snapkeep.sinks import keyed
 from snapkeep.sources.documents import collection_options
 from snapkeep.sources.folder import SnapshotFolder
 from snapkeep.sources.relational import SnapshotSource
@@ -99,6 +101,32 @@ def test_database_of_the_spec(spark, sf001, monkeypatch):
         live.load_from_database(spark, folder.spec(load_jobs.MEMBERS_SPEC))
 
 
+def test_changes_are_merged_in_one_write(spark, sf001):
+    folder = SnapshotFolder(spark, sf001)
+    spec = replace(folder.spec(load_jobs.ORDERS_SNAPSHOT_SPEC), target_table="dw.orders_one_write")
+    source = folder.source()
+    changed = source.read("shop.orders").agg(F.min("orderId")).first()[0]
+
+    class Remarks:
+        """Made up: one order gets another remark twice, and then the first one again."""
+
+        seen = iter(["a", "b", "a", "a", None])
+
+        def position(self):
+            return 0
+
+        def since(self, table, position):
+            return source.read(table).where(F.col("orderId") == changed).withColumn("remark", F.lit(next(self.seen)))
+
+    changes = Remarks()
+    info = live.load_while_changing(spark, spec, source, changes, folder.catalog())
+    loaded, plain = spark.table(info.name), load_jobs.load_orders_snapshot(spark, sf001)
+    assert [r["remark"] for r in loaded.where(F.col("orderid") == changed).collect()] == ["a"]
+    assert loaded.count() == plain.count() and loaded.subtract(plain.select(*loaded.columns)).count() == 1
+    assert next(changes.seen) is None
+    assert [len(v["parts"]) for v in keyed.versions(spark, info.name)] == [1]
+
+
 def test_collection_schema_comes_from_every_document():
     options = collection_options("mongodb://host", "crm", "members", 123_456)
     assert options["sampleSize"] == "123456" and options["partitioner.options.partition.size"] == "32"
